@@ -159,7 +159,7 @@ def value_class(text: Column) -> Column:
     return (
         F.when(low.isin(*BOOLEAN_WORDS), F.lit("boolean"))
         .when(looks_numeric(text), F.lit("numeric"))
-        .when(parse_datetime(text).isNotNull(), F.lit("datetime"))
+        .when(utrim(text).rlike(r"^[0-9]{1,4}[-/]") & parse_datetime(text).isNotNull(), F.lit("datetime"))
         .otherwise(F.lit("text"))
     )
 

@@ -176,7 +176,7 @@ def aov_per_customer(purchases: DataFrame) -> DataFrame:
                                             F.sum("order_value").alias("__s"))
     totals = per.agg(F.sum("__s").alias("__ts"), F.sum("orders").alias("__to"), F.count(F.lit(1)).alias("customers")) \
         .select((F.col("__ts") / F.col("__to")).alias("overall_aov"), "customers")
-    ranked = global_rank(per.drop("__s"), [F.desc("avg_order_value"), F.asc("customer_id")])
+    ranked = global_rank(per.drop("__s"), [F.desc("avg_order_value"), F.asc("customer_id")], -F.col("avg_order_value"))
     return ranked.crossJoin(F.broadcast(totals)).select(
         "customer_id", "orders", "avg_order_value", "rank", "overall_aov", "customers")
 
@@ -253,3 +253,119 @@ def table_keyword_rank(catalog: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFra
         .select("table", (F.coalesce("ts", F.lit(0)) + F.coalesce("cs", F.lit(0))).cast("int").alias("score")) \
         .where(F.col("score") > 0)
     return s.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), "table")))
+
+
+# -- reference SQL (DuckDB) stating what the queries above return ------------
+
+# Amount text read as a number, NULL when unreadable (thousands separators,
+# currency signs and words are unreadable).
+AMOUNT_AS_NUMBER_SQL = (
+    "CASE WHEN regexp_full_match(trim(amount), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN CAST(trim(amount) AS DOUBLE) "
+    "WHEN regexp_full_match(lower(trim(amount)), '[+-]?nan') THEN CAST('NaN' AS DOUBLE) "
+    "WHEN regexp_full_match(lower(trim(amount)), '-(inf|infinity)') THEN CAST('-Infinity' AS DOUBLE) "
+    "WHEN regexp_full_match(lower(trim(amount)), '[+]?(inf|infinity)') THEN CAST('Infinity' AS DOUBLE) END"
+)
+
+COERCE_NUMERIC_SQL = (
+    "SELECT amount AS raw_amount, " + AMOUNT_AS_NUMBER_SQL + " AS amount, ("
+    + AMOUNT_AS_NUMBER_SQL + ") IS NOT NULL AS readable, COUNT(*) AS rows FROM purchases GROUP BY amount"
+)
+
+FINITE_OR_NULL_SQL = """
+SELECT payment_id,
+       CASE WHEN isnan(amount) OR isinf(amount) THEN NULL ELSE amount END AS amount,
+       (amount IS NOT NULL AND (isnan(amount) OR isinf(amount))) AS replaced
+FROM payments
+"""
+
+ENTITY_COUNT_SQL = """
+SELECT 'stores' AS "table", COUNT(*) AS rows FROM stores UNION ALL
+SELECT 'staffs', COUNT(*) FROM staffs UNION ALL
+SELECT 'brands', COUNT(*) FROM brands UNION ALL
+SELECT 'categories', COUNT(*) FROM categories UNION ALL
+SELECT 'products', COUNT(*) FROM products UNION ALL
+SELECT 'customers', COUNT(*) FROM customers
+"""
+
+DISTINCT_ENTITY_COUNT_SQL = """
+SELECT 'staffs' AS "table", 'staff_id' AS id_column, COUNT(DISTINCT staff_id) AS distinct_ids FROM staffs UNION ALL
+SELECT 'customers', 'customer_id', COUNT(DISTINCT customer_id) FROM customers UNION ALL
+SELECT 'products', 'product_id', COUNT(DISTINCT product_id) FROM products
+"""
+
+ENTITY_LOOKUP_SQL = """
+SELECT customer_id, customer_name, email, phone, country, created_at
+FROM customers WHERE TRY_CAST(customer_id AS DOUBLE) = 100001
+"""
+
+SALES_SUMMARY_SQL = (
+    "SELECT l.line_total, l.line_total / l.lines AS line_average, l.lines, "
+    "p.amount_total, p.amount_total / p.purchases AS amount_average, p.purchases FROM "
+    "(SELECT SUM(COALESCE(list_price, 0) * COALESCE(quantity, 0)) AS line_total, COUNT(*) AS lines "
+    "FROM purchase_lines) l, (SELECT SUM(COALESCE(" + AMOUNT_AS_NUMBER_SQL + ", 0)) AS amount_total, "
+    "COUNT(*) AS purchases FROM purchases) p"
+)
+
+SALES_LAST_MONTH_SQL = (
+    "SELECT TIMESTAMP '2025-11-01 00:00:00' AS month_start, TIMESTAMP '2025-12-01 00:00:00' AS month_end, "
+    "COUNT(*) AS purchases, COALESCE(SUM(COALESCE(" + AMOUNT_AS_NUMBER_SQL + ", 0)), 0) AS total "
+    "FROM purchases WHERE created_at >= TIMESTAMP '2025-11-01' AND created_at < TIMESTAMP '2025-12-01'"
+)
+
+REVENUE_BY_MONTH_SQL = (
+    "SELECT month, COUNT(*) AS purchases, SUM(amt) AS revenue, "
+    "CAST(ROW_NUMBER() OVER (ORDER BY SUM(amt) DESC, month) AS INTEGER) AS rank FROM "
+    "(SELECT date_trunc('month', created_at) AS month, COALESCE(" + AMOUNT_AS_NUMBER_SQL + ", 0) AS amt "
+    "FROM purchases WHERE created_at IS NOT NULL) GROUP BY month"
+)
+
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+WITH r AS (
+  SELECT product_id, SUM(COALESCE(list_price, 0) * COALESCE(quantity, 0)) AS revenue
+  FROM purchase_lines GROUP BY product_id
+), t AS (SELECT * FROM r ORDER BY revenue DESC, product_id LIMIT 5)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.revenue DESC, t.product_id) AS INTEGER) AS rank, t.product_id,
+       COALESCE(p.product_name, CAST(t.product_id AS VARCHAR)) AS label, t.revenue
+FROM t LEFT JOIN (SELECT product_id, MIN(product_name) AS product_name FROM products GROUP BY product_id) p
+  ON p.product_id = t.product_id
+"""
+
+TOP_PRODUCTS_NET_REVENUE_SQL = """
+WITH r AS (
+  SELECT product_id, SUM(quantity * list_price * (1 - COALESCE(discount, 0))) AS revenue
+  FROM purchase_lines GROUP BY product_id
+), t AS (SELECT * FROM r ORDER BY revenue DESC NULLS LAST, product_id LIMIT 5)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.revenue DESC NULLS LAST, t.product_id) AS INTEGER) AS rank, t.product_id,
+       p.product_name, t.revenue
+FROM t LEFT JOIN (SELECT product_id, MIN(product_name) AS product_name FROM products GROUP BY product_id) p
+  ON p.product_id = t.product_id
+"""
+
+AOV_PER_CUSTOMER_SQL = (
+    "WITH o AS (SELECT customer_id, purchase_id, SUM(COALESCE(" + AMOUNT_AS_NUMBER_SQL + ", 0)) AS order_value "
+    "FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id, purchase_id), "
+    "c AS (SELECT customer_id, COUNT(*) AS orders, AVG(order_value) AS avg_order_value FROM o GROUP BY customer_id) "
+    "SELECT customer_id, orders, avg_order_value, "
+    "CAST(ROW_NUMBER() OVER (ORDER BY avg_order_value DESC, customer_id) AS INTEGER) AS rank, "
+    "(SELECT AVG(order_value) FROM o) AS overall_aov, (SELECT COUNT(*) FROM c) AS customers FROM c"
+)
+
+AOV_PER_CUSTOMER_ITEMS_SQL = """
+WITH j AS (
+  SELECT p.customer_id, p.purchase_id, l.quantity * l.list_price * (1 - COALESCE(l.discount, 0)) AS net
+  FROM purchases p JOIN purchase_lines l ON p.purchase_id = l.purchase_id
+), o AS (SELECT customer_id, purchase_id, SUM(net) AS order_value FROM j GROUP BY customer_id, purchase_id),
+c AS (SELECT customer_id, AVG(order_value) AS avg_order_value, COUNT(*) AS order_count FROM o GROUP BY customer_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_order_value DESC NULLS LAST, customer_id NULLS LAST) AS INTEGER) AS rank,
+       customer_id, avg_order_value, order_count
+FROM c ORDER BY avg_order_value DESC NULLS LAST, customer_id NULLS LAST LIMIT 50
+"""
+
+CUSTOMERS_OVER_N_ORDERS_SQL = """
+WITH c AS (SELECT customer_id, COUNT(DISTINCT purchase_id) AS order_count FROM purchases GROUP BY customer_id),
+t AS (SELECT * FROM c WHERE order_count > 5 ORDER BY order_count DESC, customer_id NULLS LAST LIMIT 50)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.order_count DESC, t.customer_id NULLS LAST) AS INTEGER) AS rank,
+       t.customer_id, cu.customer_name, t.order_count, cu.email
+FROM t LEFT JOIN customers cu ON cu.customer_id = t.customer_id
+"""

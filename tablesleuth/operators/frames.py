@@ -26,20 +26,28 @@ def fmt_fixed(c: Column, digits: int) -> Column:
     return F.format_string(f"%.{digits}f", F.bround(c.cast("decimal(38,18)"), digits).cast("double"))
 
 
-def global_rank(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], bucket_key: Column, buckets: int | None = None) -> DataFrame:
     """1-based row number over the whole frame without a single-partition sort.
 
-    Rows are range-partitioned on the sort keys, numbered inside each range,
-    and shifted by the row counts of all earlier ranges (one small row per
-    range, carried in by a broadcast join). ``order`` must be a total order.
+    ``bucket_key`` is a numeric expression that sorts like the first key of
+    ``order`` (negate it for a descending key). Its approximate quantiles,
+    fetched once as a handful of literals, cut the rows into ordered buckets;
+    rows are numbered inside each bucket and shifted by the row counts of all
+    earlier buckets (one row per bucket). Equal keys always share a bucket, so
+    ``order`` (a total order) decides ties exactly.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
-    w = Window.partitionBy("__pid").orderBy(*order)
-    local = ranged.withColumn("__rn", F.row_number().over(w))
-    sizes = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    n = buckets or 4 * df.sparkSession.sparkContext.defaultParallelism
+    keyed = df.withColumn("__k", bucket_key.cast("double"))
+    probs = [i / n for i in range(1, n)]
+    qs = keyed.agg(F.percentile_approx("__k", probs, 10000).alias("q")).collect()[0]["q"] or []
+    bounds = sorted({float(x) for x in qs if x is not None})
+    bucket = F.aggregate(F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>"),
+                         F.lit(0), lambda acc, b: acc + F.when(F.col("__k") > b, 1).otherwise(0))
+    keyed = keyed.withColumn("__b", F.when(F.col("__k").isNull(), F.lit(len(bounds) + 1)).otherwise(bucket))
+    local = keyed.withColumn("__rn", F.row_number().over(Window.partitionBy("__b").orderBy(*order)))
+    sizes = keyed.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
     before = sizes.withColumn(
-        "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("__pid", "__off")
-    return local.join(F.broadcast(before), "__pid").withColumn("rank", (F.col("__off") + F.col("__rn")).cast("int")) \
-        .drop("__pid", "__rn", "__off")
+        "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("__b", "__off")
+    return local.join(F.broadcast(before), "__b").withColumn("rank", (F.col("__off") + F.col("__rn")).cast("int")) \
+        .drop("__b", "__rn", "__off", "__k")

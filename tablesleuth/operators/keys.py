@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..bundle import Bundle
 from ..functions.names import is_id_like
-from ..functions.text import key_text
+from ..functions.text import is_integral_type, key_text
 from .frames import col_of, union_all
 
 
@@ -51,29 +51,48 @@ def normalized_keys(bundle: Bundle, columns: list[tuple[str, str]] | None = None
 
 
 def composite_keys(bundle: Bundle, stats: DataFrame) -> DataFrame:
-    """First null-free pair of id-like columns whose key-text pairs are unique, per table."""
+    """First null-free pair of id-like columns whose key-text pairs are unique, per table.
+
+    The per-column profile (catalog-sized) prunes the work before any data is
+    touched: pairs with a NULL-holding column cannot qualify, and a pair whose
+    integer column is already unique qualifies without counting. Only the
+    remaining pairs are counted, all in one aggregation.
+    """
+    facts = {(r["table"], r["column"]): r for r in
+             stats.select("table", "column", "rows", "nulls", "distinct_values").collect()}
     pair_rows = []
     parts = []
+    known = []
     for name, df in bundle.tables.items():
         fields = df.schema.fields
         ids = [(i + 1, f) for i, f in enumerate(fields) if _id_like(f.name)]
         pairs = list(combinations(ids, 2))
-        if not pairs:
-            continue
         arr = []
         for k, ((pa, fa), (pb, fb)) in enumerate(pairs):
+            fa_s, fb_s = facts.get((name, fa.name)), facts.get((name, fb.name))
+            if fa_s is None or fb_s is None or fa_s["nulls"] or fb_s["nulls"] or not fa_s["rows"]:
+                continue
             pair_rows.append((name, k, fa.name, fb.name))
+            unique_int = any(is_integral_type(f.dataType) and s["distinct_values"] == s["rows"]
+                             for f, s in ((fa, fa_s), (fb, fb_s)))
+            if unique_int:
+                known.append((name, k, int(fa_s["rows"]), int(fa_s["rows"])))
+                continue
             arr.append(F.struct(F.lit(k).alias("pair"), key_text(col_of(fa.name), fa.dataType).alias("k1"),
                                 key_text(col_of(fb.name), fb.dataType).alias("k2")))
-        parts.append(df.select(F.lit(name).alias("table"), F.inline(F.array(*arr))))
+        if arr:
+            parts.append(df.select(F.lit(name).alias("table"), F.inline(F.array(*arr))))
     spark = bundle.spark
     schema = "table string, first_column string, second_column string, pair_rows bigint, distinct_pairs bigint"
-    if not parts:
+    if not pair_rows:
         return spark.createDataFrame([], schema)
-    counts = (
-        union_all(parts).groupBy("table", "pair", "k1", "k2").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("table", "pair").agg(F.sum("n").alias("pair_rows"), F.count(F.lit(1)).alias("distinct_pairs"))
-    )
+    counted = spark.createDataFrame(known, "table string, pair int, pair_rows bigint, distinct_pairs bigint")
+    if parts:
+        counted = counted.unionByName(
+            union_all(parts).groupBy("table", "pair", "k1", "k2").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("table", "pair").agg(F.sum("n").cast("bigint").alias("pair_rows"),
+                                          F.count(F.lit(1)).alias("distinct_pairs")))
+    counts = counted
     meta = spark.createDataFrame(pair_rows, "table string, pair int, first_column string, second_column string")
     nulls = stats.select("table", "column", "nulls", "rows")
     a = nulls.select("table", F.col("column").alias("first_column"), F.col("nulls").alias("na"), "rows")

@@ -79,18 +79,37 @@ def value_frequencies(bundle: Bundle) -> DataFrame:
     return long_values(bundle).groupBy("table", "position", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _class_by_type(value, dtype) -> F.Column:
+    """Value class of a string form. Only text columns need the pattern tests;
+    for typed columns the class follows from the type (integers 0 and 1 read
+    as boolean words)."""
+    d = F.lower(dtype)
+    integral = d.isin("tinyint", "smallint", "int", "bigint") | d.startswith("decimal(") & d.endswith(",0)")
+    numeric = d.isin("float", "double") | d.startswith("decimal(")
+    temporal = d.startswith("timestamp") | (d == "date")
+    return (
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(integral, F.when(value.isin("0", "1"), F.lit("boolean")).otherwise(F.lit("numeric")))
+        .when(numeric, F.lit("numeric"))
+        .when(temporal, F.lit("datetime"))
+        .when(d == "boolean", F.lit("boolean"))
+        .otherwise(value_class(value))
+    )
+
+
 def column_stats(bundle: Bundle, freq: DataFrame | None = None) -> DataFrame:
     """Per catalog column: rows, non_null, nulls, distinct_values and the
     counts of boolean / numeric / datetime / text values."""
     freq = freq if freq is not None else value_frequencies(bundle)
-    classed = freq.withColumn("cls", F.when(F.col("value").isNotNull(), value_class(F.col("value"))))
+    cat = bundle.catalog()
+    types = F.broadcast(cat.select("table", "position", "dtype"))
+    classed = freq.join(types, ["table", "position"]).withColumn("cls", _class_by_type(F.col("value"), F.col("dtype")))
     agg = classed.groupBy("table", "position").agg(
         F.sum("cnt").alias("rows"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).alias("non_null"),
         F.count("value").alias("distinct_values"),
         *[F.sum(F.when(F.col("cls") == c, F.col("cnt")).otherwise(F.lit(0))).alias(f"n_{c}") for c in CLASS_ORDER],
     )
-    cat = bundle.catalog()
     rows = table_row_counts(bundle).select("table", F.col("rows").alias("table_rows"))
     out = cat.join(F.broadcast(agg), ["table", "position"], "left").join(F.broadcast(rows), "table", "left")
     zero = F.lit(0).cast("bigint")
@@ -233,3 +252,20 @@ def duplicate_rows(bundle: Bundle) -> DataFrame:
         ).select(F.lit(name).alias("table"), "rows", "distinct_rows",
                  (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "groups"))
     return union_all(parts)
+
+
+# Reference SQL (DuckDB): exact row and column counts of the retail bundle.
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'stores' AS "table", COUNT(*) AS rows, 8 AS columns FROM stores UNION ALL
+SELECT 'staffs', COUNT(*), 8 FROM staffs UNION ALL
+SELECT 'brands', COUNT(*), 2 FROM brands UNION ALL
+SELECT 'categories', COUNT(*), 2 FROM categories UNION ALL
+SELECT 'products', COUNT(*), 7 FROM products UNION ALL
+SELECT 'stocks', COUNT(*), 3 FROM stocks UNION ALL
+SELECT 'customers', COUNT(*), 6 FROM customers UNION ALL
+SELECT 'purchases', COUNT(*), 9 FROM purchases UNION ALL
+SELECT 'purchase_lines', COUNT(*), 6 FROM purchase_lines UNION ALL
+SELECT 'payments', COUNT(*), 6 FROM payments UNION ALL
+SELECT 'inbox_messages', COUNT(*), 5 FROM inbox_messages UNION ALL
+SELECT 'run_log', COUNT(*), 2 FROM run_log
+"""

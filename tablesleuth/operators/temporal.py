@@ -132,3 +132,25 @@ def late_arrivals(purchases: DataFrame, id_col: str = "purchase_id", ts_col: str
     j = j.withColumn("high_water", hw)
     hours = F.expr(f"timestampdiff(MICROSECOND, {ts_col}, high_water)") / F.lit(3_600_000_000.0)
     return j.select(id_col, ts_col, "high_water", hours.alias("lateness_hours")).where(F.col("lateness_hours") > threshold_hours)
+
+
+# Reference SQL (DuckDB): late arrivals with a global running maximum.
+LATE_ARRIVALS_SQL = """
+WITH p AS (SELECT purchase_id, MAX(created_at) AS created_at FROM purchases GROUP BY purchase_id),
+h AS (SELECT purchase_id, created_at,
+             MAX(created_at) OVER (ORDER BY purchase_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+      FROM p)
+SELECT purchase_id, created_at, high_water,
+       date_diff('microsecond', created_at, high_water) / 3600000000.0 AS lateness_hours
+FROM h WHERE date_diff('microsecond', created_at, high_water) / 3600000000.0 > 24
+"""
+
+# Reference SQL (DuckDB): gaps between distinct purchase times by a global lag.
+PURCHASE_EVENT_GAPS_SQL = """
+WITH d AS (
+  SELECT 'purchases' AS "table", 'created_at' AS "column", created_at AS ts FROM purchases WHERE created_at IS NOT NULL
+  UNION SELECT 'purchases', 'updated_at', updated_at FROM purchases WHERE updated_at IS NOT NULL
+), g AS (SELECT "table", "column", ts, LAG(ts) OVER (PARTITION BY "table", "column" ORDER BY ts) AS previous_ts FROM d)
+SELECT "table", "column", ts, previous_ts, date_diff('microsecond', previous_ts, ts) / 86400000000.0 AS gap_days
+FROM g WHERE previous_ts IS NOT NULL
+"""

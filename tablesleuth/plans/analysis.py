@@ -136,7 +136,14 @@ class BundleAnalysis:
 
     @cached_property
     def overlap(self) -> DataFrame:
-        return self._small(R.fk_overlap(self.bundle, self.key_texts))
+        texts = self.key_texts.texts
+        if not self.persist_large:
+            texts.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._small(R.fk_overlap(self.bundle, self.key_texts))
+        finally:
+            if not self.persist_large:
+                texts.unpersist()
 
     @cached_property
     def fk_candidates(self) -> DataFrame:
