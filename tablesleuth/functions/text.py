@@ -57,31 +57,27 @@ def parse_number(text: Column) -> Column:
     )
 
 
-def looks_numeric(text: Column) -> Column:
+def looks_numeric(text: Column, trimmed: bool = False) -> Column:
     """True when the trimmed text, with every ',' removed, reads as a number."""
-    t = F.regexp_replace(utrim(text), ",", "")
+    t = F.regexp_replace(text if trimmed else utrim(text), ",", "")
     return t.rlike(_DECIMAL_RE) | t.rlike(_SPECIAL_RE)
 
 
+_ZONE_RE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+
 def _iso_timestamp(t: Column) -> Column:
-    def g(i: int) -> Column:
-        return F.regexp_extract(t, _ISO_RE, i)
-
-    hour = F.when(g(4) == "", "00").otherwise(g(4))
-    minute = F.when(g(5) == "", "00").otherwise(g(5))
-    second = F.when(g(6) == "", "00").otherwise(g(6))
-    frac = F.rpad(F.when(g(7) == "", "0").otherwise(g(7)), 6, "0")
-    naive = F.concat(g(1), F.lit("-"), g(2), F.lit("-"), g(3), F.lit(" "),
-                     hour, F.lit(":"), minute, F.lit(":"), second, F.lit("."), frac)
+    """ISO text validated by one pattern, read by Spark's cast, then shifted by
+    its zone offset (the cast itself ignores zones for values without zone)."""
+    zone = F.regexp_extract(t, _ZONE_RE, 1)
+    naive = F.regexp_replace(t, _ZONE_RE, "")
     ts = naive.try_cast(T.TimestampNTZType())
-    zone = g(8)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_min = sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-    shifted = F.timestamp_add("MINUTE", -offset_min, ts)
     return (
         F.when(~t.rlike(_ISO_RE), F.lit(None).cast(T.TimestampNTZType()))
         .when((zone == "") | (zone == "Z"), ts)
-        .otherwise(shifted)
+        .otherwise(F.timestamp_add("MINUTE", -offset_min, ts))
     )
 
 
@@ -101,6 +97,11 @@ def _slash_timestamp(t: Column) -> Column:
     return F.when(t.rlike(_SLASH_RE), F.coalesce(dmy, mdy))
 
 
+def parse_datetime_trimmed(t: Column) -> Column:
+    """:func:`parse_datetime` for text that is already trimmed."""
+    return F.coalesce(_iso_timestamp(t), _slash_timestamp(t))
+
+
 def parse_datetime(text: Column) -> Column:
     """Parse text timestamps into UTC wall time without zone; NULL when no form fits.
 
@@ -155,11 +156,15 @@ BOOLEAN_WORDS = ("true", "false", "yes", "no", "0", "1")
 
 def value_class(text: Column) -> Column:
     """boolean / numeric / datetime / text class of a non-null string form."""
-    low = F.lower(utrim(text))
+    return value_class_trimmed(utrim(text))
+
+
+def value_class_trimmed(t: Column) -> Column:
+    """:func:`value_class` for text that is already trimmed."""
     return (
-        F.when(low.isin(*BOOLEAN_WORDS), F.lit("boolean"))
-        .when(looks_numeric(text), F.lit("numeric"))
-        .when(utrim(text).rlike(r"^[0-9]{1,4}[-/]") & parse_datetime(text).isNotNull(), F.lit("datetime"))
+        F.when(F.lower(t).isin(*BOOLEAN_WORDS), F.lit("boolean"))
+        .when(looks_numeric(t, trimmed=True), F.lit("numeric"))
+        .when(t.rlike(r"^[0-9]{1,4}[-/]") & parse_datetime_trimmed(t).isNotNull(), F.lit("datetime"))
         .otherwise(F.lit("text"))
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..bundle import Bundle
-from ..functions.text import string_form, value_class
+from ..functions.text import string_form, utrim, value_class_trimmed
 from .frames import col_of, union_all
 
 CLASS_ORDER = ("numeric", "datetime", "boolean", "text")
@@ -93,7 +93,7 @@ def _class_by_type(value, dtype) -> F.Column:
         .when(numeric, F.lit("numeric"))
         .when(temporal, F.lit("datetime"))
         .when(d == "boolean", F.lit("boolean"))
-        .otherwise(value_class(value))
+        .otherwise(value_class_trimmed(F.col("__t")))
     )
 
 
@@ -103,7 +103,9 @@ def column_stats(bundle: Bundle, freq: DataFrame | None = None) -> DataFrame:
     freq = freq if freq is not None else value_frequencies(bundle)
     cat = bundle.catalog()
     types = F.broadcast(cat.select("table", "position", "dtype"))
-    classed = freq.join(types, ["table", "position"]).withColumn("cls", _class_by_type(F.col("value"), F.col("dtype")))
+    typed = freq.join(types, ["table", "position"])
+    typed = typed.withColumn("__t", F.when(F.col("dtype") == "string", utrim(F.col("value"))))
+    classed = typed.withColumn("cls", _class_by_type(F.col("value"), F.col("dtype")))
     agg = classed.groupBy("table", "position").agg(
         F.sum("cnt").alias("rows"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).alias("non_null"),
