@@ -79,6 +79,19 @@ def value_frequencies(bundle: Bundle) -> DataFrame:
     return long_values(bundle).groupBy("table", "position", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _top_values(freq: DataFrame, k: int = 3) -> DataFrame:
+    """First k distinct non-null values per column in byte order, joined by ', '."""
+    w = Window.partitionBy("table", "position").orderBy("value")
+    return (
+        freq.where(F.col("value").isNotNull())
+        .select("table", "position", "value", F.row_number().over(w).alias("rn"))
+        .where(F.col("rn") <= k)
+        .groupBy("table", "position")
+        .agg(F.array_sort(F.collect_list(F.struct("rn", "value"))).alias("vals"))
+        .select("table", "position", F.array_join(F.transform("vals", lambda x: x["value"]), ", ").alias("sample_values"))
+    )
+
+
 def _class_by_type(value, dtype) -> F.Column:
     """Value class of a string form. Only text columns need the pattern tests;
     for typed columns the class follows from the type (integers 0 and 1 read
@@ -113,10 +126,13 @@ def column_stats(bundle: Bundle, freq: DataFrame | None = None) -> DataFrame:
         *[F.sum(F.when(F.col("cls") == c, F.col("cnt")).otherwise(F.lit(0))).alias(f"n_{c}") for c in CLASS_ORDER],
     )
     rows = table_row_counts(bundle).select("table", F.col("rows").alias("table_rows"))
-    out = cat.join(F.broadcast(agg), ["table", "position"], "left").join(F.broadcast(rows), "table", "left")
+    samples = _top_values(freq)
+    out = cat.join(F.broadcast(agg), ["table", "position"], "left").join(F.broadcast(rows), "table", "left") \
+        .join(F.broadcast(samples), ["table", "position"], "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "table", "table_order", "column", "position", "dtype",
+        F.coalesce("sample_values", F.lit("")).alias("sample_values"),
         F.coalesce("table_rows", zero).alias("rows"),
         F.coalesce("non_null", zero).cast("bigint").alias("non_null"),
         (F.coalesce("table_rows", zero) - F.coalesce("non_null", zero)).cast("bigint").alias("nulls"),
@@ -188,15 +204,7 @@ def sample_values(bundle: Bundle, freq: DataFrame | None = None, k: int = 3) ->
     shuffle, so at most k values per column and task are exchanged.
     """
     freq = freq if freq is not None else value_frequencies(bundle)
-    w = Window.partitionBy("table", "position").orderBy("value")
-    top = (
-        freq.where(F.col("value").isNotNull())
-        .select("table", "position", "value", F.row_number().over(w).alias("rn"))
-        .where(F.col("rn") <= k)
-        .groupBy("table", "position")
-        .agg(F.array_sort(F.collect_list(F.struct("rn", "value"))).alias("vals"))
-        .select("table", "position", F.array_join(F.transform("vals", lambda x: x["value"]), ", ").alias("sample_values"))
-    )
+    top = _top_values(freq, k)
     cat = bundle.catalog()
     return cat.join(F.broadcast(top), ["table", "position"], "left").select(
         "table", "column", F.coalesce("sample_values", F.lit("")).alias("sample_values")

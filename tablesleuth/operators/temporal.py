@@ -73,18 +73,20 @@ def temporal_adjustment(bundle: Bundle, columns: list[tuple[str, str]], expected
     counts = dist.groupBy("table", "column").agg(
         F.sum("n").alias("values"), F.max("ts").alias("newest"),
         F.max_by("n", "ts").alias("newest_n"))
-    gstats = gaps.groupBy("table", "column").agg(
-        F.count(F.lit(1)).alias("n_gaps"), F.avg("gap_days").alias("mean_gap"),
-        F.stddev_pop("gap_days").alias("sd_gap"))
-    # Exact median over (gap length, frequency): memory is one entry per
-    # distinct gap length, which the timestamp resolution bounds.
-    med = gaps.groupBy("table", "column", "gap_days").agg(F.count(F.lit(1)).alias("f")) \
-        .groupBy("table", "column").agg(F.expr("percentile(gap_days, 0.5, f)").alias("median_gap"))
-    last_gap = gaps.select("table", "column", F.col("ts").alias("newest"), F.col("gap_days").alias("last_gap"))
-    j = (
-        meta.join(counts, ["table", "column"], "left").join(gstats, ["table", "column"], "left")
-        .join(med, ["table", "column"], "left").join(last_gap, ["table", "column", "newest"], "left")
-    )
+    # All gap statistics come from one aggregation over (gap length,
+    # frequency). The exact median keeps one entry per distinct gap length,
+    # which the timestamp resolution bounds; the population variance uses
+    # the frequency-weighted moments.
+    gf = gaps.groupBy("table", "column", "gap_days").agg(F.count(F.lit(1)).alias("f"), F.max("ts").alias("mts"))
+    gstats = gf.groupBy("table", "column").agg(
+        F.sum("f").alias("n_gaps"),
+        (F.sum(F.col("gap_days") * F.col("f")) / F.sum("f")).alias("mean_gap"),
+        (F.sum(F.col("gap_days") * F.col("gap_days") * F.col("f")) / F.sum("f")).alias("mean_sq"),
+        F.expr("percentile(gap_days, 0.5, f)").alias("median_gap"),
+        F.max_by("gap_days", "mts").alias("last_gap"), F.max("mts").alias("last_ts"))
+    gstats = gstats.withColumn("sd_gap", F.sqrt(F.greatest(F.lit(0.0), F.col("mean_sq") - F.col("mean_gap") ** 2)))
+    j = meta.join(counts, ["table", "column"], "left").join(gstats, ["table", "column"], "left")
+    j = j.withColumn("last_gap", F.when(F.col("last_ts") == F.col("newest"), F.col("last_gap")))
     signal = (F.coalesce("values", F.lit(0)) >= 3) & (F.coalesce("n_gaps", F.lit(0)) > 0)
     inferred = F.col("median_gap")
     expected = F.lit(expected_gap) if expected_gap and expected_gap > 0 else inferred

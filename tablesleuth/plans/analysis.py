@@ -113,7 +113,7 @@ class BundleAnalysis:
 
     @cached_property
     def samples(self) -> DataFrame:
-        return P.sample_values(self.bundle, self.freq)
+        return self.stats.select("table", "column", "sample_values")
 
     # -- keys and relationships ------------------------------------------
     @cached_property

@@ -529,7 +529,7 @@ def export_analysis_outputs(spark, path, out_dir: str | None = None):
     a = _analysis(spark, path, persist_large=True)
     out = out_dir or os.path.join(output_root(spark), "analysis_outputs")
     report = Q.quality_report(a.quality, a.stats, a.pk, a.issues).cache()
-    profiles = a.stats.join(a.consistency, ["table", "column"]).join(a.samples, ["table", "column"])
+    profiles = a.stats.join(a.consistency, ["table", "column"])
     profiles.write.mode("overwrite").json(os.path.join(out, "column_profiles"))
     opts = {"header": "true", "quote": '"', "escape": '"'}
     a.dictionary_columns.coalesce(1).write.mode("overwrite").options(**opts).csv(os.path.join(out, "data_dictionary"))
