@@ -81,7 +81,8 @@ def clean_name(c) -> F.Column:
 def entity_names(bundle: Bundle, names: dict[str, str] = NAME_COLUMNS, limit: int = 20) -> DataFrame:
     """First ``limit`` distinct clean names per table in order of their first key.
 
-    ``row_number() <= limit`` gets a partial group limit before the shuffle.
+    Each table's names are reduced with ``orderBy().limit()`` (a per-task
+    top-k merged once), so no task ever sorts all names of a table.
     """
     parts = []
     for t, ncol in names.items():
@@ -91,8 +92,10 @@ def entity_names(bundle: Bundle, names: dict[str, str] = NAME_COLUMNS, limit: in
         key = df.columns[0]
         g = df.select(clean_name(col_of(ncol)).alias("name"), col_of(key).alias("k")).where(F.col("name").isNotNull()) \
             .groupBy("name").agg(F.min("k").alias("k"))
-        w = Window.orderBy(F.col("k").asc_nulls_last(), F.col("name").cast("binary"))
-        parts.append(g.withColumn("position", F.row_number().over(w)).where(F.col("position") <= limit)
+        order = [F.col("k").asc_nulls_last(), F.col("name").cast("binary")]
+        top = g.orderBy(*order).limit(limit)
+        w = Window.orderBy(*order)
+        parts.append(top.withColumn("position", F.row_number().over(w))
                      .select(F.lit(t).alias("table"), F.col("position").cast("int"), "name"))
     return union_all(parts)
 

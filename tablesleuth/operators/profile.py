@@ -125,7 +125,7 @@ def column_stats(bundle: Bundle, freq: DataFrame | None = None) -> DataFrame:
         F.count("value").alias("distinct_values"),
         *[F.sum(F.when(F.col("cls") == c, F.col("cnt")).otherwise(F.lit(0))).alias(f"n_{c}") for c in CLASS_ORDER],
     )
-    rows = table_row_counts(bundle).select("table", F.col("rows").alias("table_rows"))
+    rows = agg.groupBy("table").agg(F.max("rows").alias("table_rows"))
     samples = _top_values(freq)
     out = cat.join(F.broadcast(agg), ["table", "position"], "left").join(F.broadcast(rows), "table", "left") \
         .join(F.broadcast(samples), ["table", "position"], "left")

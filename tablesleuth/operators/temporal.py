@@ -1,10 +1,11 @@
 """Timestamp cadence: gaps between event times, regularity, lag of the newest
 value, quality points, and late arrivals.
 
-Ordering work never runs through a single partition: event times are
-bucketed by hour, neighbours are found inside each bucket, and only the
-bucket boundaries (one row per non-empty hour) are ordered per column to
-stitch buckets together.
+Ordering work never runs through a single partition: distinct event times
+are cut into equal-count buckets per column (approximate quantiles, so a
+burst hour or a hot day spreads over many buckets), neighbours are found
+inside each bucket, and only the bucket boundaries (one row per bucket) are
+ordered per column to stitch buckets together.
 """
 
 from __future__ import annotations
@@ -47,9 +48,15 @@ def distinct_times(values: DataFrame) -> DataFrame:
     return values.groupBy("table", "column", "ts").agg(F.count(F.lit(1)).alias("n"))
 
 
-def event_gaps(distinct: DataFrame, bucket: str = "hour") -> DataFrame:
+def event_gaps(distinct: DataFrame, buckets: int = 256) -> DataFrame:
     """Gap in days from each distinct time to the previous distinct time."""
-    d = distinct.withColumn("b", F.date_trunc(bucket, F.col("ts")))
+    micros = F.expr("unix_micros(cast(ts as timestamp))")
+    d = distinct.withColumn("__us", micros)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = d.groupBy("table", "column").agg(F.percentile_approx("__us", probs, 10000).alias("__bounds"))
+    d = d.join(F.broadcast(bounds), ["table", "column"]).withColumn(
+        "b", F.aggregate("__bounds", F.lit(0), lambda acc, x: acc + F.when(F.col("__us") > x, 1).otherwise(0))
+    ).drop("__bounds", "__us")
     w = Window.partitionBy("table", "column", "b").orderBy("ts")
     within = d.withColumn("prev", F.lag("ts").over(w))
     edges = d.groupBy("table", "column", "b").agg(F.max("ts").alias("bmax"))

@@ -105,7 +105,8 @@ class BundleAnalysis:
 
     @cached_property
     def row_counts(self) -> DataFrame:
-        return self._small(P.table_row_counts(self.bundle))
+        """Rows and columns per table, read off the column profile."""
+        return self.stats.groupBy("table").agg(F.max("rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("columns"))
 
     @cached_property
     def consistency(self) -> DataFrame:
