@@ -134,7 +134,7 @@ def revenue_by_month(purchases: DataFrame) -> DataFrame:
     m = purchases.select(F.date_trunc("month", "created_at").cast("timestamp_ntz").alias("month"),
                          amount_or_zero(F.col("amount")).alias("amt"))
     g = m.where(F.col("month").isNotNull()).groupBy("month").agg(F.count(F.lit(1)).alias("purchases"), F.sum("amt").alias("revenue"))
-    w = Window.orderBy(F.desc("revenue"), "month")
+    w = Window.orderBy(F.round("revenue", 6).desc(), "month")
     return g.withColumn("rank", F.row_number().over(w))
 
 
@@ -146,11 +146,12 @@ def top_products_by_revenue(lines: DataFrame, products: DataFrame, n: int = 5) -
     n = _clamp_n(n)
     rev = lines.groupBy("product_id").agg(
         F.sum(F.coalesce(F.col("list_price"), F.lit(0.0)) * F.coalesce(F.col("quantity"), F.lit(0))).alias("revenue"))
-    top = rev.orderBy(F.desc("revenue"), F.asc("product_id")).limit(n)
+    order = [F.round("revenue", 6).desc(), F.asc("product_id")]
+    top = rev.orderBy(*order).limit(n)
     names = products.select("product_id", "product_name").join(top.select("product_id"), "product_id", "left_semi") \
         .groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     j = top.join(names, "product_id", "left")
-    w = Window.orderBy(F.desc("revenue"), F.asc("product_id"))
+    w = Window.orderBy(*order)
     return j.select(F.row_number().over(w).alias("rank"), "product_id",
                     F.coalesce(F.col("product_name"), F.col("product_id").cast("string")).alias("label"), "revenue")
 
@@ -162,11 +163,12 @@ def net_line_value() -> F.Column:
 def top_products_net_revenue(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     n = _clamp_n(n)
     rev = lines.groupBy("product_id").agg(F.sum(net_line_value()).alias("revenue"))
-    top = rev.orderBy(F.col("revenue").desc_nulls_last(), F.asc("product_id")).limit(n)
+    order = [F.round("revenue", 6).desc_nulls_last(), F.asc("product_id")]
+    top = rev.orderBy(*order).limit(n)
     names = products.select("product_id", "product_name").join(top.select("product_id"), "product_id", "left_semi") \
         .groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     j = top.join(names, "product_id", "left")
-    w = Window.orderBy(F.col("revenue").desc_nulls_last(), F.asc("product_id"))
+    w = Window.orderBy(*order)
     return j.select(F.row_number().over(w).alias("rank"), "product_id", "product_name", "revenue")
 
 
@@ -179,7 +181,8 @@ def aov_per_customer(purchases: DataFrame) -> DataFrame:
                                             F.sum("order_value").alias("__s"))
     totals = per.agg(F.sum("__s").alias("__ts"), F.sum("orders").alias("__to"), F.count(F.lit(1)).alias("customers")) \
         .select((F.col("__ts") / F.col("__to")).alias("overall_aov"), "customers")
-    ranked = global_rank(per.drop("__s"), [F.desc("avg_order_value"), F.asc("customer_id")], -F.col("avg_order_value"))
+    key = F.round("avg_order_value", 6)
+    ranked = global_rank(per.drop("__s"), [key.desc(), F.asc("customer_id")], -key)
     return ranked.crossJoin(F.broadcast(totals)).select(
         "customer_id", "orders", "avg_order_value", "rank", "overall_aov", "customers")
 
@@ -195,8 +198,9 @@ def aov_per_customer_items(purchases: DataFrame, lines: DataFrame, top: int = 50
     j = p.join(lsum, "purchase_id")
     j = j.select("customer_id", "purchase_id", F.when(F.col("nn") > 0, F.col("s") * F.col("k")).alias("order_value"))
     per = j.groupBy("customer_id").agg(F.avg("order_value").alias("avg_order_value"), F.count(F.lit(1)).alias("order_count"))
-    topn = per.orderBy(F.col("avg_order_value").desc_nulls_last(), F.col("customer_id").asc_nulls_last()).limit(top)
-    w = Window.orderBy(F.col("avg_order_value").desc_nulls_last(), F.col("customer_id").asc_nulls_last())
+    order = [F.round("avg_order_value", 6).desc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    topn = per.orderBy(*order).limit(top)
+    w = Window.orderBy(*order)
     return topn.select(F.row_number().over(w).alias("rank"), "customer_id", "avg_order_value", "order_count")
 
 
@@ -318,7 +322,7 @@ SALES_LAST_MONTH_SQL = (
 
 REVENUE_BY_MONTH_SQL = (
     "SELECT month, COUNT(*) AS purchases, SUM(amt) AS revenue, "
-    "CAST(ROW_NUMBER() OVER (ORDER BY SUM(amt) DESC, month) AS INTEGER) AS rank FROM "
+    "CAST(ROW_NUMBER() OVER (ORDER BY round(SUM(amt), 6) DESC, month) AS INTEGER) AS rank FROM "
     "(SELECT date_trunc('month', created_at) AS month, COALESCE(" + AMOUNT_AS_NUMBER_SQL + ", 0) AS amt "
     "FROM purchases WHERE created_at IS NOT NULL) GROUP BY month"
 )
@@ -327,8 +331,8 @@ TOP_PRODUCTS_BY_REVENUE_SQL = """
 WITH r AS (
   SELECT product_id, SUM(COALESCE(list_price, 0) * COALESCE(quantity, 0)) AS revenue
   FROM purchase_lines GROUP BY product_id
-), t AS (SELECT * FROM r ORDER BY revenue DESC, product_id LIMIT 5)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.revenue DESC, t.product_id) AS INTEGER) AS rank, t.product_id,
+), t AS (SELECT * FROM r ORDER BY round(revenue, 6) DESC, product_id LIMIT 5)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY round(t.revenue, 6) DESC, t.product_id) AS INTEGER) AS rank, t.product_id,
        COALESCE(p.product_name, CAST(t.product_id AS VARCHAR)) AS label, t.revenue
 FROM t LEFT JOIN (SELECT product_id, MIN(product_name) AS product_name FROM products GROUP BY product_id) p
   ON p.product_id = t.product_id
@@ -338,8 +342,8 @@ TOP_PRODUCTS_NET_REVENUE_SQL = """
 WITH r AS (
   SELECT product_id, SUM(quantity * list_price * (1 - COALESCE(discount, 0))) AS revenue
   FROM purchase_lines GROUP BY product_id
-), t AS (SELECT * FROM r ORDER BY revenue DESC NULLS LAST, product_id LIMIT 5)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.revenue DESC NULLS LAST, t.product_id) AS INTEGER) AS rank, t.product_id,
+), t AS (SELECT * FROM r ORDER BY round(revenue, 6) DESC NULLS LAST, product_id LIMIT 5)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY round(t.revenue, 6) DESC NULLS LAST, t.product_id) AS INTEGER) AS rank, t.product_id,
        p.product_name, t.revenue
 FROM t LEFT JOIN (SELECT product_id, MIN(product_name) AS product_name FROM products GROUP BY product_id) p
   ON p.product_id = t.product_id
@@ -350,7 +354,7 @@ AOV_PER_CUSTOMER_SQL = (
     "FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id, purchase_id), "
     "c AS (SELECT customer_id, COUNT(*) AS orders, AVG(order_value) AS avg_order_value FROM o GROUP BY customer_id) "
     "SELECT customer_id, orders, avg_order_value, "
-    "CAST(ROW_NUMBER() OVER (ORDER BY avg_order_value DESC, customer_id) AS INTEGER) AS rank, "
+    "CAST(ROW_NUMBER() OVER (ORDER BY round(avg_order_value, 6) DESC, customer_id) AS INTEGER) AS rank, "
     "(SELECT AVG(order_value) FROM o) AS overall_aov, (SELECT COUNT(*) FROM c) AS customers FROM c"
 )
 
@@ -360,9 +364,9 @@ WITH j AS (
   FROM purchases p JOIN purchase_lines l ON p.purchase_id = l.purchase_id
 ), o AS (SELECT customer_id, purchase_id, SUM(net) AS order_value FROM j GROUP BY customer_id, purchase_id),
 c AS (SELECT customer_id, AVG(order_value) AS avg_order_value, COUNT(*) AS order_count FROM o GROUP BY customer_id)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_order_value DESC NULLS LAST, customer_id NULLS LAST) AS INTEGER) AS rank,
-       customer_id, avg_order_value, order_count
-FROM c ORDER BY avg_order_value DESC NULLS LAST, customer_id NULLS LAST LIMIT 50
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY round(avg_order_value, 6) DESC NULLS LAST, customer_id NULLS LAST) AS INTEGER)
+       AS rank, customer_id, avg_order_value, order_count
+FROM c ORDER BY round(avg_order_value, 6) DESC NULLS LAST, customer_id NULLS LAST LIMIT 50
 """
 
 CUSTOMERS_OVER_N_ORDERS_SQL = """

@@ -39,7 +39,7 @@ def global_rank(df: DataFrame, order: list[Column], bucket_key: Column, buckets:
     n = buckets or 4 * df.sparkSession.sparkContext.defaultParallelism
     keyed = df.withColumn("__k", bucket_key.cast("double"))
     probs = [i / n for i in range(1, n)]
-    qs = keyed.agg(F.percentile_approx("__k", probs, 10000).alias("q")).collect()[0]["q"] or []
+    qs = keyed.agg(F.percentile_approx("__k", probs, 1000).alias("q")).collect()[0]["q"] or []
     bounds = sorted({float(x) for x in qs if x is not None})
     bucket = F.aggregate(F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>"),
                          F.lit(0), lambda acc, b: acc + F.when(F.col("__k") > b, 1).otherwise(0))

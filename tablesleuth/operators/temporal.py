@@ -53,7 +53,7 @@ def event_gaps(distinct: DataFrame, buckets: int = 256) -> DataFrame:
     micros = F.expr("unix_micros(cast(ts as timestamp))")
     d = distinct.withColumn("__us", micros)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = d.groupBy("table", "column").agg(F.percentile_approx("__us", probs, 10000).alias("__bounds"))
+    bounds = d.groupBy("table", "column").agg(F.percentile_approx("__us", probs, 1000).alias("__bounds"))
     d = d.join(F.broadcast(bounds), ["table", "column"]).withColumn(
         "b", F.aggregate("__bounds", F.lit(0), lambda acc, x: acc + F.when(F.col("__us") > x, 1).otherwise(0))
     ).drop("__bounds", "__us")

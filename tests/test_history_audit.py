@@ -48,3 +48,14 @@ def test_fingerprint_laws(spark):
     ]
     for v in variants:
         assert AU.audit_fingerprint(Bundle(spark, {"t": v})).collect()[0]["fingerprint"] != base
+
+
+def test_summary_append_keeps_earlier_lines(spark, tmp_path):
+    folder = str(tmp_path / "history")
+    line = spark.createDataFrame([('{"source": "analysis"}',)], "value string")
+    H.append_history(spark, folder, line)
+    H.append_history(spark, folder, line)
+    hist = sorted(r["seq"] for r in H.read_history(spark, folder).collect())
+    assert hist == [1, 2]
+    tail = H.history_tail(H.read_history(spark, folder), 1).collect()
+    assert [r["seq"] for r in tail] == [2]

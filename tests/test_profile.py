@@ -66,3 +66,24 @@ def test_duplicate_rows(spark):
     r = P.duplicate_rows(Bundle(spark, {"t": df})).collect()[0]
     assert (r["rows"], r["distinct_rows"], r["repeated_rows"], r["groups"]) == (5, 3, 2, 2)
     assert P.duplicate_rows(b).collect()[0]["repeated_rows"] == 0
+
+
+def test_preview_json_and_storage_estimate(spark):
+    import json
+    from tablesleuth.operators import preview as PV
+    # Made-up rows for the test: NaN, infinity, a timestamp with a fraction and nulls.
+    import datetime as dt
+    df = spark.createDataFrame(
+        [(2, float("nan"), dt.datetime(2024, 1, 1, 10, 0, 0, 500000), "é"), (1, float("inf"), None, None),
+         (None, 1.5, dt.datetime(2024, 1, 2), "b")],
+        "k int, x double, ts timestamp_ntz, s string")
+    b = Bundle(spark, {"t": df})
+    rows = sorted(PV.table_preview(b).collect(), key=lambda r: r["row_number"])
+    objs = [json.loads(r["row_json"]) for r in rows]
+    assert [o["k"] for o in objs] == [None, 1, 2]
+    assert objs[1]["x"] is None and objs[2]["x"] is None and objs[0]["x"] == 1.5
+    assert objs[2]["ts"] == "2024-01-01T10:00:00.500000" and objs[0]["ts"] == "2024-01-02T00:00:00"
+    assert objs[1]["s"] is None and objs[2]["s"] == "é"
+    est = PV.storage_estimate(PV.table_preview(b), P.table_row_counts(b)).collect()[0]
+    mean_len = sum(len(r["row_json"]) for r in rows) / 3
+    assert est["row_bytes"] == max(32.0, mean_len) and est["estimated_bytes"] == 3 * est["row_bytes"]
