@@ -142,15 +142,18 @@ def _clamp_n(n: int) -> int:
     return max(1, min(25, int(n)))
 
 
+def _with_names(top: DataFrame, products: DataFrame) -> DataFrame:
+    """Attach product names to a top-N frame (at most 25 rows, broadcast once)."""
+    j = products.select("product_id", "product_name").join(F.broadcast(top), "product_id", "right")
+    return j.groupBy("product_id", "revenue").agg(F.min("product_name").alias("product_name"))
+
+
 def top_products_by_revenue(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     n = _clamp_n(n)
     rev = lines.groupBy("product_id").agg(
         F.sum(F.coalesce(F.col("list_price"), F.lit(0.0)) * F.coalesce(F.col("quantity"), F.lit(0))).alias("revenue"))
     order = [F.round("revenue", 6).desc(), F.asc("product_id")]
-    top = rev.orderBy(*order).limit(n)
-    names = products.select("product_id", "product_name").join(top.select("product_id"), "product_id", "left_semi") \
-        .groupBy("product_id").agg(F.min("product_name").alias("product_name"))
-    j = top.join(names, "product_id", "left")
+    j = _with_names(rev.orderBy(*order).limit(n), products)
     w = Window.orderBy(*order)
     return j.select(F.row_number().over(w).alias("rank"), "product_id",
                     F.coalesce(F.col("product_name"), F.col("product_id").cast("string")).alias("label"), "revenue")
@@ -164,10 +167,7 @@ def top_products_net_revenue(lines: DataFrame, products: DataFrame, n: int = 5)
     n = _clamp_n(n)
     rev = lines.groupBy("product_id").agg(F.sum(net_line_value()).alias("revenue"))
     order = [F.round("revenue", 6).desc_nulls_last(), F.asc("product_id")]
-    top = rev.orderBy(*order).limit(n)
-    names = products.select("product_id", "product_name").join(top.select("product_id"), "product_id", "left_semi") \
-        .groupBy("product_id").agg(F.min("product_name").alias("product_name"))
-    j = top.join(names, "product_id", "left")
+    j = _with_names(rev.orderBy(*order).limit(n), products)
     w = Window.orderBy(*order)
     return j.select(F.row_number().over(w).alias("rank"), "product_id", "product_name", "revenue")
 
@@ -209,9 +209,9 @@ def customers_over_n_orders(purchases: DataFrame, customers: DataFrame, n: int =
     cnt = purchases.groupBy("customer_id").agg(F.count_distinct("purchase_id").alias("order_count"))
     cond = {">": F.col("order_count") > n, ">=": F.col("order_count") >= n, "<": F.col("order_count") < n}[op]
     topn = cnt.where(cond).orderBy(F.desc("order_count"), F.col("customer_id").asc_nulls_last()).limit(top)
-    c = customers.select("customer_id", "customer_name", "email").join(
-        topn.select("customer_id"), "customer_id", "left_semi")
-    j = topn.join(c, "customer_id", "left")
+    j = customers.select("customer_id", "customer_name", "email").join(F.broadcast(topn), "customer_id", "right") \
+        .groupBy("customer_id", "order_count").agg(F.min("customer_name").alias("customer_name"),
+                                                   F.min("email").alias("email"))
     w = Window.orderBy(F.desc("order_count"), F.col("customer_id").asc_nulls_last())
     return j.select(F.row_number().over(w).alias("rank"), "customer_id", "customer_name", "order_count", "email")
 
