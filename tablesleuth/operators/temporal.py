@@ -48,7 +48,7 @@ def distinct_times(values: DataFrame) -> DataFrame:
     return values.groupBy("table", "column", "ts").agg(F.count(F.lit(1)).alias("n"))
 
 
-def event_gaps(distinct: DataFrame, buckets: int = 256) -> DataFrame:
+def event_gaps(distinct: DataFrame, buckets: int = 128) -> DataFrame:
     """Gap in days from each distinct time to the previous distinct time."""
     micros = F.expr("unix_micros(cast(ts as timestamp))")
     d = distinct.withColumn("__us", micros)
