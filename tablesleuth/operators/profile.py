@@ -141,6 +141,27 @@ def column_stats(bundle: Bundle, freq: DataFrame | None = None) -> DataFrame:
     )
 
 
+def column_counts(bundle: Bundle, freq: DataFrame | None = None) -> DataFrame:
+    """Rows, non-null, null and distinct counts per column: the part of the
+    profile that key discovery needs, without value classes or samples."""
+    freq = freq if freq is not None else value_frequencies(bundle)
+    agg = freq.groupBy("table", "position").agg(
+        F.sum("cnt").alias("rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).alias("non_null"),
+        F.count("value").alias("distinct_values"),
+    )
+    rows = agg.groupBy("table").agg(F.max("rows").alias("table_rows"))
+    out = bundle.catalog().join(F.broadcast(agg), ["table", "position"], "left").join(F.broadcast(rows), "table", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "table", "table_order", "column", "position", "dtype",
+        F.coalesce("table_rows", zero).alias("rows"),
+        F.coalesce("non_null", zero).cast("bigint").alias("non_null"),
+        (F.coalesce("table_rows", zero) - F.coalesce("non_null", zero)).cast("bigint").alias("nulls"),
+        F.coalesce("distinct_values", zero).alias("distinct_values"),
+    )
+
+
 def column_unique_profile(stats: DataFrame) -> DataFrame:
     return stats.select(
         "table", "column", "non_null", "distinct_values",

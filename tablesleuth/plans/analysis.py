@@ -103,10 +103,19 @@ class BundleAnalysis:
     def stats(self) -> DataFrame:
         return self._small(P.column_stats(self.bundle, self.freq))
 
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Row, null and distinct counts per column; read off the full profile
+        when this run already built it, else computed without value classes."""
+        if "stats" in self.__dict__:
+            return self.stats.select("table", "table_order", "column", "position", "dtype", "rows", "non_null",
+                                     "nulls", "distinct_values")
+        return self._small(P.column_counts(self.bundle, self.freq))
+
     @cached_property
     def row_counts(self) -> DataFrame:
         """Rows and columns per table, read off the column profile."""
-        return self.stats.groupBy("table").agg(F.max("rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("columns"))
+        return self.counts.groupBy("table").agg(F.max("rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("columns"))
 
     @cached_property
     def consistency(self) -> DataFrame:
@@ -119,11 +128,11 @@ class BundleAnalysis:
     # -- keys and relationships ------------------------------------------
     @cached_property
     def composite(self) -> DataFrame:
-        return self._small(K.composite_keys(self.bundle, self.stats))
+        return self._small(K.composite_keys(self.bundle, self.counts))
 
     @cached_property
     def pk(self) -> DataFrame:
-        return self._small(K.primary_keys(self.stats, self.composite))
+        return self._small(K.primary_keys(self.counts, self.composite))
 
     @cached_property
     def pk_rows(self) -> list[tuple[str, str]]:
@@ -148,7 +157,7 @@ class BundleAnalysis:
 
     @cached_property
     def fk_candidates(self) -> DataFrame:
-        c = R.fk_candidates(self.catalog, self.pk, self.stats, self.overlap)
+        c = R.fk_candidates(self.catalog, self.pk, self.counts, self.overlap)
         return self._small(R.semantic_adjustment(c, self.roles, self.entities))
 
     @cached_property
@@ -179,11 +188,13 @@ class BundleAnalysis:
 
     @cached_property
     def issues(self) -> DataFrame:
-        return self._small(Q.quality_issues(self.stats, self.roles, self.temporal, self.pk))
+        stats = self.stats
+        return self._small(Q.quality_issues(stats, self.roles, self.temporal, self.pk))
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        d = Q.data_dictionary(self.stats, self.roles, self.pk, self.consistency, self.samples)
+        stats = self.stats
+        d = Q.data_dictionary(stats, self.roles, self.pk, self.consistency, self.samples)
         return self._small(d)
 
     @cached_property

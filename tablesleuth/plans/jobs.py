@@ -217,7 +217,7 @@ def primary_keys(spark, path):
 
 def duplicate_keys(spark, path):
     a = _analysis(spark, path)
-    return K.duplicate_keys(a.bundle, a.stats, a.pk)
+    return K.duplicate_keys(a.bundle, a.counts, a.pk)
 
 
 def fk_overlap(spark, path):
@@ -528,7 +528,8 @@ def export_analysis_outputs(spark, path, out_dir: str | None = None):
     (CSV), replacing the previous run's files; return the quality report."""
     a = _analysis(spark, path, persist_large=True)
     out = out_dir or os.path.join(output_root(spark), "analysis_outputs")
-    report = Q.quality_report(a.quality, a.stats, a.pk, a.issues).cache()
+    stats = a.stats
+    report = Q.quality_report(a.quality, stats, a.pk, a.issues).cache()
     profiles = a.stats.join(a.consistency, ["table", "column"])
     profiles.write.mode("overwrite").json(os.path.join(out, "column_profiles"))
     opts = {"header": "true", "quote": '"', "escape": '"'}
