@@ -171,27 +171,20 @@ def column_unique_profile(stats: DataFrame) -> DataFrame:
 
 
 def approx_unique_profile(bundle: Bundle, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct values per column: one pass per table,
-    a fixed-size sketch per column, no shuffle of values."""
-    parts = []
-    for name, df in bundle.tables.items():
-        fields = df.schema.fields
-        aggs = []
-        for i, f in enumerate(fields):
-            v = string_form(col_of(f.name), f.dataType)
-            aggs += [F.count(col_of(f.name)).alias(f"__nn{i}"), F.approx_count_distinct(v, rsd).alias(f"__d{i}")]
-        one = df.agg(*aggs)
-        arr = F.array(*[
-            F.struct(F.lit(f.name).alias("column"), F.col(f"__nn{i}").alias("non_null"),
-                     F.col(f"__d{i}").cast("double").alias("distinct_estimate"))
-            for i, f in enumerate(fields)
-        ])
-        parts.append(one.select(F.lit(name).alias("table"), F.inline(arr)))
-    out = union_all(parts)
+    """HyperLogLog++ estimate of distinct values per column.
+
+    Cells are unpivoted and grouped by column, so each column gets its own
+    fixed-size sketch; map-side partial aggregation means only one sketch
+    per column and task crosses the shuffle, never the values themselves.
+    """
+    agg = long_values(bundle).groupBy("table", "position").agg(
+        F.count("value").alias("non_null"), F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
+    out = bundle.catalog().join(F.broadcast(agg), ["table", "position"], "left")
+    nn = F.coalesce("non_null", F.lit(0)).cast("bigint")
+    est = F.coalesce("distinct_estimate", F.lit(0.0))
     return out.select(
-        "table", "column", "non_null", "distinct_estimate",
-        F.when(F.col("non_null") == 0, F.lit(0.0))
-        .otherwise(F.round(F.col("distinct_estimate") / F.col("non_null") * 100, 2)).alias("unique_percent_estimate"),
+        "table", "column", nn.alias("non_null"), est.alias("distinct_estimate"),
+        F.when(nn == 0, F.lit(0.0)).otherwise(F.round(est / nn * 100, 2)).alias("unique_percent_estimate"),
     )
 
 

@@ -34,9 +34,10 @@ from ..operators import temporal as TM
 
 class BundleAnalysis:
     def __init__(self, bundle: Bundle, config: dict[str, Any] | None = None, expected_gap_days: float | None = None,
-                 persist_large: bool = False):
+                 persist_large: bool = False, full_profile: bool = False):
         self.bundle = bundle
         self.persist_large = persist_large
+        self.full_profile = full_profile
         self.spark = bundle.spark
         self.config = config or default_config()
         self.expected_gap_days = expected_gap_days
@@ -107,7 +108,7 @@ class BundleAnalysis:
     def counts(self) -> DataFrame:
         """Row, null and distinct counts per column; read off the full profile
         when this run already built it, else computed without value classes."""
-        if "stats" in self.__dict__:
+        if self.full_profile or "stats" in self.__dict__:
             return self.stats.select("table", "table_order", "column", "position", "dtype", "rows", "non_null",
                                      "nulls", "distinct_values")
         return self._small(P.column_counts(self.bundle, self.freq))

@@ -49,8 +49,10 @@ def _bundle(spark: SparkSession, path: str) -> Bundle:
     return Bundle.from_parquet(spark, path)
 
 
-def _analysis(spark: SparkSession, path: str, persist_large: bool = False) -> BundleAnalysis:
-    return BundleAnalysis(_bundle(spark, path), persist_large=persist_large)
+def _analysis(spark: SparkSession, path: str, persist_large: bool = False, full: bool = False) -> BundleAnalysis:
+    """An analysis run; ``full`` when the job needs the complete column profile
+    (value classes, samples) besides keys, so the profile is built once."""
+    return BundleAnalysis(_bundle(spark, path), persist_large=persist_large, full_profile=full or persist_large)
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -294,29 +296,29 @@ def table_quality(spark, path):
 
 
 def quality_issues(spark, path):
-    return _analysis(spark, path).issues
+    return _analysis(spark, path, full=True).issues
 
 
 def data_dictionary(spark, path):
-    return _analysis(spark, path).dictionary_columns
+    return _analysis(spark, path, full=True).dictionary_columns
 
 
 def dictionary_search(spark, path, table: str | None = None, q: str | None = "id"):
-    return Q.dictionary_search(_analysis(spark, path).dictionary_columns, table, q)
+    return Q.dictionary_search(_analysis(spark, path, full=True).dictionary_columns, table, q)
 
 
 def bundle_summary(spark, path):
-    a = _analysis(spark, path)
+    a = _analysis(spark, path, full=True)
     return Q.bundle_summary(a.row_counts, a.semantic_foreign_keys, a.issues, a.quality)
 
 
 def overview_kpis(spark, path):
-    a = _analysis(spark, path)
+    a = _analysis(spark, path, full=True)
     return Q.overview_kpis(a.row_counts, a.semantic_foreign_keys, a.issues, a.quality)
 
 
 def top_risk_tables(spark, path, k: int = 5):
-    a = _analysis(spark, path)
+    a = _analysis(spark, path, full=True)
     return Q.top_risk_tables(a.quality, a.issues, k)
 
 

@@ -87,3 +87,12 @@ def test_preview_json_and_storage_estimate(spark):
     est = PV.storage_estimate(PV.table_preview(b), P.table_row_counts(b)).collect()[0]
     mean_len = sum(len(r["row_json"]) for r in rows) / 3
     assert est["row_bytes"] == max(32.0, mean_len) and est["estimated_bytes"] == 3 * est["row_bytes"]
+
+
+def test_approx_unique_within_five_percent(spark, sf_mid):
+    ex = {(r["table"], r["column"]): r for r in jobs.column_unique_profile(spark, sf_mid).collect()}
+    ap = {(r["table"], r["column"]): r for r in jobs.approx_unique_profile(spark, sf_mid).collect()}
+    assert ap.keys() == ex.keys()
+    for k, e in ex.items():
+        assert ap[k]["non_null"] == e["non_null"]
+        assert abs(ap[k]["distinct_estimate"] - e["distinct_values"]) <= 0.05 * e["distinct_values"], k
