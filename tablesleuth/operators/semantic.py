@@ -183,13 +183,15 @@ def column_roles(catalog: DataFrame, config: dict[str, Any] | None = None, with_
     return out.select("table", "column", "role", "confidence", "source", "canonical_name", "business_term", "entity")
 
 
-def _candidates(roles: DataFrame) -> DataFrame:
-    """Top three scored roles per column (attribute always scores 0.25)."""
+def _candidates(roles: DataFrame, config: dict[str, Any]) -> DataFrame:
+    """Top three scored roles per column (attribute always scores 0.25); ties
+    go to attribute first, then to roles in configuration order."""
+    order = {role: i + 1 for i, role in enumerate(config.get("role_synonyms") or {})}
     empty = F.array().cast("array<struct<role_order:int,role:string,score:double>>")
     attr = F.array(F.struct(F.lit(0).alias("role_order"), F.lit("attribute").alias("role"), F.lit(ATTRIBUTE_SCORE).alias("score")))
-    fb_order = F.lit(0)
-    for i, (role, _s, _t) in enumerate(FALLBACK_TOKENS):
-        fb_order = F.when(F.col("fallback.role") == role, F.lit(_role_index(role))).otherwise(fb_order)
+    fb_order = F.lit(len(order) + 1)
+    for role, _score, _tokens in FALLBACK_TOKENS:
+        fb_order = F.when(F.col("fallback.role") == role, F.lit(order.get(role, len(order) + 1))).otherwise(fb_order)
     fb = F.when(F.col("fallback").isNotNull(),
                 F.array(F.struct(fb_order.alias("role_order"), F.col("fallback.role").alias("role"),
                                  F.col("fallback.score").alias("score")))).otherwise(empty)
@@ -205,12 +207,9 @@ def _candidates(roles: DataFrame) -> DataFrame:
     return roles.withColumn("candidates", F.when(F.col("overridden"), single).otherwise(top))
 
 
-def _role_index(role: str) -> int:
-    return list(default_config()["role_synonyms"]).index(role) + 1
-
-
 def role_suggestions(catalog: DataFrame, config: dict[str, Any] | None = None) -> DataFrame:
-    roles = _candidates(column_roles(catalog, config, with_candidates=True))
+    config = config or default_config()
+    roles = _candidates(column_roles(catalog, config, with_candidates=True), config)
     w = Window.orderBy(F.desc("confidence"), "table", "column")
     tot = Window.partitionBy()
     return roles.select(
@@ -286,7 +285,6 @@ def override_patch(suggestions: DataFrame, roles: DataFrame, min_confidence: flo
         s = s.where(F.lower(F.trim("table")).isin(*inc))
     if exclude_roles:
         s = s.where(~F.col("suggested_role").isin(*exclude_roles))
-    s = s.where(F.col("rank") <= F.lit(10**9))
     w = Window.orderBy("rank")
     kept = s.withColumn("k", F.row_number().over(w)).where(F.col("k") <= max_items)
     r = roles.select("table", "column", "role", "entity", "canonical_name", "business_term")
