@@ -376,3 +376,61 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.order_count DESC, t.customer_id NULLS
        t.customer_id, cu.customer_name, t.order_count, cu.email
 FROM t LEFT JOIN customers cu ON cu.customer_id = t.customer_id
 """
+
+
+
+def payment_coverage(purchases: DataFrame, payments: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """How well payments cover purchases, per sales channel.
+
+    Purchases count once per purchase id (exact copies collapse); a payment
+    counts as paid when its status, trimmed and lower-cased, is ``paid`` and
+    its amount is finite. Per channel: purchases, purchases with a paid
+    payment, purchases without any payment row, purchases whose paid total
+    differs from the readable purchase amount by more than ``tolerance``, and
+    payment rows. Payments whose purchase id matches no purchase form one
+    extra row with channel NULL. Both sides are reduced to one row per
+    purchase id before the join, so a hot purchase or channel never reaches
+    the join as more than one row.
+    """
+    p = purchases.groupBy("purchase_id").agg(
+        F.min("channel").alias("channel"), F.max(parse_number(F.col("amount"))).alias("amount")) \
+        .withColumn("in_purchases", F.lit(True))
+    a = F.col("amount")
+    paid = (F.lower(utrim(F.col("payment_status"))) == "paid") & a.isNotNull() & ~F.isnan(a) & (F.abs(a) != float("inf"))
+    pay = payments.where(F.col("purchase_id").isNotNull()).groupBy("purchase_id").agg(
+        F.count(F.lit(1)).alias("payment_rows"), F.sum(F.when(paid, a)).alias("paid_total"),
+        F.count_if(paid).alias("paid_rows"))
+    j = p.join(pay, "purchase_id", "full")
+    has_p = F.col("in_purchases").isNotNull()
+    amt = F.col("amount")
+    mismatch = has_p & (F.coalesce("paid_rows", F.lit(0)) > 0) & amt.isNotNull() & ~F.isnan(amt) \
+        & (F.abs(F.col("paid_total") - amt) > tolerance)
+    g = j.groupBy(F.when(has_p, F.col("channel")).alias("channel"), has_p.alias("known")).agg(
+        F.count_if(has_p).alias("purchases"),
+        F.count_if(has_p & (F.coalesce("paid_rows", F.lit(0)) > 0)).alias("paid_purchases"),
+        F.count_if(has_p & F.col("payment_rows").isNull()).alias("unpaid_purchases"),
+        F.count_if(mismatch).alias("amount_mismatches"),
+        F.coalesce(F.sum("payment_rows"), F.lit(0)).cast("bigint").alias("payment_rows"))
+    return g.select("channel", "purchases", "paid_purchases", "unpaid_purchases", "amount_mismatches", "payment_rows",
+                    (~F.col("known")).alias("orphan_payments_row"))
+
+
+# Reference SQL (DuckDB) for payment coverage per channel.
+PAYMENT_COVERAGE_SQL = (
+    "WITH p AS (SELECT purchase_id, MIN(channel) AS channel, MAX(" + AMOUNT_AS_NUMBER_SQL + ") AS amount "
+    "FROM purchases GROUP BY purchase_id), "
+    "pay AS (SELECT purchase_id, COUNT(*) AS payment_rows, "
+    "SUM(CASE WHEN lower(trim(payment_status)) = 'paid' AND amount IS NOT NULL AND NOT isnan(amount) "
+    "AND NOT isinf(amount) THEN amount END) AS paid_total, "
+    "COUNT(*) FILTER (WHERE lower(trim(payment_status)) = 'paid' AND amount IS NOT NULL AND NOT isnan(amount) "
+    "AND NOT isinf(amount)) AS paid_rows FROM payments WHERE purchase_id IS NOT NULL GROUP BY purchase_id), "
+    "j AS (SELECT p.purchase_id IS NOT NULL AS has_p, p.channel, p.amount, pay.payment_rows, pay.paid_total, "
+    "pay.paid_rows FROM p FULL OUTER JOIN pay ON p.purchase_id = pay.purchase_id) "
+    "SELECT CASE WHEN has_p THEN channel END AS channel, COUNT(*) FILTER (WHERE has_p) AS purchases, "
+    "COUNT(*) FILTER (WHERE has_p AND COALESCE(paid_rows, 0) > 0) AS paid_purchases, "
+    "COUNT(*) FILTER (WHERE has_p AND payment_rows IS NULL) AS unpaid_purchases, "
+    "COUNT(*) FILTER (WHERE has_p AND COALESCE(paid_rows, 0) > 0 AND amount IS NOT NULL AND NOT isnan(amount) "
+    "AND abs(paid_total - amount) > 0.01) AS amount_mismatches, "
+    "CAST(COALESCE(SUM(payment_rows), 0) AS BIGINT) AS payment_rows, NOT has_p AS orphan_payments_row "
+    "FROM j GROUP BY CASE WHEN has_p THEN channel END, has_p"
+)

@@ -465,6 +465,10 @@ def aov_per_customer_items(spark, path):
     return B.aov_per_customer_items(_table(spark, path, "purchases"), _table(spark, path, "purchase_lines"))
 
 
+def payment_coverage(spark, path):
+    return B.payment_coverage(_table(spark, path, "purchases"), _table(spark, path, "payments"))
+
+
 def customers_over_n_orders(spark, path, n: int = 5, op: str = ">"):
     return B.customers_over_n_orders(_table(spark, path, "purchases"), _table(spark, path, "customers"), n, op)
 

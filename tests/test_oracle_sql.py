@@ -22,6 +22,7 @@ CASES = [
     ("aov_per_customer", jobs.aov_per_customer, business.AOV_PER_CUSTOMER_SQL),
     ("aov_per_customer_items", jobs.aov_per_customer_items, business.AOV_PER_CUSTOMER_ITEMS_SQL),
     ("customers_over_n_orders", jobs.customers_over_n_orders, business.CUSTOMERS_OVER_N_ORDERS_SQL),
+    ("payment_coverage", jobs.payment_coverage, business.PAYMENT_COVERAGE_SQL),
 ]
 
 
