@@ -111,9 +111,9 @@ def sales_summary(lines: DataFrame, purchases: DataFrame) -> DataFrame:
     pa = purchases.agg(F.sum(amount_or_zero(F.col("amount"))).alias("amount_total"), F.count(F.lit(1)).alias("purchases"))
     return la.crossJoin(pa).select(
         F.coalesce("line_total", F.lit(0.0)).alias("line_total"),
-        (F.col("line_total") / F.col("lines")).alias("line_average"), "lines",
+        F.try_divide(F.col("line_total"), F.col("lines")).alias("line_average"), "lines",
         F.coalesce("amount_total", F.lit(0.0)).alias("amount_total"),
-        (F.col("amount_total") / F.col("purchases")).alias("amount_average"), "purchases")
+        F.try_divide(F.col("amount_total"), F.col("purchases")).alias("amount_average"), "purchases")
 
 
 def month_window(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
@@ -180,7 +180,7 @@ def aov_per_customer(purchases: DataFrame) -> DataFrame:
     per = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.avg("order_value").alias("avg_order_value"),
                                             F.sum("order_value").alias("__s"))
     totals = per.agg(F.sum("__s").alias("__ts"), F.sum("orders").alias("__to"), F.count(F.lit(1)).alias("customers")) \
-        .select((F.col("__ts") / F.col("__to")).alias("overall_aov"), "customers")
+        .select(F.try_divide(F.col("__ts"), F.col("__to")).alias("overall_aov"), "customers")
     key = F.round("avg_order_value", 6)
     ranked = global_rank(per.drop("__s"), [key.desc(), F.asc("customer_id")], -key)
     return ranked.crossJoin(F.broadcast(totals)).select(
