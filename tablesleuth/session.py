@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,15 +31,17 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is unset (local runs and tests) a fresh folder under the
-    system temporary directory is created and recorded in the session, so
-    later calls reuse it.
+    When the setting is absent, the folder that the application already
+    checkpoints to, or else a new one under ``/tmp`` of the session's default
+    file system: shared storage on a cluster, the local disk in a local run.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="tablesleuth-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if context.getCheckpointDir() is None:
+        if not path:
+            new = context._jvm.org.apache.hadoop.fs.Path(f"/tmp/tablesleuth-{uuid.uuid4().hex}")
+            path = new.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(new).toString()
+        context.setCheckpointDir(path)
+    return path or context.getCheckpointDir()
