@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesleuth.llm import decontamination, licenses, mixing, quality, sharding
+from tablesleuth.llm import decontamination, jaccard_join, language, licenses, mixing, quality, secrets, sharding, toxicity
 from tablesleuth.llm.storage import stored
 
 SHARDS = 8
@@ -15,6 +15,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _part(of: int) -> Column:
+    """A document's part among ``of`` parts, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document among eight equal shards, and its shard
     if there were nine. Texts without content count one byte."""
@@ -54,3 +59,37 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_min("starts").alias("first_word"), F.array_max("starts").alias("last_word"),
                         F.array_join("phrase_labels", ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_part(4) == 2, F.lit(False))
+    model = language.learn_languages(docs.where(~held_out))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_part(5) != 0).select("doc_id", "toxic")
+    lexicon = toxicity.learn_toxicity(labels, docs)
+    return toxicity.score_toxicity(docs, lexicon).select(
+        "doc_id", F.coalesce(_part(5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by known kind, a digest of these and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = secrets.find_secrets(docs, secrets.learn_tagger(docs))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("spans", lambda s: s["kind"] != secrets.TAGGED)
+    return found.select("doc_id", *[count(kind) for kind in secrets.KNOWN],
+                        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by the similarity of their word shingles."""
+    return jaccard_join.linked_groups(_table(spark, folder, "documents"))
