@@ -4,12 +4,13 @@ No link is lost and no group is spelled out pair by pair:
 
 1. Two sets with similarity t share t of the larger one, so the first
    (1 - t + EXTRA) of each, in the order of their hashes, share at least EXTRA of
-   the smaller one. Only these beginnings are shuffled, once, and counted.
-2. Inside of the beginnings, rare shingles come first, and only as many as are
-   needed for one common shingle (prefix filter) stay.
+   the smaller one. Only these beginnings are shuffled; texts that have too little
+   of theirs in common with all others are done.
+2. The sets of the rest are sorted with rare shingles first. Only as many stay as
+   are needed for one common shingle (prefix filter).
 3. Documents are compared with a few others that share a rare shingle, and
    linked ones merge. As soon as few pairs from different groups are left, all of
-   them are compared. Sizes, positions and a coarse histogram rule most out.
+   them are compared. Sizes, positions and parity sketches rule most out.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from tablesleuth.llm.storage import stored
 
 PERCENT = 75  # least similarity
 EXTRA = 10  # percent of a set that its beginning must share beyond the first common shingle
-BINS = 16
+BITS = 512  # of a set's parity sketch
 HUBS, TRIES, MOST_ROUNDS = 3, 2, 12
 
 
@@ -39,7 +40,7 @@ def _part(size: Column | np.ndarray, percent: int):
 
 def _beginnings(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n`` (size of its set), ``sig`` (equal for equal sets),
-    ``bins`` (a histogram of its shingles) and ``start`` (the first shingles)."""
+    ``odd`` (which of BITS slots hold an odd number of its shingles) and ``start`` (the first shingles)."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,86 +49,91 @@ def _beginnings(docs: DataFrame) -> DataFrame:
                 grams, n = shingle_sets(texts)
                 owner = np.repeat(np.arange(len(n)), n)
                 ends = np.cumsum(n)
-                bins = np.bincount(owner * BINS + (grams >> np.uint64(GRAM_BITS - 4)).astype(np.int64),
-                                   minlength=len(n) * BINS)
+                slot = owner * BITS + (grams % np.uint64(BITS)).astype(np.int64)
+                odd = np.packbits(np.bincount(slot, minlength=len(n) * BITS) & 1).view(np.int64)
                 taken = np.where(n > 0, n - _part(n, PERCENT) + _part(n, EXTRA), 0)
                 first = grams[np.arange(len(grams)) - np.repeat(ends - n, n) < taken[owner]].view(np.int64)
                 yield pa.record_batch([
                     batch["doc_id"][done:done + len(n)], pa.array(n), pa.array(signatures(grams, n)),
-                    pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * BINS, pa.array(bins.astype(np.int32))),
+                    pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * (BITS // 64), pa.array(odd)),
                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(taken)]).astype(np.int32), pa.array(first)),
-                ], ["doc_id", "n", "sig", "bins", "start"])
+                ], ["doc_id", "n", "sig", "odd", "start"])
                 done += len(n)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        hashed, "doc_id long, n long, sig long, bins array<int>, start array<long>")
+        hashed, "doc_id long, n long, sig long, odd array<long>, start array<long>")
 
 
-def _rare_prefixes(begun: DataFrame) -> DataFrame:
-    """``gram``, ``sig``, ``n``, ``left`` (shingles of the beginning from this one on, rare ones first)."""
-    rows = begun.select("sig", "n", F.explode("start").alias("gram"))
-    counted = (rows.withColumn("often", F.count("*").over(Window.partitionBy("gram"))).where("often > 1")
-               .distinct())  # copies have one set
-    begins = F.col("n") - _part(F.col("n"), PERCENT) + _part(F.col("n"), EXTRA)
-    needed = _part(_part(F.col("n"), PERCENT), EXTRA)  # shared with any partner, however small
+def _candidates(begun: DataFrame) -> DataFrame:
+    """The sets (``sig``, ``n``, ``odd``, ``doc_id`` of one text) whose beginning has enough
+    shingles of other texts."""
+    counted = (begun.select("doc_id", F.explode("start").alias("gram"))
+               .withColumn("often", F.count("*").over(Window.partitionBy("gram"))).where("often > 1")
+               .groupBy("doc_id").agg(F.count("*").alias("shared")))
+    needed = _part(_part(F.col("n"), PERCENT), EXTRA)  # common with any partner, however small
+    return (begun.select("doc_id", "n", "sig", "odd").join(counted, "doc_id").where(F.col("shared") >= needed)
+            .groupBy("sig", "n").agg(F.min("doc_id").alias("doc_id"), F.any_value("odd").alias("odd")))
+
+
+def _rare_prefixes(sets: DataFrame) -> DataFrame:
+    """``gram``, ``sig``, ``n`` and ``left`` (shingles of the set from this one on, rare ones first)."""
+    counted = (sets.select("sig", "n", F.explode("grams").alias("gram"))
+               .withColumn("often", F.count("*").over(Window.partitionBy("gram"))).where("often > 1"))
     own = Window.partitionBy("sig")
-    return (counted.withColumn("shared", F.count("*").over(own)).where(F.col("shared") >= needed)
-            .withColumn("left", F.col("shared") + 1 - F.row_number().over(own.orderBy("often", "gram")))
-            .where((F.col("left") >= needed) & (begins >= F.col("left"))).select("gram", "sig", "n", "left"))
+    return (counted.withColumn("left", F.count("*").over(own) + 1 - F.row_number().over(own.orderBy("often", "gram")))
+            .where(F.col("left") >= _part(F.col("n"), PERCENT)).select("gram", "sig", "n", "left"))
 
 
-def _may_link(n: Column, left: Column, other_n: Column, other_left: Column) -> Column:
-    """Length and position filter for two sets that have this shingle as their first common one."""
-    return ((100 * F.least(n, other_n) >= PERCENT * F.greatest(n, other_n))
-            & (F.least(left, other_left) >= _part(F.least(n, other_n), EXTRA)))
+def _may_link(one: str, other: str) -> Column:
+    """Length, position and suffix filter for two sets that have a shingle as their first common one.
+
+    Similar sets differ in at most (1 - t) / (1 + t) of their joint size; slots in
+    which their parity sketches differ hold at least one shingle of only one set.
+    """
+    n, m, left, right = (F.col(p + c) for c in ("n", "left") for p in (one, other))
+    apart = sum((F.bit_count(F.col(one + "odd")[k].bitwiseXOR(F.col(other + "odd")[k])) for k in range(BITS // 64)), F.lit(0))
+    return ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
+            & ((100 + PERCENT) * F.least(left, right) >= PERCENT * (n + m))
+            & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sets reach the similarity. ``sets``: ``sig``, ``n``, ``bins``, ``grams``."""
-    light = sets.select("sig", "n", "bins")
-    apart = F.aggregate(F.zip_with("bins", "other_bins", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    both = F.col("n") + F.col("other_n")
-    # similar sets differ in at most (1 - t) / (1 + t) of their joint size
-    near = (pairs.join(light.withColumnRenamed("sig", "a"), "a")
-            .join(light.select(F.col("sig").alias("b"), F.col("n").alias("other_n"), F.col("bins").alias("other_bins")), "b")
-            .where((100 + PERCENT) * apart <= (100 - PERCENT) * both).select("a", "b"))
+    """The ``pairs`` (``a``, ``b``) whose sets reach the similarity. ``sets`` has their ``grams``."""
     full = sets.select("sig", "grams")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for one, other in zip(batch["grams"], batch["other"], strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.int64) for s in (one, other))
+                x, y = one.values.to_numpy(), other.values.to_numpy()
                 at = np.searchsorted(x, y)
                 common = int((x[np.minimum(at, len(x) - 1)] == y).sum())
                 kept.append(100 * common >= PERCENT * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return (near.join(full.withColumnRenamed("sig", "a"), "a")
+    return (pairs.join(full.withColumnRenamed("sig", "a"), "a")
             .join(full.select(F.col("sig").alias("b"), F.col("grams").alias("other")), "b")
             .mapInArrow(verify, "a long, b long"))
 
 
-def _sets(docs: DataFrame, begun: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Whole sets of those that occur in ``prefixes``, once each."""
-    wanted = begun.join(prefixes.select("sig").distinct(), "sig").groupBy("sig", "n").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("bins").alias("bins"))
+def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Whole sets (``grams``) of the ``wanted`` ones, once each."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in pieces(batch["text"]):
                 grams, n = shingle_sets(texts)
-                ends = np.concatenate([[0], np.cumsum(n)]).astype(np.int32) * 8
-                packed = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(grams)])
+                ends = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
+                packed = pa.ListArray.from_arrays(ends, pa.array(grams.view(np.int64)))
                 part = batch.slice(done, len(n))
-                sets = pa.record_batch([part["sig"], part["n"], part["bins"], packed], ["sig", "n", "bins", "grams"])
+                sets = pa.record_batch([part["sig"], part["n"], part["odd"], packed], ["sig", "n", "odd", "grams"])
                 # a repeated doc_id may have brought another text along
                 yield sets.filter(pa.array(part["sig"].to_numpy() == signatures(grams, n)))
                 done += len(n)
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("sig", "n", "bins", "text")
-            .mapInArrow(hashed, "sig long, n long, bins array<int>, grams binary"))
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("sig", "n", "odd", "text")
+            .mapInArrow(hashed, "sig long, n long, odd array<long>, grams array<long>"))
 
 
 def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -146,10 +152,11 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     reachable by links. Texts that are null or have no word are linked with nothing.
     """
     begun = stored(_beginnings(docs))
-    prefixes = stored(_rare_prefixes(begun.where("n > 0")))
-    sets = stored(_sets(docs, begun, prefixes))
+    sets = stored(_sets(docs, _candidates(begun)).dropDuplicates(["sig"]))
+    prefixes = stored(_rare_prefixes(sets))
     groups = stored(prefixes.select("sig", F.col("sig").alias("part")).distinct())
     size = prefixes.count()
+    before = float("inf")
     for turn in range(MOST_ROUNDS + 1):
         rows = prefixes.join(groups, "sig")
         parts = rows.groupBy("gram", "part").agg(F.count("*").alias("k"))
@@ -159,9 +166,11 @@ def linked_groups(docs: DataFrame) -> DataFrame:
         pairs = open_grams.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
         if not pairs:
             break
-        rows = rows.join(open_grams.select("gram"), "gram")
-        other = ["sig", "n", "left", "part"]
-        last = pairs <= 2 * size or turn == MOST_ROUNDS
+        rows = rows.join(open_grams.select("gram"), "gram").join(sets.select("sig", "odd"), "sig")
+        other = ["sig", "n", "left", "part", "odd"]
+        # what merging no longer reduces are mostly pairs of different texts
+        last = pairs <= 5 * size or pairs > 0.7 * before or turn == MOST_ROUNDS
+        before = pairs
         if last:
             partner = rows.select("gram", *[F.col(c).alias(f"o_{c}") for c in other])
             met = rows.join(partner, "gram").where("sig < o_sig")
@@ -171,8 +180,7 @@ def linked_groups(docs: DataFrame) -> DataFrame:
                 F.min(F.struct(F.xxhash64("sig", F.lit(turn * HUBS + k)).alias("draw"), *other)) for k in range(HUBS)])).alias("hubs"))
             met = rows.join(hubs, "gram").withColumn("hub", F.explode("hubs")).select(
                 "gram", *other, *[F.col(f"hub.{c}").alias(f"o_{c}") for c in other])
-        met = met.where((F.col("part") != F.col("o_part"))
-                        & _may_link(F.col("n"), F.col("left"), F.col("o_n"), F.col("o_left")))
+        met = met.where((F.col("part") != F.col("o_part")) & _may_link("", "o_"))
         if last:
             chosen = met.select(F.col("sig").alias("a"), F.col("o_sig").alias("b")).distinct()
         else:

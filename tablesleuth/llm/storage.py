@@ -18,4 +18,6 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tablesleuth-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    # Spark removes the shuffle files of a finished step once the driver has collected its garbage
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
