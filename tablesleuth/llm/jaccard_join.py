@@ -152,7 +152,10 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     reachable by links. Texts that are null or have no word are linked with nothing.
     """
     begun = stored(_beginnings(docs))
-    sets = stored(_sets(docs, _candidates(begun)).dropDuplicates(["sig"]))
+    # a repeated doc_id brings a text along more than once
+    unique = begun.groupBy("doc_id").count().where("count > 1").isEmpty()
+    sets = stored(_sets(docs, _candidates(begun)) if unique else
+                  _sets(docs, _candidates(begun)).dropDuplicates(["sig"]))
     prefixes = stored(_rare_prefixes(sets))
     groups = stored(prefixes.select("sig", F.col("sig").alias("part")).distinct())
     size = prefixes.count()

@@ -17,7 +17,9 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tablesleuth-{uuid.uuid4().hex}"
+    schema = df.schema
     df.write.parquet(path)
-    # Spark removes the shuffle files of a finished step once the driver has collected its garbage
+    # Spark removes shuffle files once no frame refers to them and the driver has collected its garbage
+    del df
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema).parquet(path)
