@@ -9,8 +9,8 @@ No link is lost and no group is spelled out pair by pair:
 2. The sets of the rest are sorted with rare shingles first. Only as many stay as
    are needed for one common shingle (prefix filter).
 3. Documents are compared with a few others that share a rare shingle, and
-   linked ones merge. As soon as few pairs from different groups are left, all of
-   them are compared. Sizes, positions and parity sketches rule most out.
+   linked ones merge. Once this stops reducing the pairs from different groups, all
+   that are left are compared. Sizes, positions and parity sketches rule most out.
 """
 
 from __future__ import annotations
@@ -158,7 +158,6 @@ def linked_groups(docs: DataFrame) -> DataFrame:
                   _sets(docs, _candidates(begun)).dropDuplicates(["sig"]))
     prefixes = stored(_rare_prefixes(sets))
     groups = stored(prefixes.select("sig", F.col("sig").alias("part")).distinct())
-    size = prefixes.count()
     before = float("inf")
     for turn in range(MOST_ROUNDS + 1):
         rows = prefixes.join(groups, "sig")
@@ -172,7 +171,7 @@ def linked_groups(docs: DataFrame) -> DataFrame:
         rows = rows.join(open_grams.select("gram"), "gram").join(sets.select("sig", "odd"), "sig")
         other = ["sig", "n", "left", "part", "odd"]
         # what merging no longer reduces are mostly pairs of different texts
-        last = pairs <= 5 * size or pairs > 0.7 * before or turn == MOST_ROUNDS
+        last = pairs > 0.7 * before or turn == MOST_ROUNDS
         before = pairs
         if last:
             partner = rows.select("gram", *[F.col(c).alias(f"o_{c}") for c in other])
@@ -197,3 +196,13 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     least = named.where("n > 0").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return (named.withColumn("part", F.when(F.col("n") > 0, F.col("part"))).join(least, "part", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each linked group, that with the smallest ``doc_id``.
+
+    Rows that repeat this ``doc_id`` stay as they are, and so do rows without an id.
+    """
+    groups = linked_groups(docs.select("doc_id", "text"))
+    extra = stored(groups.where("doc_id != component_id").select("doc_id").distinct())
+    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)

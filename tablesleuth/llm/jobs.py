@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesleuth.llm import decontamination, jaccard_join, language, licenses, mixing, quality, secrets, sharding, toxicity
+from tablesleuth.llm import decontamination, jaccard_join, language, licenses, line_dedup, mixing, quality, secrets, sharding, toxicity
 from tablesleuth.llm.storage import stored
 
 SHARDS = 8
@@ -93,3 +93,14 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by the similarity of their word shingles."""
     return jaccard_join.linked_groups(_table(spark, folder, "documents"))
+
+
+def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many lines it has and which of them nearly repeat a line kept elsewhere."""
+    docs = _table(spark, folder, "documents")
+    repeated = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("line")).alias("repeated_lines"))
+    lines = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long").alias("n_lines"))
+    return lines.join(repeated, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("repeated_lines"), F.lit(0)).cast("long").alias("n_repeated"),
+        F.coalesce("repeated_lines", F.array().cast("array<int>")).alias("repeated_lines"))
