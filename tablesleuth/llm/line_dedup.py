@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesleuth.llm.automaton import FOLD
@@ -134,14 +134,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     are left alone; null texts have none.
     """
     lines = stored(_hashed_lines(docs))
-    unique = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.any_value("bands").alias("bands"))
-    unique = stored(unique.select("key", "first.*", "bands"))
-    banded = unique.select("key", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
-    pairs = stored(banded.join(hubs.select("band", "hub"), "band").where("key != hub")
-                   .select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct())
+    # one row per distinct line, each linked with the first key of every band that it shares
+    banded = lines.groupBy("key").agg(F.any_value("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
+    pairs = stored(banded.select(F.col("key").alias("a"), F.min("key").over(Window.partitionBy("band")).alias("b"))
+                   .where("a != b").distinct())
     met = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = stored(_texts(docs, unique.join(met, "key").select("key", "doc_id", "line")).dropDuplicates(["key"]))
+    wanted = lines.select("key", "doc_id", "line").join(met, "key").groupBy("key").agg(
+        F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*")
+    texts = stored(_texts(docs, wanted).dropDuplicates(["key"]))
     groups = connected_components(_similar(pairs, texts)).select(F.col("node").alias("key"), "component")
     placed = (lines.select("doc_id", "line", "key").join(groups, "key", "left")
               .select("doc_id", "line", F.coalesce("component", "key").alias("group")))
