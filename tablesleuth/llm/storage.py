@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame
@@ -21,5 +22,6 @@ def stored(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     # Spark removes shuffle files once no frame refers to them and the driver has collected its garbage
     del df
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(schema).parquet(path)
