@@ -387,7 +387,7 @@ def payment_coverage(purchases: DataFrame, payments: DataFrame, tolerance: float
     its amount is finite. Per channel: purchases, purchases with a paid
     payment, purchases without any payment row, purchases whose paid total
     differs from the readable purchase amount by more than ``tolerance``, and
-    payment rows. Payments whose purchase id matches no purchase form one
+    payment rows. Payments whose purchase id is null or matches no purchase form one
     extra row with channel NULL. Both sides are reduced to one row per
     purchase id before the join, so a hot purchase or channel never reaches
     the join as more than one row.
@@ -397,7 +397,7 @@ def payment_coverage(purchases: DataFrame, payments: DataFrame, tolerance: float
         .withColumn("in_purchases", F.lit(True))
     a = F.col("amount")
     paid = (F.lower(utrim(F.col("payment_status"))) == "paid") & a.isNotNull() & ~F.isnan(a) & (F.abs(a) != float("inf"))
-    pay = payments.where(F.col("purchase_id").isNotNull()).groupBy("purchase_id").agg(
+    pay = payments.groupBy("purchase_id").agg(
         F.count(F.lit(1)).alias("payment_rows"), F.sum(F.when(paid, a)).alias("paid_total"),
         F.count_if(paid).alias("paid_rows"))
     j = p.join(pay, "purchase_id", "full")
@@ -423,7 +423,7 @@ PAYMENT_COVERAGE_SQL = (
     "SUM(CASE WHEN lower(trim(payment_status)) = 'paid' AND amount IS NOT NULL AND NOT isnan(amount) "
     "AND NOT isinf(amount) THEN amount END) AS paid_total, "
     "COUNT(*) FILTER (WHERE lower(trim(payment_status)) = 'paid' AND amount IS NOT NULL AND NOT isnan(amount) "
-    "AND NOT isinf(amount)) AS paid_rows FROM payments WHERE purchase_id IS NOT NULL GROUP BY purchase_id), "
+    "AND NOT isinf(amount)) AS paid_rows FROM payments GROUP BY purchase_id), "
     "j AS (SELECT p.purchase_id IS NOT NULL AS has_p, p.channel, p.amount, pay.payment_rows, pay.paid_total, "
     "pay.paid_rows FROM p FULL OUTER JOIN pay ON p.purchase_id = pay.purchase_id) "
     "SELECT CASE WHEN has_p THEN channel END AS channel, COUNT(*) FILTER (WHERE has_p) AS purchases, "

@@ -479,7 +479,7 @@ DEFAULT_SELECT = "SELECT store_id, COUNT(*) AS purchases FROM purchases GROUP BY
 def guarded_select(spark, path, sql: str = DEFAULT_SELECT):
     res = QS.guarded_select(_bundle(spark, path), sql)
     if res.rows is None:
-        return spark.createDataFrame([(res.error,)], "error string").where(F.lit(False))
+        return spark.createDataFrame([(res.error,)], "error string")
     return res.rows
 
 
@@ -513,7 +513,7 @@ def _run_dir(spark, name: str) -> str:
 
 def mailbox_question_stream(spark, path):
     run = _run_dir(spark, "mailbox_stream")
-    src = ST.stream_source(spark, path, "inbox_messages.parquet")
+    src = ST.stream_source(spark, f"{path}/inbox_messages.parquet")
     q = ST.start_mailbox_stream(spark, src, os.path.join(run, "sink"), os.path.join(run, "checkpoint"))
     q.awaitTermination()
     return ST.read_mailbox_sink(spark, os.path.join(run, "sink"))
@@ -521,7 +521,7 @@ def mailbox_question_stream(spark, path):
 
 def purchase_arrival_monitor(spark, path):
     run = _run_dir(spark, "arrival_monitor")
-    src = ST.stream_source(spark, path, "purchases.parquet")
+    src = ST.stream_source(spark, f"{path}/purchases.parquet")
     q = ST.start_arrival_monitor(spark, src, os.path.join(run, "sink"), os.path.join(run, "checkpoint"))
     q.awaitTermination()
     return ST.read_arrival_sink(spark, os.path.join(run, "sink"))

@@ -35,12 +35,13 @@ def _csv_text(c, dtype: T.DataType):
 
 
 def write_csv_bundle(bundle: Bundle, folder: str) -> list[str]:
-    """Write each table as ``<folder>/<table>.csv`` (one headed CSV part)."""
+    """Write each table as ``<folder>/<table>.csv`` (a folder of headed CSV parts)."""
     paths = []
     for name, df in bundle.tables.items():
         out = df.select(*[_csv_text(col_of(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
         path = os.path.join(folder, f"{name}.csv")
-        out.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        out.write.mode("overwrite").options(**CSV_OPTIONS, ignoreLeadingWhiteSpace=False,
+                                            ignoreTrailingWhiteSpace=False).csv(path)
         paths.append(path)
     return paths
 

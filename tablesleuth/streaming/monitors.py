@@ -28,12 +28,15 @@ def _batch_writer(sink: str):
     return write
 
 
-def stream_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` as a stream, at most
+def stream_source(spark: SparkSession, table: str, max_files: int = 64) -> DataFrame:
+    """The Parquet ``table`` (one file, or a folder of parts) as a stream, at most
     ``max_files`` new files per micro-batch."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", max_files)
+    if files.getFileStatus(path).isDirectory():
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
 
 
 def start_mailbox_stream(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str,

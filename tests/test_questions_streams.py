@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tablesleuth.plans import jobs
 from tablesleuth.bundle import Bundle
 from tablesleuth.plans import questions as Q
 from tablesleuth.streaming import monitors as ST
@@ -79,3 +80,15 @@ def test_arrival_monitor_equals_batch(spark, sf_small, tmp_path):
     exp = sorted(tuple(r) for r in purchases.groupBy("channel", F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)), F.min("created_at"), F.max("created_at")).collect())
     assert got == exp
+
+
+def test_mailbox_stream_reads_a_folder_of_parts(spark, sf_small, tmp_path):
+    table = spark.read.parquet(f"{sf_small}/inbox_messages.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "inbox_messages.parquet"))
+    whole = {tuple(r) for r in jobs.mailbox_question_stream(spark, sf_small).collect()}
+    assert {tuple(r) for r in jobs.mailbox_question_stream(spark, str(tmp_path)).collect()} == whole
+
+
+def test_payment_coverage_counts_every_payment(spark, sf_small):
+    rows = jobs.payment_coverage(spark, sf_small).collect()
+    assert sum(r["payment_rows"] for r in rows) == spark.read.parquet(f"{sf_small}/payments.parquet").count()
