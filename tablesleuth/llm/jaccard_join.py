@@ -154,8 +154,8 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     begun = stored(_beginnings(docs))
     # a repeated doc_id brings a text along more than once
     unique = begun.groupBy("doc_id").count().where("count > 1").isEmpty()
-    sets = stored(_sets(docs, _candidates(begun)) if unique else
-                  _sets(docs, _candidates(begun)).dropDuplicates(["sig"]))
+    candidates = stored(_candidates(begun))
+    sets = stored(_sets(docs, candidates) if unique else _sets(docs, candidates).dropDuplicates(["sig"]))
     prefixes = stored(_rare_prefixes(sets))
     groups = stored(prefixes.select("sig", F.col("sig").alias("part")).distinct())
     before = float("inf")
