@@ -35,7 +35,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources uses them, in training order."""
     sizes = docs.withColumn("size", mixing.word_count(F.col("text")))
-    return mixing.training_copies(mixing.mix_sources(sizes)).select(docs.columns)
+    return mixing.training_copies(mixing.plan_mix(sizes)).select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

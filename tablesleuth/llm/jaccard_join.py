@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tablesleuth.llm.components import connected_components
 from tablesleuth.llm.language import pieces
 from tablesleuth.llm.shingles import GRAM_BITS, shingle_sets, signatures
-from tablesleuth.llm.storage import stored
+from tablesleuth.llm.storage import scratch_tables, stored
 
 PERCENT = 75  # least similarity
 EXTRA = 10  # percent of a set that its beginning must share beyond the first common shingle
@@ -144,18 +144,8 @@ def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stored(groups.join(joined, "part", "left").select("sig", F.coalesce("component", "part").alias("part")))
 
 
-def linked_groups(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
-
-    Two documents are linked when their sets of five-word shingles have a Jaccard
-    similarity of at least 0.75; ``component_id`` is the smallest ``doc_id``
-    reachable by links. Texts that are null or have no word are linked with nothing.
-    """
-    begun = stored(_beginnings(docs))
-    # a repeated doc_id brings a text along more than once
-    unique = begun.groupBy("doc_id").count().where("count > 1").isEmpty()
-    candidates = stored(_candidates(begun))
-    sets = stored(_sets(docs, candidates) if unique else _sets(docs, candidates).dropDuplicates(["sig"]))
+def _merged_groups(sets: DataFrame) -> DataFrame:
+    """``sig`` of the sets that share a rare shingle with another one, and ``part``, the same for all that links join."""
     prefixes = stored(_rare_prefixes(sets))
     groups = stored(prefixes.select("sig", F.col("sig").alias("part")).distinct())
     before = float("inf")
@@ -192,10 +182,30 @@ def linked_groups(docs: DataFrame) -> DataFrame:
         groups = _merge(groups, stored(_linked(chosen, sets)))
         if last:
             break
-    named = begun.select("doc_id", "n", "sig").join(groups, "sig", "left").withColumn("part", F.coalesce("part", "sig"))
-    least = named.where("n > 0").groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    return (named.withColumn("part", F.when(F.col("n") > 0, F.col("part"))).join(least, "part", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    return groups
+
+
+def linked_groups(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Two documents are linked when their sets of five-word shingles have a Jaccard
+    similarity of at least 0.75; ``component_id`` is the smallest ``doc_id``
+    reachable by links. Texts that are null or have no word are linked with nothing.
+    """
+    with scratch_tables(docs.sparkSession) as result:
+        with scratch_tables(docs.sparkSession) as needed:
+            begun = stored(_beginnings(docs))
+            candidates = needed(_candidates(begun))
+            named = needed(begun.select("doc_id", "n", "sig"))
+        # a repeated doc_id brings a text along more than once
+        unique = named.groupBy("doc_id").count().where("count > 1").isEmpty()
+        sets = stored(_sets(docs, candidates) if unique else _sets(docs, candidates).dropDuplicates(["sig"]))
+        groups = _merged_groups(sets)
+        named = named.join(groups, "sig", "left").withColumn("part", F.coalesce("part", "sig"))
+        least = named.where("n > 0").groupBy("part").agg(F.min("doc_id").alias("component_id"))
+        return result(named.withColumn("part", F.when(F.col("n") > 0, F.col("part"))).join(least, "part", "left")
+                      .select("doc_id", F.col("n").alias("n_shingles"),
+                              F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
@@ -203,6 +213,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
 
     Rows that repeat this ``doc_id`` stay as they are, and so do rows without an id.
     """
-    groups = linked_groups(docs.select("doc_id", "text"))
-    extra = stored(groups.where("doc_id != component_id").select("doc_id").distinct())
+    with scratch_tables(docs.sparkSession) as result:
+        groups = linked_groups(docs.select("doc_id", "text"))
+        extra = result(groups.where("doc_id != component_id").select("doc_id").distinct())
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)

@@ -55,9 +55,9 @@ def due_at(share: Column, slope: Column) -> Column:
     return 2 * share / ((1 - slope) + F.sqrt((1 - slope) * (1 - slope) + 4 * slope * share))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), slopes: Sequence[float] = (-0.5, 0.0, 0.5),
-                max_repeats: int = 3, order: Sequence[str] = ("doc_id", "size")) -> DataFrame:
-    """What the mix takes from every document, in training order.
+def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), slopes: Sequence[float] = (-0.5, 0.0, 0.5),
+             max_repeats: int = 3, order: Sequence[str] = ("doc_id", "size")) -> DataFrame:
+    """What the mix takes from every document, in no order.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words); other columns stay.
     Adds ``source_size``, ``target`` (both of its source), ``taken`` (words used,
@@ -77,12 +77,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), slopes: S
     taken = (rounds * F.col("size") + part).cast("long")
     share = F.when(F.col("taken") > 0, F.least(F.col("__before") / F.col("target"), F.lit(1.0)))
     return (joined.withColumn("taken", taken).withColumn("position", due_at(share, F.col("slope")))
-            .drop("__source", "__before", "weight")
-            .orderBy(F.col("position").asc_nulls_last(), *order))
+            .drop("__source", "__before", "weight"))
+
+
+def mix_sources(docs: DataFrame, order: Sequence[str] = ("doc_id", "size"), **plan) -> DataFrame:
+    """The rows of :func:`plan_mix` in training order, unused ones last."""
+    return plan_mix(docs, order=order, **plan).orderBy(F.col("position").asc_nulls_last(), *order)
 
 
 def training_copies(mixed: DataFrame) -> DataFrame:
-    """One row per use of a document, sorted by the position at which it is due.
+    """One row per use of a document in ``mixed`` (see :func:`plan_mix`), sorted by the position at which it is due.
 
     A document used in part counts as a use from half of its words on.
     """
