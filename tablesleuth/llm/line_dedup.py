@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tablesleuth.llm.automaton import FOLD
 from tablesleuth.llm.components import connected_components
 from tablesleuth.llm.shingles import mixed
-from tablesleuth.llm.storage import stored
+from tablesleuth.llm.storage import scratch_tables, stored
 
 SHINGLE = 8  # bytes
 LEAST_BYTES = 20  # shorter lines stay
 PERCENT = 75  # least similarity
 BANDS, ROWS = 12, 4  # finds 99 % of pairs at the least similarity, more above it
+REMEMBERED = 200_000  # lines of a task whose repeats need no bands of their own
 
 
 def _shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,9 +69,13 @@ def _folded_lines(text: bytes | None) -> Iterator[tuple[int, bytes]]:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line``, ``key`` (equal for equal folded lines) and ``bands`` of all lines to compare."""
+    """``doc_id``, ``line``, ``key`` (equal for equal folded lines) and ``bands`` of all lines to compare.
+
+    Most lines that a task has seen before have no bands.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
@@ -81,9 +86,16 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
                     continue
                 docs_, numbers, lines = zip(*found, strict=True)
                 keys, bands = _bands(list(lines))
+                new = np.zeros(len(keys), bool)
+                for at, key in enumerate(keys.tolist()):
+                    if key not in seen:
+                        seen.add(key)
+                        new[at] = True
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                ends = np.concatenate([[0], np.cumsum(new * BANDS)]).astype(np.int32)
                 yield pa.record_batch([pa.array(docs_, pa.int64()), pa.array(numbers, pa.int32()), pa.array(keys),
-                                       pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS,
-                                                                pa.array(bands.ravel()))],
+                                       pa.ListArray.from_arrays(ends, pa.array(bands[new].ravel()))],
                                       ["doc_id", "line", "key", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -133,20 +145,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first line of the smallest ``doc_id`` is not listed. Lines under LEAST_BYTES
     are left alone; null texts have none.
     """
-    lines = stored(_hashed_lines(docs))
-    # one row per distinct line, each linked with the first key of every band that it shares
-    banded = lines.groupBy("key").agg(F.any_value("bands").alias("bands")).select("key", F.explode("bands").alias("band"))
-    pairs = stored(banded.select(F.col("key").alias("a"), F.min("key").over(Window.partitionBy("band")).alias("b"))
-                   .where("a != b").distinct())
-    met = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    wanted = lines.select("key", "doc_id", "line").join(met, "key").groupBy("key").agg(
-        F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*")
-    texts = stored(_texts(docs, wanted).dropDuplicates(["key"]))
-    groups = connected_components(_similar(pairs, texts)).select(F.col("node").alias("key"), "component")
-    placed = (lines.select("doc_id", "line", "key").join(groups, "key", "left")
-              .select("doc_id", "line", F.coalesce("component", "key").alias("group")))
-    kept = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("kept"))
-    return placed.join(kept, "group").where(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line")
+    with scratch_tables(docs.sparkSession) as result:
+        with scratch_tables(docs.sparkSession) as needed:
+            hashed = stored(_hashed_lines(docs))
+            # each line is linked with the first key of every band that it shares
+            banded = hashed.select("key", F.explode("bands").alias("band"))
+            pairs = needed(banded.select(F.col("key").alias("a"), F.min("key").over(Window.partitionBy("band")).alias("b"))
+                           .where("a != b").distinct())
+            lines = needed(hashed.select("doc_id", "line", "key"))
+        met = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        wanted = lines.join(met, "key").groupBy("key").agg(
+            F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*")
+        texts = stored(_texts(docs, wanted).dropDuplicates(["key"]))
+        groups = connected_components(_similar(pairs, texts)).select(F.col("node").alias("key"), "component")
+        placed = (lines.join(groups, "key", "left")
+                  .select("doc_id", "line", F.coalesce("component", "key").alias("group")))
+        kept = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("kept"))
+        return result(placed.join(kept, "group").where(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line"))
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
