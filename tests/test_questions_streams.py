@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tablesleuth.plans import jobs
 from tablesleuth.bundle import Bundle
+from tablesleuth.config import default_config, validate_config
 from tablesleuth.plans import questions as Q
 from tablesleuth.streaming import monitors as ST
 
@@ -38,15 +39,27 @@ def test_mailbox_questions_intents_parameters(spark):
     assert params["m5"]["entity_id"] == 100001 and params["m3"]["top_n"] == 7 and params["m6"]["threshold"] == 12
 
 
-def test_guarded_select_rejects_writes(spark, sf_small):
+def test_guarded_select_only_reads_the_bundle(spark, sf_small):
     b = Bundle.from_parquet(spark, sf_small)
     ok = Q.guarded_select(b, "```sql\nselect store_id, count(*) as n from purchases group by store_id; drop table x```")
-    assert ok.error is None and ok.statement.endswith("LIMIT 50") and ok.rows.count() >= 1
-    assert len(ok.preview) <= 10
-    for bad in ["SELECT 1; DELETE FROM purchases", "select * from purchases -- x", "select 1 as x union select 2 into t",
-                "DROP TABLE purchases"]:
+    assert ok.error is None and ok.rows.count() >= 1 and len(ok.preview) <= 10
+    assert Q.guarded_select(b, "select * from purchases").rows.count() == 50
+    for good in ["select replace('a,b', ',', '') as x", "select * from (with t as (select 1 as x) select x from t)",
+                 "select 1 as x where exists (select * from Stores)"]:
+        assert Q.guarded_select(b, good).rows.count() == 1, good
+    for bad in ["select * from purchases -- x", "select 1 as x union select 2 into t", "DROP TABLE purchases",
+                f"select * from parquet.`{sf_small}/purchases.parquet`", "select java_method('java.util.UUID', 'randomUUID')",
+                f"select 1 where exists (select * from parquet.`{sf_small}/stores.parquet`)",
+                "select * from identifier('purchases')", "select transform(store_id) using 'cat' from purchases"]:
         r = Q.guarded_select(b, bad)
-        assert r.rows is None or bad.startswith("SELECT 1;"), bad
+        assert r.rows is None and r.error.startswith("Rejected: "), bad
+
+
+def test_configuration_faults():
+    assert validate_config(default_config()) == []
+    wrong = default_config() | {"column_overrides": {"id": {"role": "none such"}}, "metrics": [{"name": "m", "kind": "mode"}]}
+    del wrong["entities"]
+    assert len(validate_config(wrong)) == 4
 
 
 def test_mailbox_stream_equals_batch_and_survives_restart(spark, sf_small, tmp_path):
