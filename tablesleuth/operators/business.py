@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..bundle import Bundle
-from ..functions.text import NULL_WORDS_CSV, parse_datetime, parse_number, utrim
+from ..functions.text import NULL_WORDS_CSV, is_integral_type, parse_datetime, parse_number, utrim
 from .frames import col_of, global_rank, union_all
 
 ENTITY_TABLES = ("stores", "staffs", "brands", "categories", "products", "customers")
@@ -102,7 +102,10 @@ def entity_names(bundle: Bundle, names: dict[str, str] = NAME_COLUMNS, limit: in
 
 def entity_lookup(customers: DataFrame, entity_id: int = 100001,
                   columns=("customer_id", "customer_name", "email", "phone", "country", "created_at")) -> DataFrame:
-    return customers.where(F.col(columns[0]).try_cast("double") == F.lit(float(entity_id))).select(*columns)
+    key = F.col(columns[0])
+    if not is_integral_type(customers.schema[columns[0]].dataType):
+        key = key.try_cast("double")
+    return customers.where(key == F.lit(entity_id)).select(*columns)
 
 
 def sales_summary(lines: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -142,10 +145,19 @@ def _clamp_n(n: int) -> int:
     return max(1, min(25, int(n)))
 
 
+def _with_details(top: DataFrame, table: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``top``, a frame of a few rows, with the least value of each of ``columns`` in the rows of its key.
+
+    The large ``table`` meets the broadcast keys in an inner join, so it is neither sorted nor shuffled.
+    """
+    found = table.select(key, *columns).join(F.broadcast(top.select(key)), key) \
+        .groupBy(key).agg(*[F.min(c).alias(c) for c in columns])
+    return top.join(found, key, "left")
+
+
 def _with_names(top: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach product names to a top-N frame (at most 25 rows, broadcast once)."""
-    j = products.select("product_id", "product_name").join(F.broadcast(top), "product_id", "right")
-    return j.groupBy("product_id", "revenue").agg(F.min("product_name").alias("product_name"))
+    """Attach product names to a top-N frame (at most 25 rows)."""
+    return _with_details(top, products, "product_id", ["product_name"])
 
 
 def top_products_by_revenue(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
@@ -209,9 +221,7 @@ def customers_over_n_orders(purchases: DataFrame, customers: DataFrame, n: int =
     cnt = purchases.groupBy("customer_id").agg(F.count_distinct("purchase_id").alias("order_count"))
     cond = {">": F.col("order_count") > n, ">=": F.col("order_count") >= n, "<": F.col("order_count") < n}[op]
     topn = cnt.where(cond).orderBy(F.desc("order_count"), F.col("customer_id").asc_nulls_last()).limit(top)
-    j = customers.select("customer_id", "customer_name", "email").join(F.broadcast(topn), "customer_id", "right") \
-        .groupBy("customer_id", "order_count").agg(F.min("customer_name").alias("customer_name"),
-                                                   F.min("email").alias("email"))
+    j = _with_details(topn, customers, "customer_id", ["customer_name", "email"])
     w = Window.orderBy(F.desc("order_count"), F.col("customer_id").asc_nulls_last())
     return j.select(F.row_number().over(w).alias("rank"), "customer_id", "customer_name", "order_count", "email")
 

@@ -5,18 +5,20 @@ Lines are parsed with ``try_parse_json`` into VARIANT values, so torn lines,
 blank lines and non-object lines are recognised per row without a Python
 round trip; field kinds are checked on the variant (a text where a number
 belongs reads as NULL).
+
+A history of one's own is a folder of text files with one JSON object a line.
+Runs are told apart by their time, so appending needs no count of what is there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_datetime
+from ..sources.files import exists
 
 NUMERIC_KINDS = ("BIGINT", "INT", "DOUBLE", "FLOAT", "DECIMAL")
 
@@ -51,16 +53,21 @@ def _as_text(name: str) -> F.Column:
 
 def valid_runs(run_log: DataFrame) -> DataFrame:
     """Run-log lines that parse as JSON objects, with typed fields."""
-    v = run_log.select("seq", "line", F.expr("try_parse_json(line)").alias("v"))
+    # The parser ignores what follows a value; inside a list and inside an object, such a rest is an error.
+    listed, named = F.expr("try_parse_json('[' || line || ']')"), F.expr("try_parse_json('{\"line\":' || line || '}')")
+    alone = named.isNotNull() & F.expr("variant_get(listed, '$[1]')").isNull()
+    v = run_log.select("seq", "line", listed.alias("listed")).where(alone) \
+        .select("seq", F.expr("variant_get(listed, '$[0]')").alias("v"))
     v = v.where(F.col("v").isNotNull() & _kind(F.col("v")).startswith("OBJECT"))
     rd = F.expr("try_variant_get(v, '$.role_distribution', 'map<string,variant>')")
     role_map = F.transform_values(rd, lambda k, x: F.when(
         _kind(x).startswith("BIGINT") | _kind(x).startswith("INT") | (_kind(x).startswith("DECIMAL") & _kind(x).endswith(",0)")),
         x.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")))
+    time = F.coalesce(_as_text("timestamp"), _as_text("run_timestamp"))
     return v.select(
         "seq",
-        _as_text("timestamp").alias("timestamp_text"),
-        parse_datetime(_as_text("timestamp")).alias("run_timestamp"),
+        time.alias("timestamp_text"),
+        parse_datetime(time).alias("run_timestamp"),
         _as_text("config_version").alias("config_version"),
         _as_double("avg_role_confidence").alias("avg_role_confidence"),
         _as_int("constraint_violations").alias("constraint_violations"),
@@ -79,9 +86,14 @@ def history_tail(run_log: DataFrame, n: int = 100) -> DataFrame:
                        F.coalesce(F.size("role_distribution"), F.lit(0)).cast("int").alias("role_count"), "source")
 
 
+def _without_events(run_log: DataFrame) -> DataFrame:
+    """Lines without an ``event`` field: those of runs, not of changed configurations."""
+    return run_log.where(F.get_json_object("line", "$.event").isNull())
+
+
 def run_drift(run_log: DataFrame) -> DataFrame:
     """Latest valid run against the one before it."""
-    last2 = valid_runs(run_log).orderBy(F.desc("seq")).limit(2)
+    last2 = valid_runs(_without_events(run_log)).orderBy(F.desc("seq")).limit(2)
     w = Window.orderBy(F.desc("seq"))
     r = last2.withColumn("i", F.row_number().over(w))
     cur = r.where("i = 1").select(*[F.col(c).alias("c_" + c) for c in r.columns])
@@ -111,7 +123,7 @@ def run_drift(run_log: DataFrame) -> DataFrame:
 
 def role_distribution_drift(roles: DataFrame, run_log: DataFrame) -> DataFrame:
     cur = roles.groupBy("role").agg(F.count(F.lit(1)).alias("current_columns"))
-    last = valid_runs(run_log).orderBy(F.desc("seq")).limit(1)
+    last = valid_runs(_without_events(run_log)).orderBy(F.desc("seq")).limit(1)
     prev = last.select(F.explode("role_distribution").alias("role", "previous_columns"))
     j = cur.join(prev, "role", "full")
     z = F.lit(0).cast("bigint")
@@ -134,38 +146,44 @@ def run_summary(roles: DataFrame, violations: DataFrame, ambiguities: DataFrame,
         F.lit(source).alias("source"))
 
 
-def summary_json_lines(summary: DataFrame) -> DataFrame:
-    """The summary as JSON objects in the run-log line format (one per row)."""
-    obj = F.struct(
-        F.concat(F.date_format("run_timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00")).alias("timestamp"),
+ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
+
+
+def summary_lines(summary: DataFrame) -> DataFrame:
+    """The summary as a ``line`` of JSON for each run, with the role counts as an object."""
+    return summary.select(F.to_json(F.struct(
+        F.date_format("run_timestamp", ISO_TIME).alias("run_timestamp"),
         "config_version", "avg_role_confidence", "constraint_violations", "ambiguities", "total_suggestions",
-        F.map_from_entries("role_distribution").alias("role_distribution"), "source")
-    return summary.select(F.to_json(obj).alias("value"))
+        F.map_from_entries("role_distribution").alias("role_distribution"), "source")).alias("line"))
 
 
-HISTORY_SCHEMA = "seq bigint, line string"
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A run log ``(seq, line)`` in which the microsecond of a run is its number."""
+    time = parse_datetime(F.get_json_object("line", "$.run_timestamp"))
+    return lines.select(F.unix_micros(time.cast("timestamp")).alias("seq"), "line")
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """Appended history as a run log ``(seq, line)``; empty when nothing was written."""
-    if not os.path.isdir(folder) or not any(n.endswith(".json") for n in os.listdir(folder)):
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).json(folder)
-
-
-def append_history(spark: SparkSession, folder: str, lines: DataFrame) -> DataFrame:
-    """Append JSON lines (a one-column ``value`` frame) after the last seq of the
-    history; earlier files are never rewritten. Returns the appended rows."""
-    last = read_history(spark, folder).agg(F.coalesce(F.max("seq"), F.lit(0)).alias("last")).collect()[0]["last"]
-    w = Window.orderBy("value")
-    rows = lines.select((F.lit(last) + F.row_number().over(w)).cast("bigint").alias("seq"), F.col("value").alias("line"))
-    rows = rows.cache()
-    rows.count()
-    rows.coalesce(1).write.mode("append").json(folder)
-    return rows
-
-
-def log_event(path: str, event: dict) -> None:
-    """Append one JSON line to a small local event log (configuration saves)."""
-    with open(path, "a", encoding="utf-8") as fh:
-        fh.write(json.dumps(event, sort_keys=True) + "\n")
+    if not exists(spark, folder):
+        return spark.createDataFrame([], "seq bigint, line string")
+    return _numbered(spark.read.text(folder).withColumnRenamed("value", "line"))
+
+
+def append_history(lines: DataFrame, folder: str) -> None:
+    """Adds each ``line`` to the history; files written earlier stay as they are."""
+    lines.select("line").coalesce(1).write.mode("append").text(folder)
+
+
+def append_run(summary: DataFrame, folder: str, run_log: DataFrame) -> DataFrame:
+    """Appends a run to the history and returns its drift against the run before it.
+
+    The run before is the latest of the history, or of ``run_log`` while the history has none.
+    """
+    spark = summary.sparkSession
+    lines = spark.createDataFrame(summary_lines(summary).collect(), "line string")
+    known = run_log.select("seq", "line").unionByName(read_history(spark, folder)).unionByName(_numbered(lines))
+    drift = run_drift(known)
+    drift = spark.createDataFrame(drift.collect(), drift.schema)
+    append_history(lines, folder)
+    return drift

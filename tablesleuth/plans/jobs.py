@@ -22,6 +22,7 @@ from ..config import QUANTITY_RANGE_CONSTRAINT, default_config, save_config, val
 from ..operators import audit as AU
 from ..operators import business as B
 from ..operators import checks as C
+from ..operators import faults as FT
 from ..operators import history as H
 from ..operators import keys as K
 from ..operators import metrics as M
@@ -31,6 +32,7 @@ from ..operators import quality as Q
 from ..operators import relations as R
 from ..operators import semantic as S
 from ..operators import temporal as TM
+from ..operators.frames import union_all
 from ..session import checkpoint_dir
 from ..streaming import monitors as ST
 from . import questions as QS
@@ -39,10 +41,7 @@ from .analysis import BundleAnalysis
 
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.tablesleuth.outputDir", None)
-    if not root:
-        root = os.path.join(checkpoint_dir(spark), "tablesleuth-output")
-    os.makedirs(root, exist_ok=True)
-    return root
+    return root or os.path.join(checkpoint_dir(spark), "tablesleuth-output")
 
 
 def _bundle(spark: SparkSession, path: str) -> Bundle:
@@ -177,12 +176,11 @@ def semantic_override_cycle(spark, path, overwrite_existing: bool = False):
     if errors:
         raise ValueError("; ".join(errors))
     root = output_root(spark)
-    save_config(new_config, os.path.join(root, "semantic_layer.json"))
-    line = {"event": "override_apply", "timestamp": dt.datetime.now(dt.timezone.utc).isoformat(),
+    save_config(spark, new_config, os.path.join(root, "semantic_layer.json"))
+    line = {"event": "override_apply", "run_timestamp": dt.datetime.now(dt.timezone.utc).isoformat(),
             "applied": sum(1 for r in outcomes if r["outcome"] in ("applied", "replaced")),
             "skipped_existing": sum(1 for r in outcomes if r["outcome"] == "kept"), "proposed": len(patch_rows)}
-    H.append_history(spark, os.path.join(root, "semantic_history"),
-                     spark.createDataFrame([(json.dumps(line, sort_keys=True),)], "value string"))
+    H.append_history(spark.createDataFrame([(json.dumps(line),)], "line string"), os.path.join(root, "semantic_history"))
     after = S.column_roles(cat, new_config)
     j = before.select("table", "column", F.col("role").alias("role_before")).join(
         after.select("table", "column", F.col("role").alias("role_after"), F.col("confidence").alias("confidence_after"),
@@ -364,6 +362,11 @@ def metric_null_ratio(spark, path):
 
 # -- history and audit -------------------------------------------------------------
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """A result of a few rows, computed once."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def history_tail(spark, path, n: int = 100):
     return H.history_tail(_table(spark, path, "run_log"), n)
 
@@ -387,11 +390,11 @@ def current_run_summary(spark, path) -> DataFrame:
 
 
 def run_summary_append(spark, path):
-    """Read the previous history, then append this run's summary line."""
-    folder = os.path.join(output_root(spark), "semantic_history")
-    H.read_history(spark, folder).count()
-    summary = current_run_summary(spark, path).cache()
-    H.append_history(spark, folder, H.summary_json_lines(summary))
+    """Append this run's summary line to the history, and write its drift against the run before it."""
+    root = output_root(spark)
+    summary = _fixed(current_run_summary(spark, path))
+    drift = H.append_run(summary, os.path.join(root, "semantic_history"), _table(spark, path, "run_log"))
+    drift.coalesce(1).write.mode("append").json(os.path.join(root, "run_drift"))
     return summary
 
 
@@ -401,7 +404,7 @@ def audit_fingerprint(spark, path):
 
 def audit_commit(spark, path, actor: str = "Team"):
     a = _analysis(spark, path)
-    entry = AU.audit_entry(AU.audit_fingerprint(a.bundle), a.semantic_foreign_keys, actor).cache()
+    entry = _fixed(AU.audit_entry(AU.audit_fingerprint(a.bundle), a.semantic_foreign_keys, actor))
     AU.append_ledger(entry, os.path.join(output_root(spark), "audit_ledger"))
     return entry
 
@@ -483,6 +486,35 @@ def guarded_select(spark, path, sql: str = DEFAULT_SELECT):
     return res.rows
 
 
+# -- damaged copies --------------------------------------------------------------------
+
+def inject_quality_faults(spark, path, seed: int = 42):
+    """Write copies of customers, purchases and payments with missing, stale, unreadable and repeated
+    values, and return the list of faults."""
+    out, listed = _run_dir(spark, "quality_faults"), []
+    for name in ("customers", "purchases", "payments"):
+        table, repeated = _table(spark, path, name), FT.REPEATED_SHARE.get(name, 0.0)
+        FT.damage_cells(table, name, seed, repeated=repeated).write.parquet(os.path.join(out, f"{name}.parquet"))
+        listed.append(FT.list_faults(table, name, seed, repeated=repeated))
+    return union_all(listed)
+
+
+def inject_schema_faults(spark, path, seed: int = 42):
+    """Write copies with broken structure (purchases of unknown customers, payments with a renamed join
+    key, sessions without a key), and return the purchases that changed."""
+    out = _run_dir(spark, "schema_faults")
+    customers = _table(spark, path, "customers")
+    purchases = FT.orphan_purchases(_table(spark, path, "purchases"), customers, seed)
+    copies = {"customers": customers,
+              "purchases": purchases.withColumn("customer_id", F.coalesce("customer_after", "customer_id")).drop("customer_after"),
+              "payments": _table(spark, path, "payments").withColumnRenamed("purchase_id", "purchase_ref"),
+              "sessions": FT.keyless_sessions(customers, seed)}
+    for name, copy in copies.items():
+        copy.write.parquet(os.path.join(out, f"{name}.parquet"))
+    return purchases.where(F.col("customer_after").isNotNull()).select(
+        "purchase_id", F.col("customer_id").alias("customer_before"), "customer_after").dropDuplicates(["purchase_id"])
+
+
 # -- questions and streams -------------------------------------------------------------
 
 def _messages(spark, path):
@@ -506,9 +538,7 @@ def answer_question(spark, path, question: str = DEFAULT_QUESTION):
 
 
 def _run_dir(spark, name: str) -> str:
-    d = os.path.join(output_root(spark), name, uuid.uuid4().hex)
-    os.makedirs(d, exist_ok=True)
-    return d
+    return os.path.join(output_root(spark), name, uuid.uuid4().hex)
 
 
 def mailbox_question_stream(spark, path):
@@ -529,35 +559,45 @@ def purchase_arrival_monitor(spark, path):
 
 # -- whole runs ---------------------------------------------------------------------
 
+def _export(a: BundleAnalysis, out: str) -> DataFrame:
+    report = _fixed(Q.quality_report(a.quality, a.stats, a.pk, a.issues))
+    a.stats.join(a.consistency, ["table", "column"]).write.mode("overwrite").json(os.path.join(out, "column_profiles"))
+    for name, rows in (("data_dictionary", a.dictionary_columns), ("relationships", a.semantic_foreign_keys),
+                       ("quality_report", report)):
+        rows.coalesce(1).write.mode("overwrite").options(header=True, quote='"', escape='"').csv(os.path.join(out, name))
+    return report
+
+
 def export_analysis_outputs(spark, path, out_dir: str | None = None):
     """Write column profiles (JSON), dictionary, relationships and quality report
     (CSV), replacing the previous run's files; return the quality report."""
     a = _analysis(spark, path, persist_large=True)
-    out = out_dir or os.path.join(output_root(spark), "analysis_outputs")
-    stats = a.stats
-    report = Q.quality_report(a.quality, stats, a.pk, a.issues).cache()
-    profiles = a.stats.join(a.consistency, ["table", "column"])
-    profiles.write.mode("overwrite").json(os.path.join(out, "column_profiles"))
-    opts = {"header": "true", "quote": '"', "escape": '"'}
-    a.dictionary_columns.coalesce(1).write.mode("overwrite").options(**opts).csv(os.path.join(out, "data_dictionary"))
-    a.semantic_foreign_keys.coalesce(1).write.mode("overwrite").options(**opts).csv(os.path.join(out, "relationships"))
-    report.coalesce(1).write.mode("overwrite").options(**opts).csv(os.path.join(out, "quality_report"))
-    return report
+    try:
+        return _export(a, out_dir or os.path.join(output_root(spark), "analysis_outputs"))
+    finally:
+        a.release()
 
 
 def analyze_bundle(spark, path, actor: str = "Team"):
     """Full run: profiles, keys, relationships, quality, dictionary, roles,
-    checks, metrics, drift against the run log, history append, audit entry,
+    checks, metrics, drift against the previous run, history append, audit entry,
     and exported artifacts. Returns the per-table quality report."""
     a = _analysis(spark, path, persist_large=True)
     root = output_root(spark)
-    report = export_analysis_outputs(spark, path, os.path.join(root, "analysis_outputs"))
-    b = a.bundle
-    nulls = P.column_null_profile(b)
-    viol = C.constraint_violations(b, a.roles, nulls)
-    H.run_drift(b["run_log"]).count()
-    summary = H.run_summary(a.roles, viol, a.ambiguities).cache()
-    H.append_history(spark, os.path.join(root, "semantic_history"), H.summary_json_lines(summary))
-    entry = AU.audit_entry(AU.audit_fingerprint(b), a.semantic_foreign_keys)
-    AU.append_ledger(entry, os.path.join(root, "audit_ledger"))
-    return report
+    out = os.path.join(root, "analysis_outputs")
+    try:
+        report = _export(a, out)
+        share = F.round(F.col("nulls") / F.greatest("rows", F.lit(1)) * 100, 2)
+        nulls = a.stats.select("table", "column", "position", "rows", "non_null", "nulls", share.alias("null_percent"))
+        violations = _fixed(C.constraint_violations(a.bundle, a.roles, nulls))
+        metrics = [M.metric_rows(a.row_counts), M.metric_sum(a.bundle), M.metric_null_ratio(nulls)]
+        summary = _fixed(H.run_summary(a.roles, violations, a.ambiguities))
+        drift = H.append_run(summary, os.path.join(root, "semantic_history"), a.bundle["run_log"])
+        for name, rows in (("roles", a.roles), ("checks", violations), ("drift", drift),
+                           ("metrics", union_all([m.select("name", "kind", "value", "status", "note") for m in metrics]))):
+            rows.coalesce(1).write.mode("overwrite").json(os.path.join(out, name))
+        AU.append_ledger(AU.audit_entry(AU.audit_fingerprint(a.bundle), a.semantic_foreign_keys, actor),
+                         os.path.join(root, "audit_ledger"))
+        return report
+    finally:
+        a.release()

@@ -1,8 +1,10 @@
 import json
 
 from tablesleuth.bundle import Bundle
+from tablesleuth.config import load_config
 from tablesleuth.operators import audit as AU
 from tablesleuth.operators import history as H
+from tablesleuth.plans import jobs
 
 
 def _log(spark):
@@ -50,12 +52,50 @@ def test_fingerprint_laws(spark):
         assert AU.audit_fingerprint(Bundle(spark, {"t": v})).collect()[0]["fingerprint"] != base
 
 
-def test_summary_append_keeps_earlier_lines(spark, tmp_path):
-    folder = str(tmp_path / "history")
-    line = spark.createDataFrame([('{"source": "analysis"}',)], "value string")
-    H.append_history(spark, folder, line)
-    H.append_history(spark, folder, line)
-    hist = sorted(r["seq"] for r in H.read_history(spark, folder).collect())
-    assert hist == [1, 2]
-    tail = H.history_tail(H.read_history(spark, folder), 1).collect()
-    assert [r["seq"] for r in tail] == [2]
+def test_what_follows_an_object_makes_a_line_invalid(spark):
+    lines = ['{"source": "a"}', ' {"source": "b"} ', '{"source": "c"} junk', '{"source": "d"}]', '{"source": "e"}}',
+             '{"source": "f"},{"source": "g"}', '{"source": "h"},"x":1', "null", "3"]
+    log = spark.createDataFrame(list(enumerate(lines)), "seq bigint, line string")
+    assert {r["source"] for r in H.history_tail(log).collect()} == {"a", "b"}
+
+
+def test_history_lines_are_json_objects_and_stay(spark, sf_small, tmp_path):
+    spark.conf.set("spark.tablesleuth.outputDir", str(tmp_path))
+    try:
+        first = jobs.run_summary_append(spark, sf_small).collect()[0]
+        before = {p: p.read_text() for p in (tmp_path / "semantic_history").glob("part-*")}
+        jobs.semantic_override_cycle(spark, sf_small)
+        jobs.run_summary_append(spark, sf_small)
+    finally:
+        spark.conf.unset("spark.tablesleuth.outputDir")
+    assert all(p.read_text() == text for p, text in before.items())
+    [line] = [json.loads(text) for text in before.values()]
+    assert set(line) == set(first.asDict())
+    assert line["role_distribution"] == {r["role"]: r["columns"] for r in first["role_distribution"]}
+    history = H.read_history(spark, str(tmp_path / "semantic_history"))
+    assert history.count() == 3
+    drifts = spark.read.json(str(tmp_path / "run_drift")).orderBy("current_seq").collect()
+    assert len(drifts) == 2 and drifts[1]["previous_seq"] == drifts[0]["current_seq"]
+    assert drifts[1]["delta_constraint_violations"] == 0
+    assert load_config(spark, str(tmp_path / "semantic_layer.json"))["column_overrides"]
+
+
+def test_analysis_writes_every_artifact_and_keeps_nothing_cached(spark, sf_small, tmp_path):
+    spark.conf.set("spark.tablesleuth.outputDir", str(tmp_path))
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    try:
+        report = jobs.analyze_bundle(spark, sf_small).collect()
+    finally:
+        spark.conf.unset("spark.tablesleuth.outputDir")
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+    out = str(tmp_path / "analysis_outputs")
+    assert len(report) == 12 == spark.read.csv(f"{out}/quality_report", header=True).count()
+    for name, query in (("roles", jobs.column_roles), ("checks", jobs.constraint_violations)):
+        written, expected = spark.read.json(f"{out}/{name}"), query(spark, sf_small)
+        assert written.count() == expected.count(), name
+    metrics = {r["name"]: r["value"] for r in spark.read.json(f"{out}/metrics").collect()}
+    for query in (jobs.metric_rows, jobs.metric_sum, jobs.metric_null_ratio):
+        [row] = query(spark, sf_small).collect()
+        assert abs(metrics[row["name"]] - row["value"]) < 1e-3
+    assert spark.read.json(f"{out}/drift").collect()[0]["has_previous"]
+    assert spark.read.json(str(tmp_path / "audit_ledger")).count() == 1
