@@ -57,14 +57,15 @@ def column_null_profile(bundle: Bundle) -> DataFrame:
 
 
 def long_values(bundle: Bundle, tables: list[str] | None = None) -> DataFrame:
-    """Every cell as ``(table, position, value)``, value in string form (NULL kept)."""
+    """Every cell as ``(table, position, dtype, value)``, value in string form (NULL kept)."""
     parts = []
     for name, df in bundle.tables.items():
         if tables is not None and name not in tables:
             continue
         fields = df.schema.fields
         arr = F.array(*[
-            F.struct(F.lit(i + 1).alias("position"), string_form(col_of(f.name), f.dataType).alias("value"))
+            F.struct(F.lit(i + 1).alias("position"), F.lit(f.dataType.simpleString()).alias("dtype"),
+                     string_form(col_of(f.name), f.dataType).alias("value"))
             for i, f in enumerate(fields)
         ])
         parts.append(df.select(F.lit(name).alias("table"), F.inline(arr)))
@@ -80,12 +81,15 @@ def value_frequencies(bundle: Bundle) -> DataFrame:
 
 
 def _top_values(freq: DataFrame, k: int = 3) -> DataFrame:
-    """First k distinct non-null values per column in byte order, joined by ', '."""
-    w = Window.partitionBy("table", "position").orderBy("value")
+    """First k distinct non-null values per column in byte order, joined by ', '.
+
+    The filter on values and counts stands behind the window, so that ``freq`` is the same plan here as in
+    :func:`column_stats` and Spark shuffles it once for both.
+    """
+    w = Window.partitionBy("table", "position").orderBy(F.col("value").asc_nulls_last())
     return (
-        freq.where(F.col("value").isNotNull())
-        .select("table", "position", "value", F.row_number().over(w).alias("rn"))
-        .where(F.col("rn") <= k)
+        freq.withColumn("rn", F.row_number().over(w))
+        .where((F.col("rn") <= k) & F.col("value").isNotNull() & (F.col("cnt") > 0))
         .groupBy("table", "position")
         .agg(F.array_sort(F.collect_list(F.struct("rn", "value"))).alias("vals"))
         .select("table", "position", F.array_join(F.transform("vals", lambda x: x["value"]), ", ").alias("sample_values"))
@@ -110,6 +114,20 @@ def _class_by_type(value, dtype) -> F.Column:
     )
 
 
+def type_counts(bundle: Bundle) -> DataFrame:
+    """Rows, nulls and value classes per column: one scan of each table, of which only a row per task and
+    column is shuffled."""
+    cells = long_values(bundle).withColumn("__t", F.when(F.col("dtype") == "string", utrim(F.col("value")))) \
+        .withColumn("cls", _class_by_type(F.col("value"), F.col("dtype")))
+    found = cells.groupBy("table", "position").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("value").alias("non_null"),
+        *[F.count_if(F.col("cls") == c).alias(f"n_{c}") for c in CLASS_ORDER])
+    filled = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "non_null", *[f"n_{c}" for c in CLASS_ORDER])]
+    return bundle.catalog().join(F.broadcast(found), ["table", "position"], "left").select(
+        "table", "table_order", "column", "position", "dtype", *filled,
+        F.coalesce(F.col("rows") - F.col("non_null"), F.lit(0)).alias("nulls"))
+
+
 def column_stats(bundle: Bundle, freq: DataFrame | None = None) -> DataFrame:
     """Per catalog column: rows, non_null, nulls, distinct_values and the
     counts of boolean / numeric / datetime / text values."""

@@ -10,13 +10,19 @@ text is bounded by the number of key columns, not by the data.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..bundle import Bundle
 from ..functions.names import entity_core, is_link_like, link_suffix, link_token, singular, table_aliases
+from ..functions.text import key_text
+from .frames import col_of, union_all
 from .keys import _link_like, key_text_long
 
+MANY_TO_MANY_SCHEMA = ("table string, first_column string, first_parent string, second_column string, second_parent string, "
+                       "pairs bigint, most_second bigint, most_first bigint, relation_type string, junction boolean")
 REL_SCHEMA = ("child_table", "child_column", "parent_table", "parent_column")
 
 
@@ -215,6 +221,43 @@ def merged_relationships(declared: DataFrame, inferred: DataFrame) -> DataFrame:
     return u.withColumn("rn", F.row_number().over(w)).where("rn = 1").drop("rn", "__o")
 
 
+def many_to_many_links(bundle: Bundle, edges: DataFrame) -> DataFrame:
+    """How the parents of each table's link columns are related through it, for every two of these columns.
+
+    A table is a junction of two parents when no pair of their keys stands in rows that differ; rows are
+    compared by two 64-bit hashes. Rows without a key in either column are left out.
+    """
+    links = {(e["child_table"], e["child_column"]): e["parent_table"] for e in edges.collect()}
+    parts = []
+    for table, df in bundle.tables.items():
+        nulls = F.array(*[col_of(c).isNull() for c in df.columns])
+        hashes = [F.xxhash64(F.lit(salt), nulls, *map(col_of, df.columns)) for salt in (1, 2)]
+        for one, two in combinations([f for f in df.schema.fields if (table, f.name) in links], 2):
+            parents = links[table, one.name], links[table, two.name]
+            if parents[0] == parents[1]:
+                continue
+            first, second = (key_text(col_of(f.name), f.dataType) for f in (one, two))
+            rows = df.select(first.alias("first"), second.alias("second"), hashes[0].alias("h1"), hashes[1].alias("h2"))
+            pairs = rows.dropna(subset=["first", "second"]).groupBy("first", "second").agg(
+                ((F.min("h1") != F.max("h1")) | (F.min("h2") != F.max("h2"))).alias("differ"))
+            keys = pairs.select("differ", F.inline(F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("key"))
+                                                             for side in ("first", "second")])))
+            partners = keys.groupBy("side", "key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("differ").alias("differ"))
+            is_first = F.col("side") == "first"
+            parts.append(partners.agg(
+                F.sum(F.when(is_first, F.col("n"))).alias("pairs"), F.max(F.when(is_first, F.col("n"))).alias("most_second"),
+                F.max(F.when(~is_first, F.col("n"))).alias("most_first"), F.bool_or("differ").alias("differ"),
+            ).select(*[F.lit(v).alias(k) for k, v in (("table", table), ("first_column", one.name), ("first_parent", parents[0]),
+                                                      ("second_column", two.name), ("second_parent", parents[1]))],
+                     *[F.coalesce(c, F.lit(0)).alias(c) for c in ("pairs", "most_second", "most_first")],
+                     (~F.coalesce("differ", F.lit(False))).alias("junction")))
+    if not parts:
+        return bundle.spark.createDataFrame([], MANY_TO_MANY_SCHEMA)
+    side = lambda c: F.when(F.col(c) > 1, "many").otherwise("one")
+    return union_all(parts).withColumn("relation_type", F.concat(side("most_first"), F.lit("-to-"), side("most_second"))) \
+        .select(*[c.split()[0] for c in MANY_TO_MANY_SCHEMA.split(", ")])
+
+
 def edge_layers(tables: list[str], edges: list[tuple[str, str]]) -> list[tuple[str, int, bool]]:
     """Layer of each table in the parent -> child graph.
 
@@ -267,8 +310,6 @@ def orphan_references(bundle: Bundle, edges: DataFrame, keys: KeyTexts) -> DataF
     for r in edges.select("child_table", "child_column").distinct().collect():
         df = bundle[r["child_table"]]
         nulls.append((r["child_table"], r["child_column"], df))
-    from ..functions.text import key_text
-    from .frames import col_of, union_all
     parts = []
     for t, c, df in nulls:
         dt = df.schema[c].dataType

@@ -118,9 +118,16 @@ class BundleAnalysis:
         """Rows and columns per table, read off the column profile."""
         return self.counts.groupBy("table").agg(F.max("rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("columns"))
 
+    @cached_property
+    def types(self) -> DataFrame:
+        """Value classes per column; read off the full profile when this run builds it."""
+        if self.full_profile or "stats" in self.__dict__:
+            return self.stats
+        return self._small(P.type_counts(self.bundle))
+
     @cached_property
     def consistency(self) -> DataFrame:
-        return P.type_consistency(self.stats)
+        return P.type_consistency(self.types)
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -185,7 +192,7 @@ class BundleAnalysis:
     # -- quality -----------------------------------------------------------
     @cached_property
     def quality(self) -> DataFrame:
-        return self._small(Q.table_quality(self.stats, self.consistency, self.temporal, self.tables))
+        return self._small(Q.table_quality(self.types, self.consistency, self.temporal, self.tables))
 
     @cached_property
     def issues(self) -> DataFrame:

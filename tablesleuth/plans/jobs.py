@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..bundle import Bundle
+from ..bundle import RETAIL_TABLES, Bundle
 from ..config import QUANTITY_RANGE_CONSTRAINT, default_config, save_config, validate_config
 from ..operators import audit as AU
 from ..operators import business as B
@@ -34,6 +34,7 @@ from ..operators import semantic as S
 from ..operators import temporal as TM
 from ..operators.frames import union_all
 from ..session import checkpoint_dir
+from ..sources import jdbc as JD
 from ..streaming import monitors as ST
 from . import questions as QS
 from .analysis import BundleAnalysis
@@ -78,11 +79,11 @@ def approx_unique_profile(spark, path):
 
 
 def value_type_mix(spark, path):
-    return P.value_type_mix(P.column_stats(_bundle(spark, path)))
+    return P.value_type_mix(P.type_counts(_bundle(spark, path)))
 
 
 def type_consistency(spark, path):
-    return P.type_consistency(P.column_stats(_bundle(spark, path)))
+    return P.type_consistency(P.type_counts(_bundle(spark, path)))
 
 
 def sample_values(spark, path):
@@ -249,6 +250,18 @@ def merged_relationships(spark, path, declared: list[tuple[str, str, str, str]]
     return R.merged_relationships(d, a.semantic_foreign_keys)
 
 
+def declared_fk_edges(spark, path):
+    """The foreign keys of the catalog table ``declared_foreign_keys`` as edges; ``parent_known`` tells
+    whether the bundle has the parent table."""
+    edges = JD.declared_fk_edges(_table(spark, path, "declared_foreign_keys"))
+    return edges.withColumn("parent_known", F.col("parent_table").isin(*RETAIL_TABLES))
+
+
+def many_to_many_links(spark, path):
+    a = _analysis(spark, path)
+    return R.many_to_many_links(a.bundle, a.semantic_foreign_keys)
+
+
 def edge_layers(spark, path):
     a = _analysis(spark, path)
     edges = [(r["parent_table"], r["child_table"]) for r in
@@ -530,6 +543,10 @@ def question_parameters(spark, path):
     return QS.question_parameters(_messages(spark, path))
 
 
+def answer_record_lookups(spark, path):
+    return QS.record_lookups(_bundle(spark, path), _messages(spark, path))
+
+
 DEFAULT_QUESTION = "What are the top 5 products by revenue?"
 
 

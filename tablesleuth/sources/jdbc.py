@@ -89,22 +89,18 @@ def read_query(spark: SparkSession, cfg: DbConnection, sql: str) -> DataFrame:
 
 def read_database_bundle(spark: SparkSession, cfg: DbConnection, row_limit: int = 0,
                          partition_column: dict[str, tuple[str, int, int, int]] | None = None) -> Bundle:
-    """Every user table as a DataFrame. ``row_limit`` > 0 pushes a LIMIT into the
-    database; ``partition_column`` maps a table to (column, lower, upper,
+    """Every user table as a DataFrame. ``row_limit`` > 0 bounds the rows
+    of each; ``partition_column`` maps a table to (column, lower, upper,
     partitions) for a parallel range read."""
     names = [r["table_name"] for r in read_query(spark, cfg, list_tables_query(cfg)).collect()]
     tables = {}
     for n in names:
         reader = spark.read.format("jdbc").options(**jdbc_options(cfg))
-        if row_limit > 0:
-            reader = reader.option("query", f"SELECT * FROM {n} LIMIT {int(row_limit)}")
-        else:
-            reader = reader.option("dbtable", n)
-            if partition_column and n in partition_column:
-                col, lo, hi, parts = partition_column[n]
-                reader = reader.options(partitionColumn=col, lowerBound=str(lo), upperBound=str(hi),
-                                        numPartitions=str(parts))
-        tables[n] = reader.load()
+        reader = reader.option("dbtable", n)
+        if partition_column and n in partition_column:
+            col, lo, hi, parts = partition_column[n]
+            reader = reader.options(partitionColumn=col, lowerBound=str(lo), upperBound=str(hi), numPartitions=str(parts))
+        tables[n] = reader.load().limit(row_limit) if row_limit > 0 else reader.load()
     return Bundle(spark, tables)
 
 
@@ -114,8 +110,3 @@ def declared_fk_edges(catalog_rows: DataFrame) -> DataFrame:
     return first.select("child_table", "child_column", "parent_table", "parent_column",
                         F.lit("many-to-one").alias("relation_type"), F.lit(1.0).alias("confidence"),
                         F.lit("declared").alias("source")).distinct()
-
-
-def edges_from_list(spark: SparkSession, edges: list[tuple[str, str, str, str]]) -> DataFrame:
-    """User-declared edges (child_table, child_column, parent_table, parent_column)."""
-    return spark.createDataFrame(edges, "child_table string, child_column string, parent_table string, parent_column string")
