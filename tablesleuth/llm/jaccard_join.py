@@ -15,7 +15,7 @@ No link is lost and no group is spelled out pair by pair:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ PERCENT = 75  # least similarity
 EXTRA = 10  # percent of a set that its beginning must share beyond the first common shingle
 BITS = 512  # of a set's parity sketch
 HUBS, TRIES, MOST_ROUNDS = 3, 2, 12
+CELL = 2000  # sets of one shingle that a task compares with as many others
 
 
 def _part(size: Column | np.ndarray, percent: int):
@@ -84,14 +85,14 @@ def _rare_prefixes(sets: DataFrame) -> DataFrame:
             .where(F.col("left") >= _part(F.col("n"), PERCENT)).select("gram", "sig", "n", "left"))
 
 
-def _may_link(one: str, other: str) -> Column:
+def _may_link(one: str, other: str, bits: int) -> Column:
     """Length, position and suffix filter for two sets that have a shingle as their first common one.
 
     Similar sets differ in at most (1 - t) / (1 + t) of their joint size; slots in
     which their parity sketches differ hold at least one shingle of only one set.
     """
     n, m, left, right = (F.col(p + c) for c in ("n", "left") for p in (one, other))
-    apart = sum((F.bit_count(F.col(one + "odd")[k].bitwiseXOR(F.col(other + "odd")[k])) for k in range(BITS // 64)), F.lit(0))
+    apart = sum((F.bit_count(F.col(one + "odd")[k].bitwiseXOR(F.col(other + "odd")[k])) for k in range(bits // 64)), F.lit(0))
     return ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
             & ((100 + PERCENT) * F.least(left, right) >= PERCENT * (n + m))
             & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)))
@@ -144,9 +145,13 @@ def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stored(groups.join(joined, "part", "left").select("sig", F.coalesce("component", "part").alias("part")))
 
 
-def _merged_groups(sets: DataFrame) -> DataFrame:
-    """``sig`` of the sets that share a rare shingle with another one, and ``part``, the same for all that links join."""
-    prefixes = stored(_rare_prefixes(sets))
+def merged_groups(prefixes: DataFrame, sets: DataFrame, linked: Callable[[DataFrame, DataFrame], DataFrame],
+                  bits: int = BITS) -> DataFrame:
+    """``sig`` of all sets in ``prefixes``, and ``part``, the same for all that links join.
+
+    Sets are compared when they share a ``gram`` of ``prefixes`` (see :func:`_rare_prefixes`).
+    ``sets`` has their ``sig``, their sketches of ``bits`` and what ``linked`` needs to tell which pairs are similar.
+    """
     groups = stored(prefixes.select("sig", F.col("sig").alias("part")).distinct())
     before = float("inf")
     for turn in range(MOST_ROUNDS + 1):
@@ -154,32 +159,35 @@ def _merged_groups(sets: DataFrame) -> DataFrame:
         parts = rows.groupBy("gram", "part").agg(F.count("*").alias("k"))
         open_grams = stored(parts.groupBy("gram").agg(
             F.sum("k").alias("all"), F.sum(F.col("k") * F.col("k")).alias("same"), F.count("*").alias("parts"))
-            .where("parts > 1").select("gram", ((F.col("all") * F.col("all") - F.col("same")) / 2).alias("pairs")))
+            .where("parts > 1").select("gram", F.ceil(F.col("all") / CELL).cast("int").alias("cells"), ((F.col("all") * F.col("all") - F.col("same")) / 2).alias("pairs")))
         pairs = open_grams.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
         if not pairs:
             break
-        rows = rows.join(open_grams.select("gram"), "gram").join(sets.select("sig", "odd"), "sig")
+        rows = rows.join(open_grams.select("gram", "cells"), "gram").join(sets.select("sig", "odd"), "sig")
         other = ["sig", "n", "left", "part", "odd"]
         # what merging no longer reduces are mostly pairs of different texts
         last = pairs > 0.7 * before or turn == MOST_ROUNDS
         before = pairs
         if last:
-            partner = rows.select("gram", *[F.col(c).alias(f"o_{c}") for c in other])
-            met = rows.join(partner, "gram").where("sig < o_sig")
+            # a shingle's sets are cut into cells, and every two cells meet in a place of their own
+            own, every = F.pmod(F.xxhash64("sig"), "cells").cast("int"), F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
+            partner = rows.select("gram", every.alias("cell"), own.alias("o_cell"), *[F.col(c).alias(f"o_{c}") for c in other])
+            met = (rows.select("gram", own.alias("cell"), every.alias("o_cell"), *other)
+                   .join(partner, ["gram", "cell", "o_cell"]).where("sig < o_sig"))
         else:
             # a few members of each shingle's documents, drawn anew in every round
             hubs = rows.groupBy("gram").agg(F.array_distinct(F.array(*[
                 F.min(F.struct(F.xxhash64("sig", F.lit(turn * HUBS + k)).alias("draw"), *other)) for k in range(HUBS)])).alias("hubs"))
             met = rows.join(hubs, "gram").withColumn("hub", F.explode("hubs")).select(
                 "gram", *other, *[F.col(f"hub.{c}").alias(f"o_{c}") for c in other])
-        met = met.where((F.col("part") != F.col("o_part")) & _may_link("", "o_"))
+        met = met.where((F.col("part") != F.col("o_part")) & _may_link("", "o_", bits))
         if last:
             chosen = met.select(F.col("sig").alias("a"), F.col("o_sig").alias("b")).distinct()
         else:
             best = F.slice(F.sort_array(F.collect_list(F.struct("k", "o_sig")), False), 1, TRIES)
             chosen = (met.groupBy("sig", "o_sig").agg(F.count("*").alias("k")).groupBy("sig").agg(best.alias("best"))
                       .select(F.col("sig").alias("a"), F.explode("best.o_sig").alias("b")))
-        groups = _merge(groups, stored(_linked(chosen, sets)))
+        groups = _merge(groups, stored(linked(chosen, sets)))
         if last:
             break
     return groups
@@ -200,7 +208,7 @@ def linked_groups(docs: DataFrame) -> DataFrame:
         # a repeated doc_id brings a text along more than once
         unique = named.groupBy("doc_id").count().where("count > 1").isEmpty()
         sets = stored(_sets(docs, candidates) if unique else _sets(docs, candidates).dropDuplicates(["sig"]))
-        groups = _merged_groups(sets)
+        groups = merged_groups(stored(_rare_prefixes(sets)), sets, _linked)
         named = named.join(groups, "sig", "left").withColumn("part", F.coalesce("part", "sig"))
         least = named.where("n > 0").groupBy("part").agg(F.min("doc_id").alias("component_id"))
         return result(named.withColumn("part", F.when(F.col("n") > 0, F.col("part"))).join(least, "part", "left")

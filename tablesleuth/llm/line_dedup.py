@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesleuth.llm.automaton import FOLD
-from tablesleuth.llm.components import connected_components
+from tablesleuth.llm.jaccard_join import merged_groups
 from tablesleuth.llm.shingles import mixed
 from tablesleuth.llm.storage import scratch_tables, stored
 
@@ -18,6 +18,7 @@ SHINGLE = 8  # bytes
 LEAST_BYTES = 20  # shorter lines stay
 PERCENT = 75  # least similarity
 BANDS, ROWS = 12, 4  # finds 99 % of pairs at the least similarity, more above it
+BITS = 256  # of a line's parity sketch
 REMEMBERED = 200_000  # lines of a task whose repeats need no bands of their own
 
 
@@ -102,26 +103,46 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         hashed, "doc_id long, line int, key long, bands array<long>")
 
 
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key`` and folded ``text`` of the ``wanted`` lines (``key``, ``doc_id``, ``line``)."""
+def _sketches(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many different shingles each line has, and which of BITS slots hold an odd number of them."""
+    hashes, owner = _shingles(lines)
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    hashes, owner = hashes[new], owner[new]
+    slot = owner * BITS + (hashes % np.uint64(BITS)).astype(np.int64)
+    odd = np.packbits(np.bincount(slot, minlength=len(lines) * BITS) & 1).view(np.int64)
+    return np.bincount(owner, minlength=len(lines)), odd
+
+
+def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``sig``, ``n``, ``odd`` (see :func:`_sketches`) and folded ``text`` of the ``wanted`` lines (``key``, ``doc_id``, ``line``)."""
     places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, lines = [], []
-            for text, own in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["places"].to_pylist(), strict=True):
-                folded = dict(_folded_lines(text))
-                for place in own:
-                    if place["line"] in folded:
-                        keys.append(place["key"])
-                        lines.append(folded[place["line"]])
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(lines, pa.binary())], ["key", "text"])
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                keys, lines = [], []
+                for text, own in zip(part["text"].cast(pa.binary()).to_pylist(), part["places"].to_pylist(), strict=True):
+                    folded = dict(_folded_lines(text))
+                    for place in own:
+                        if place["line"] in folded:
+                            keys.append(place["key"])
+                            lines.append(folded[place["line"]])
+                if not lines:
+                    continue
+                n, odd = _sketches(lines)
+                ends = np.arange(len(lines) + 1, dtype=np.int32) * (BITS // 64)
+                yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(n), pa.ListArray.from_arrays(ends, pa.array(odd)),
+                                       pa.array(lines, pa.binary())], ["sig", "n", "odd", "text"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id").select("text", "places").mapInArrow(
-        cut, "key long, text binary")
+        cut, "sig long, n long, odd array<long>, text binary")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of lines whose shingles reach the similarity."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +153,8 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 kept.append(100 * len(one & other) >= PERCENT * len(one | other))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return (pairs.join(texts.withColumnRenamed("key", "a"), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("text").alias("other")), "b")
+    return (pairs.join(sets.select(F.col("sig").alias("a"), "text"), "a")
+            .join(sets.select(F.col("sig").alias("b"), F.col("text").alias("other")), "b")
             .mapInArrow(verify, "a long, b long"))
 
 
@@ -148,18 +169,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     with scratch_tables(docs.sparkSession) as result:
         with scratch_tables(docs.sparkSession) as needed:
             hashed = stored(_hashed_lines(docs))
-            # each line is linked with the first key of every band that it shares
             banded = hashed.select("key", F.explode("bands").alias("band"))
-            pairs = needed(banded.select(F.col("key").alias("a"), F.min("key").over(Window.partitionBy("band")).alias("b"))
-                           .where("a != b").distinct())
+            shared = stored(banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                            .where("low != high").select("band"))
+            bands = needed(banded.join(shared, "band").distinct())
             lines = needed(hashed.select("doc_id", "line", "key"))
-        met = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        wanted = lines.join(met, "key").groupBy("key").agg(
+        wanted = lines.join(bands.select("key").distinct(), "key").groupBy("key").agg(
             F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*")
-        texts = stored(_texts(docs, wanted).dropDuplicates(["key"]))
-        groups = connected_components(_similar(pairs, texts)).select(F.col("node").alias("key"), "component")
+        sets = stored(_sets(docs, wanted).dropDuplicates(["sig"]))
+        # bands have no order in a line, so all of its shingles may follow a common one
+        prefixes = stored(bands.withColumnsRenamed({"band": "gram", "key": "sig"}).join(sets.select("sig", "n"), "sig")
+                          .select("gram", "sig", "n", F.col("n").alias("left")))
+        groups = merged_groups(prefixes, sets, _similar, BITS).select(F.col("sig").alias("key"), "part")
         placed = (lines.join(groups, "key", "left")
-                  .select("doc_id", "line", F.coalesce("component", "key").alias("group")))
+                  .select("doc_id", "line", F.coalesce("part", "key").alias("group")))
         kept = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("kept"))
         return result(placed.join(kept, "group").where(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line"))
 

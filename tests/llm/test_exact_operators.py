@@ -147,5 +147,30 @@ def test_repeated_lines(documents):
     assert left[1] == "something else entirely stands here" and left[2] is None and left[0].endswith("short\nshort")
 
 
+def test_similar_lines_meet_among_dissimilar_ones(documents):
+    """Every band that two similar lines share also holds a line like neither of them, with a smaller key."""
+    rng = random.Random(4)
+    pool = [f"{' '.join(words(rng, 4))} was brought to our office in the north of the town" for _ in range(3000)]
+    shingles = lambda s: {s[k:k + 8] for k in range(len(s) - 7)}
+    alike = lambda a, b: len(shingles(a) & shingles(b)) >= 0.75 * len(shingles(a) | shingles(b))
+    others, rows = line_dedup._bands([line.encode() for line in pool])
+
+    def crowd(one, other):
+        keys, bands = line_dedup._bands([one.encode(), other.encode()])
+        found = []
+        for band in set(bands[0]) & set(bands[1]):
+            fits = [pool[k] for k in (rows == band).any(axis=1).nonzero()[0] if others[k] < keys.min()
+                    and not any(alike(pool[k], line) for line in [one, other, *found] if line != pool[k])]
+            if not fits:
+                return []
+            found += [line for line in fits[:1] if line not in found]
+        return found
+
+    pairs = ((line, f"{line} by the end of march") for line in pool)
+    pair, between = next((p, found) for p in pairs if alike(*p) and (found := crowd(*p)))
+    repeated = line_dedup.repeated_lines(documents([*pair, *between]))
+    assert [(r["doc_id"], r["line"]) for r in repeated.collect()] == [(1, 0)]
+
+
 def test_words_keep_other_alphabets():
     assert words_of("Ünï-Code 42, ЖA".encode()) == ["Ünï".encode(), b"code", b"42", "Жa".encode()]
