@@ -15,7 +15,7 @@ from tablesleuth.llm.shingles import mixed
 from tablesleuth.llm.storage import scratch_tables, stored
 
 SHINGLE = 8  # bytes
-LEAST_BYTES = 20  # shorter lines stay
+LEAST_BYTES = 20  # shorter lines only repeat equal ones
 PERCENT = 75  # least similarity
 BANDS, ROWS = 12, 4  # finds 99 % of pairs at the least similarity, more above it
 BITS = 256  # of a line's parity sketch
@@ -62,17 +62,17 @@ def _bands(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _folded_lines(text: bytes | None) -> Iterator[tuple[int, bytes]]:
-    """Number and folded form (words with single blanks) of the lines long enough to compare."""
+    """Number and folded form (words with single blanks) of the lines with a word."""
     for k, line in enumerate((text or b"").split(b"\n")):
         line = b" ".join(line.translate(FOLD).split())
-        if len(line) >= LEAST_BYTES:
+        if line:
             yield k, line
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line``, ``key`` (equal for equal folded lines) and ``bands`` of all lines to compare.
+    """``doc_id``, ``line``, ``key`` (equal for equal folded lines) and ``bands`` of all lines with a word.
 
-    Most lines that a task has seen before have no bands.
+    Short lines have no bands, nor have most lines that a task has seen before.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,10 +86,11 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
                 if not found:
                     continue
                 docs_, numbers, lines = zip(*found, strict=True)
-                keys, bands = _bands(list(lines))
+                # null bytes, which no folded line has, give short lines shingles up to their ends
+                keys, bands = _bands([line if len(line) >= LEAST_BYTES else line + b"\0" * SHINGLE for line in lines])
                 new = np.zeros(len(keys), bool)
                 for at, key in enumerate(keys.tolist()):
-                    if key not in seen:
+                    if len(lines[at]) >= LEAST_BYTES and key not in seen:
                         seen.add(key)
                         new[at] = True
                 if len(seen) > REMEMBERED:
@@ -164,7 +165,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines are linked when their character shingles have a Jaccard similarity of
     at least 0.75, case, punctuation and blanks aside. Of each linked group the
     first line of the smallest ``doc_id`` is not listed. Lines under LEAST_BYTES
-    are left alone; null texts have none.
+    are linked when they are equal. Lines without a word are never listed; null
+    texts have none.
     """
     with scratch_tables(docs.sparkSession) as result:
         with scratch_tables(docs.sparkSession) as needed:

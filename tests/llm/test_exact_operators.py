@@ -142,9 +142,14 @@ def test_repeated_lines(documents):
     docs = documents([f"{line}\nshort\nshort", f"something else entirely stands here\n{line.upper()}!", None, "",
                       line.replace("today", "tonight")])
     repeated = line_dedup.repeated_lines(docs)
-    assert {(r["doc_id"], r["line"]) for r in repeated.collect()} == {(1, 1), (4, 0)}
+    assert {(r["doc_id"], r["line"]) for r in repeated.collect()} == {(0, 2), (1, 1), (4, 0)}
     left = {r["doc_id"]: r["text"] for r in line_dedup.without_lines(docs, repeated).collect()}
-    assert left[1] == "something else entirely stands here" and left[2] is None and left[0].endswith("short\nshort")
+    assert left[1] == "something else entirely stands here" and left[2] is None and left[0] == f"{line}\nshort"
+
+
+def test_short_lines_repeat_equal_ones(documents):
+    docs = documents(["Read more\n版权所有\n\n--", "read more!\nRead me\n\n--", "版权所有\n版权声明\nx", "X\nRead more 2"])
+    assert {(r["doc_id"], r["line"]) for r in line_dedup.repeated_lines(docs).collect()} == {(1, 0), (2, 0), (3, 0)}
 
 
 def test_similar_lines_meet_among_dissimilar_ones(documents):
