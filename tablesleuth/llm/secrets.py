@@ -24,6 +24,7 @@ TAGGED = "tagged"
 
 #: Tokens that may belong to a secret: long enough, with a digit. All others are outside by definition.
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}")
+PART = re.compile(r"[A-Za-z0-9](?:.*[A-Za-z0-9+/_=-])?", re.DOTALL)
 CUE = re.compile(r"passw|pwd|secret|token|key|auth|credential|bearer|private", re.IGNORECASE | re.ASCII)
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 FEATURES = 18
@@ -115,10 +116,19 @@ def learn_tagger(docs: DataFrame, max_docs: int = 6000, max_chars: int = 50_000)
     return tagger
 
 
+def _besides(text: str, span: tuple[int, int], known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``span`` that no ``known`` secret covers, without the marks around them."""
+    at, end = span
+    for start, stop, _ in [*known, (end, end, "")]:
+        if at < min(start, end) and stop > at and (part := PART.search(text, at, min(start, end))):
+            yield part.span()
+        at = max(at, stop) if start < end else end
+
+
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans`` (``kind``, ``start``, ``end`` in code points, end exclusive).
 
-    All known secrets are listed, and tagged spans that touch none of them. Null texts have none.
+    All known secrets are listed, and what tagged spans hold besides them. Null texts have none.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +137,7 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
             for text in batch["text"]:
                 text = text.as_py() or ""
                 known = known_spans(text)
-                more = [(a, b, TAGGED) for a, b in tagger.spans(text) if not any(s < b and a < e for s, e, _ in known)]
+                more = [(a, b, TAGGED) for span in tagger.spans(text) for a, b in _besides(text, span, known)]
                 rows.append([{"kind": kind, "start": a, "end": b} for a, b, kind in
                              sorted(known + more, key=lambda x: x[0])])
             kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
