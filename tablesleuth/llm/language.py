@@ -162,9 +162,13 @@ def keep_known_languages(docs: DataFrame, model: LanguageFilter, least_score: fl
                          short: int = 40) -> DataFrame:
     """Rows of ``docs`` whose text has letters and at least ``least_score`` of its n-grams in one language.
 
-    Texts under ``short`` bytes have too few n-grams for that and only need a letter.
+    Texts under ``short`` bytes have too few n-grams for that and only need a letter,
+    and so do all texts when ``model`` knows no language, as when no document names its own.
     """
 
+    if not model.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
