@@ -33,14 +33,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources uses them, in training order."""
+    """Documents as often as the mix of sources uses them, in training order, with the ``position`` at which each is due."""
     sizes = docs.withColumn("size", mixing.word_count(F.col("text")))
-    return mixing.training_copies(mixing.plan_mix(sizes)).select(docs.columns)
+    return mixing.training_copies(mixing.plan_mix(sizes)).select(*docs.columns, "position")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their ``shard`` and their ``slot`` in it."""
-    return sharding.assign_shards(docs, "doc_id", [1.0] * SHARDS)
+    """Documents with their ``shard`` and their ``slot`` in it; slots follow the ``position`` in training."""
+    return sharding.assign_shards(docs, "doc_id", [1.0] * SHARDS, position="position").drop("position")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -29,12 +29,17 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     return F.array_min(F.transform(F.array(*[F.lit(float(w)) for w in weights]), draw))["shard"].cast("int")
 
 
-def assign_shards(records: DataFrame, key: str, weights: Sequence[float], order: Sequence[str] = ()) -> DataFrame:
+def assign_shards(records: DataFrame, key: str, weights: Sequence[float], order: Sequence[str] = (),
+                  position: str | None = None) -> DataFrame:
     """``records`` with their ``shard`` and a gapless ``slot`` in it, from 0.
 
     ``order`` names further columns that tell records with one key apart; equal
     rows share a run of slots. Columns named ``shard`` or ``slot`` are replaced.
-    An empty table stays empty.
+    An empty table stays empty. With ``position``, a column from 0 to 1, the slots
+    of every shard follow it.
     """
     placed = records.withColumn("shard", rendezvous_shard(F.col(key), weights))
-    return with_running_total(placed.drop("slot"), ["shard"], [key, *order], F.lit(1), "slot")
+    if position is None:
+        return with_running_total(placed.drop("slot"), ["shard"], [key, *order], F.lit(1), "slot")
+    return with_running_total(placed.drop("slot"), ["shard"], [position, key, *order], F.lit(1), "slot",
+                              ranges=F.floor(F.col(position) * 256))
