@@ -78,9 +78,11 @@ def measures(docs: DataFrame) -> DataFrame:
 def cutoffs(measured: DataFrame, reach: float = 6.0, least_docs: int = 200) -> DataFrame:
     """The highest usual value of every measure, per ``lang`` and ``source``.
 
-    It lies ``reach`` times the distance from the median to the upper quartile
-    above the median. Groups under ``least_docs`` documents take the cutoffs of
-    their language, whose sketch is the merger of its sources' sketches.
+    It lies ``reach`` times the distance from the lower quartile to the median
+    above the median, so that junk, which lies high, does not widen it. A source
+    that is mostly junk is held to the cutoff of its language, whose sketch is the
+    merger of its sources' sketches: the lower of both counts. Groups under
+    ``least_docs`` documents take that of their language.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(m).cast("double"), 2000).alias(m) for m in SPREAD])
@@ -88,9 +90,12 @@ def cutoffs(measured: DataFrame, reach: float = 6.0, least_docs: int = 200) -> D
     both = sketches.join(merged.withColumnRenamed("lang", "__lang"), F.col("lang").eqNullSafe(F.col("__lang")))
 
     def highest(measure: str) -> Column:
-        sketch = F.when(F.col("n") >= least_docs, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        mid, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return mid + reach * F.greatest(upper - mid, F.lit(SPREAD[measure] / 2))
+        def limit(sketch: str) -> Column:
+            lower, mid = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+            return mid + reach * F.greatest(mid - lower, F.lit(SPREAD[measure] / 2))
+
+        # least() passes over null
+        return F.least(F.when(F.col("n") >= least_docs, limit(measure)), limit(f"all_{measure}"))
 
     return both.select("lang", "source", *[highest(m).alias(f"max_{m}") for m in SPREAD])
 

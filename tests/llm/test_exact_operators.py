@@ -104,6 +104,20 @@ def test_quality_measures(documents):
     assert found[5]["n_symbols"] == 2
 
 
+def test_junk_does_not_raise_its_own_cutoff(documents):
+    """A third of one source and most of another are made-up junk full of symbols."""
+    rng = random.Random(8)
+    rows = []
+    for k in range(1500):
+        source, junk = ("good", False) if k % 5 < 3 else ("mixed", k % 3 == 0) if k % 5 == 3 else ("bad", k % 3 > 0)
+        text = " ".join(words(rng, 40))
+        rows.append((k, text.replace("a ", "a# ").replace("1 ", "1 ## $$ ").replace("2 ", "2 %% || ") if junk else text,
+                     "en", source, junk))
+    found = {r["doc_id"]: r["kept"] for r in quality.judge(documents([r[:4] for r in rows])).collect()}
+    assert sum(found[r[0]] for r in rows if r[4]) < 0.05 * sum(r[4] for r in rows)
+    assert all(found[r[0]] for r in rows if not r[4])
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, 101), (101, 100), (7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
