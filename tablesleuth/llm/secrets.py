@@ -22,8 +22,12 @@ KNOWN = {
 }
 TAGGED = "tagged"
 
-#: Tokens that may belong to a secret: long enough, with a digit. All others are outside by definition.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}")
+#: Tokens that may belong to a secret wherever they stand: of 8 characters with a digit, in mixed case, or of 16 characters.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8,}"
+                   r"|(?=[A-Z0-9+/_=-]*[a-z][a-z0-9+/_=-]*[A-Z])[A-Za-z0-9+/_=-]+|[A-Za-z0-9+/_=-]{16,})")
+#: Any token; those that start up to NEAR characters after a cue word may belong to a secret, too.
+ANY = re.compile(r"[A-Za-z0-9+/_=-]+")
+NEAR = 24
 PART = re.compile(r"[A-Za-z0-9](?:.*[A-Za-z0-9+/_=-])?", re.DOTALL)
 CUE = re.compile(r"passw|pwd|secret|token|key|auth|credential|bearer|private", re.IGNORECASE | re.ASCII)
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
@@ -39,14 +43,34 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
+def _tokens(text: str) -> list[tuple[int, int]]:
+    """All tokens that may belong to a secret. Others are outside by definition."""
+    found = {m.span() for m in TOKEN.finditer(text)}
+    reached = 0
+    for cue in CUE.finditer(text):
+        at = reached
+        if cue.start() >= reached:
+            at, start = ANY.match(text, cue.start()).end(), cue.start()
+            while start > reached and ANY.match(text, start - 1, start):
+                start -= 1
+            if "=" in text[cue.end():at].rstrip("="):  # the cue's own token has a value
+                found.add((start, at))
+        while (m := ANY.search(text, at, at + 4096)) and m.start() <= cue.end() + NEAR:
+            m = ANY.match(text, m.start())
+            found.add(m.span())
+            at = m.end()
+        reached = at
+    return sorted(found)
+
+
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Neighbouring tokens, at most two characters apart."""
     run: list[tuple[int, int]] = []
-    for m in TOKEN.finditer(text):
-        if run and m.start() - run[-1][1] > 2:
+    for start, end in _tokens(text):
+        if run and start - run[-1][1] > 2:
             yield run
             run = []
-        run.append(m.span())
+        run.append((start, end))
     if run:
         yield run
 
@@ -79,7 +103,8 @@ class SecretTagger:
         """Learns from the known secrets in ``texts``; digits alone are no example of one."""
         sequences = []
         for text in texts:
-            known = [(start, end) for start, end, _ in known_spans(text)]
+            known = [m.span(group) for pattern, group, least in KNOWN.values() for m in pattern.finditer(text)
+                     if m.end(group) - m.start(group) >= least]
             cued = bool(CUE.search(text))
             for run in _runs(text):
                 labels = np.array([BEGIN if not text[a:b].isdigit() and any(s < b and a < e for s, e in known)
