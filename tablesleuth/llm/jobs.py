@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesleuth.llm import decontamination, jaccard_join, language, licenses, line_dedup, mixing, quality, secrets, sharding, toxicity
+from tablesleuth.llm import decontamination, jaccard_join, language, licenses, line_dedup, mixing, quality, repeated_text, secrets, sharding, toxicity
 from tablesleuth.llm.storage import stored
 
 SHARDS = 8
@@ -104,3 +104,11 @@ def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(repeated, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("repeated_lines"), F.lit(0)).cast("long").alias("n_repeated"),
         F.coalesce("repeated_lines", F.array().cast("array<int>")).alias("repeated_lines"))
+
+
+def cut_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes repeat a passage that also starts earlier, and a digest of the rest."""
+    found = repeated_text.remove_repeated_text(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 NGRAM = 4  # bytes
 TABLE_BITS = 20
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 19  # of text looked at together; the arrays needed for it are some forty times as large
 UNKNOWN = "und"
 
 #: Bytes as n-grams see them: letters and non-ASCII as they are, everything else a blank.
