@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesleuth.llm import decontamination, jaccard_join, language, licenses, line_dedup, mixing, quality, repeated_text, secrets, sharding, toxicity
+from tablesleuth.llm import bit_planes, decontamination, jaccard_join, language, licenses, line_dedup, mixing, quality, repeated_text, secrets, sharding, toxicity
 from tablesleuth.llm.storage import stored
 
 SHARDS = 8
@@ -112,3 +112,15 @@ def cut_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector among forty, with how tight its cluster and all clusters are."""
+    found, centroids = bit_planes.cluster_vectors(_table(spark, folder, "embeddings"))
+    found = stored(found)
+    per_cluster = {r["cluster"]: r["sum(distance)"] for r in found.groupBy("cluster").sum("distance").collect()}
+    figures = spark.createDataFrame(
+        [(k, per_cluster[k], sum(per_cluster.values()), ",".join(map(str, centroids[k]))) for k in sorted(per_cluster)],
+        "cluster int, cluster_inertia long, inertia long, centroid string").withColumn("centroid_sha256", F.sha2("centroid", 256))
+    return found.join(F.broadcast(figures), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
