@@ -119,6 +119,11 @@ def sales_summary(lines: DataFrame, purchases: DataFrame) -> DataFrame:
         F.try_divide(F.col("amount_total"), F.col("purchases")).alias("amount_average"), "purchases")
 
 
+def exact_sum(value: F.Column) -> F.Column:
+    """Sum that doesn't depend on the order of its rows, so that ranks by it never change between runs."""
+    return F.sum(value.try_cast("decimal(28,10)")).cast("double")
+
+
 def month_window(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
     end = dt.datetime(as_of.year, as_of.month, 1)
     start = dt.datetime(end.year - 1, 12, 1) if end.month == 1 else dt.datetime(end.year, end.month - 1, 1)
@@ -136,8 +141,8 @@ def sales_last_month(purchases: DataFrame, as_of: dt.datetime = dt.datetime(2025
 def revenue_by_month(purchases: DataFrame) -> DataFrame:
     m = purchases.select(F.date_trunc("month", "created_at").cast("timestamp_ntz").alias("month"),
                          amount_or_zero(F.col("amount")).alias("amt"))
-    g = m.where(F.col("month").isNotNull()).groupBy("month").agg(F.count(F.lit(1)).alias("purchases"), F.sum("amt").alias("revenue"))
-    w = Window.orderBy(F.round("revenue", 6).desc(), "month")
+    g = m.where(F.col("month").isNotNull()).groupBy("month").agg(F.count(F.lit(1)).alias("purchases"), exact_sum(F.col("amt")).alias("revenue"))
+    w = Window.orderBy(F.desc("revenue"), "month")
     return g.withColumn("rank", F.row_number().over(w))
 
 
@@ -163,8 +168,8 @@ def _with_names(top: DataFrame, products: DataFrame) -> DataFrame:
 def top_products_by_revenue(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     n = _clamp_n(n)
     rev = lines.groupBy("product_id").agg(
-        F.sum(F.coalesce(F.col("list_price"), F.lit(0.0)) * F.coalesce(F.col("quantity"), F.lit(0))).alias("revenue"))
-    order = [F.round("revenue", 6).desc(), F.asc("product_id")]
+        exact_sum(F.coalesce(F.col("list_price"), F.lit(0.0)) * F.coalesce(F.col("quantity"), F.lit(0))).alias("revenue"))
+    order = [F.desc("revenue"), F.asc("product_id")]
     j = _with_names(rev.orderBy(*order).limit(n), products)
     w = Window.orderBy(*order)
     return j.select(F.row_number().over(w).alias("rank"), "product_id",
@@ -177,8 +182,8 @@ def net_line_value() -> F.Column:
 
 def top_products_net_revenue(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     n = _clamp_n(n)
-    rev = lines.groupBy("product_id").agg(F.sum(net_line_value()).alias("revenue"))
-    order = [F.round("revenue", 6).desc_nulls_last(), F.asc("product_id")]
+    rev = lines.groupBy("product_id").agg(exact_sum(net_line_value()).alias("revenue"))
+    order = [F.desc_nulls_last("revenue"), F.asc("product_id")]
     j = _with_names(rev.orderBy(*order).limit(n), products)
     w = Window.orderBy(*order)
     return j.select(F.row_number().over(w).alias("rank"), "product_id", "product_name", "revenue")
@@ -188,13 +193,11 @@ def aov_per_customer(purchases: DataFrame) -> DataFrame:
     """Mean order value per customer, ranked over all customers."""
     p = purchases.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "purchase_id", amount_or_zero(F.col("amount")).alias("amt"))
-    orders = p.groupBy("customer_id", "purchase_id").agg(F.sum("amt").alias("order_value"))
-    per = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.avg("order_value").alias("avg_order_value"),
-                                            F.sum("order_value").alias("__s"))
-    totals = per.agg(F.sum("__s").alias("__ts"), F.sum("orders").alias("__to"), F.count(F.lit(1)).alias("customers")) \
-        .select(F.try_divide(F.col("__ts"), F.col("__to")).alias("overall_aov"), "customers")
-    key = F.round("avg_order_value", 6)
-    ranked = global_rank(per.drop("__s"), [key.desc(), F.asc("customer_id")], -key)
+    orders = p.groupBy("customer_id", "purchase_id").agg(exact_sum(F.col("amt")).alias("order_value"))
+    per = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), exact_sum(F.col("order_value")).alias("total"))
+    ranked = global_rank(per.withColumn("avg_order_value", F.col("total") / F.col("orders")),
+                         [F.desc("avg_order_value"), F.asc("customer_id")])
+    totals = ranked.agg(F.try_divide(F.sum("total"), F.sum("orders")).alias("overall_aov"), F.count(F.lit(1)).alias("customers"))
     return ranked.crossJoin(F.broadcast(totals)).select(
         "customer_id", "orders", "avg_order_value", "rank", "overall_aov", "customers")
 
@@ -206,11 +209,13 @@ def aov_per_customer_items(purchases: DataFrame, lines: DataFrame, top: int = 50
     purchase row repeated k times multiplies its lines' sum by k.
     """
     p = purchases.groupBy("purchase_id", "customer_id").agg(F.count(F.lit(1)).alias("k"))
-    lsum = lines.groupBy("purchase_id").agg(F.sum(net_line_value()).alias("s"), F.count(net_line_value()).alias("nn"))
+    lsum = lines.groupBy("purchase_id").agg(exact_sum(net_line_value()).alias("s"), F.count(net_line_value()).alias("nn"))
     j = p.join(lsum, "purchase_id")
     j = j.select("customer_id", "purchase_id", F.when(F.col("nn") > 0, F.col("s") * F.col("k")).alias("order_value"))
-    per = j.groupBy("customer_id").agg(F.avg("order_value").alias("avg_order_value"), F.count(F.lit(1)).alias("order_count"))
-    order = [F.round("avg_order_value", 6).desc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    per = j.groupBy("customer_id").agg(
+        F.try_divide(exact_sum(F.col("order_value")), F.count("order_value")).alias("avg_order_value"),
+        F.count(F.lit(1)).alias("order_count"))
+    order = [F.desc_nulls_last("avg_order_value"), F.col("customer_id").asc_nulls_last()]
     topn = per.orderBy(*order).limit(top)
     w = Window.orderBy(*order)
     return topn.select(F.row_number().over(w).alias("rank"), "customer_id", "avg_order_value", "order_count")

@@ -1,21 +1,19 @@
 """Timestamp cadence: gaps between event times, regularity, lag of the newest
 value, quality points, and late arrivals.
 
-Ordering work never runs through a single partition: distinct event times
-are cut into equal-count buckets per column (approximate quantiles, so a
-burst hour or a hot day spreads over many buckets), neighbours are found
-inside each bucket, and only the bucket boundaries (one row per bucket) are
-ordered per column to stitch buckets together.
+Nothing is ordered in a single task: values are cut into ranges whose width follows
+the data (:func:`.frames.with_ranges`), each range is ordered on its own, and only one
+row per range is ordered to carry the end of each range into the next one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..bundle import Bundle
 from ..functions.text import to_timestamp_value
-from .frames import col_of, union_all
+from .frames import col_of, union_all, with_ranges
 
 MICROS_PER_DAY = 86_400_000_000.0
 
@@ -48,99 +46,90 @@ def distinct_times(values: DataFrame) -> DataFrame:
     return values.groupBy("table", "column", "ts").agg(F.count(F.lit(1)).alias("n"))
 
 
-def event_gaps(distinct: DataFrame, buckets: int = 128) -> DataFrame:
-    """Gap in days from each distinct time to the previous distinct time."""
-    micros = F.expr("unix_micros(cast(ts as timestamp))")
-    d = distinct.withColumn("__us", micros)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = d.groupBy("table", "column").agg(F.percentile_approx("__us", probs, 1000).alias("__bounds"))
-    d = d.join(F.broadcast(bounds), ["table", "column"]).withColumn(
-        "b", F.aggregate("__bounds", F.lit(0), lambda acc, x: acc + F.when(F.col("__us") > x, 1).otherwise(0))
-    ).drop("__bounds", "__us")
-    w = Window.partitionBy("table", "column", "b").orderBy("ts")
-    within = d.withColumn("prev", F.lag("ts").over(w))
-    edges = d.groupBy("table", "column", "b").agg(F.max("ts").alias("bmax"))
-    wb = Window.partitionBy("table", "column").orderBy("b")
-    edges = edges.withColumn("prev_bmax", F.lag("bmax").over(wb)).select("table", "column", "b", "prev_bmax")
-    j = within.join(edges, ["table", "column", "b"], "left")
-    prev = F.coalesce(F.col("prev"), F.col("prev_bmax"))
-    out = j.select("table", "column", "ts", prev.alias("previous_ts")).where(F.col("previous_ts").isNotNull())
-    return out.withColumn(
-        "gap_days", F.expr("timestampdiff(MICROSECOND, previous_ts, ts)") / F.lit(MICROS_PER_DAY)
-    )
+def event_gaps(distinct: DataFrame, keys: tuple[str, ...] = ("table", "column")) -> DataFrame:
+    """Gap in days from each distinct time ``ts`` of ``keys`` to the previous one."""
+    d = with_ranges(distinct.select(*keys, "ts"), keys, _micros("ts"))
+    within = d.withColumn("prev", F.lag("ts").over(Window.partitionBy(*keys, "range").orderBy("ts")))
+    last = d.groupBy(*keys, "range").agg(F.max("ts").alias("last"))
+    carried = last.select(*keys, "range", F.lag("last").over(Window.partitionBy(*keys).orderBy("range")).alias("before"))
+    out = within.join(carried, [*keys, "range"]).select(*keys, "ts", F.coalesce("prev", "before").alias("previous_ts"))
+    return out.where(F.col("previous_ts").isNotNull()).withColumn(
+        "gap_days", F.expr("timestampdiff(MICROSECOND, previous_ts, ts)") / F.lit(MICROS_PER_DAY))
 
 
-def temporal_adjustment(bundle: Bundle, columns: list[tuple[str, str]], expected_gap: float | None = None) -> DataFrame:
-    """Cadence health per time column: median gap, regularity, lag, points."""
-    spark = bundle.spark
-    meta = spark.createDataFrame(columns or [], "table string, column string")
-    vals = time_values(bundle, columns)
-    dist = distinct_times(vals)
-    gaps = event_gaps(dist)
-    counts = dist.groupBy("table", "column").agg(
-        F.sum("n").alias("values"), F.max("ts").alias("newest"),
-        F.max_by("n", "ts").alias("newest_n"))
-    # All gap statistics come from one aggregation over (gap length,
-    # frequency). The exact median keeps one entry per distinct gap length,
-    # which the timestamp resolution bounds; the population variance uses
-    # the frequency-weighted moments.
-    gf = gaps.groupBy("table", "column", "gap_days").agg(F.count(F.lit(1)).alias("f"), F.max("ts").alias("mts"))
-    gstats = gf.groupBy("table", "column").agg(
-        F.sum("f").alias("n_gaps"),
-        (F.sum(F.col("gap_days") * F.col("f")) / F.sum("f")).alias("mean_gap"),
-        (F.sum(F.col("gap_days") * F.col("gap_days") * F.col("f")) / F.sum("f")).alias("mean_sq"),
-        F.expr("percentile(gap_days, 0.5, f)").alias("median_gap"),
-        F.max_by("gap_days", "mts").alias("last_gap"), F.max("mts").alias("last_ts"))
-    gstats = gstats.withColumn("sd_gap", F.sqrt(F.greatest(F.lit(0.0), F.col("mean_sq") - F.col("mean_gap") ** 2)))
-    j = meta.join(counts, ["table", "column"], "left").join(gstats, ["table", "column"], "left")
-    j = j.withColumn("last_gap", F.when(F.col("last_ts") == F.col("newest"), F.col("last_gap")))
-    signal = (F.coalesce("values", F.lit(0)) >= 3) & (F.coalesce("n_gaps", F.lit(0)) > 0)
-    inferred = F.col("median_gap")
-    expected = F.lit(expected_gap) if expected_gap and expected_gap > 0 else inferred
-    variation = F.col("sd_gap") / F.greatest(F.col("mean_gap"), F.lit(1e-6))
-    regularity = F.greatest(F.lit(0.0), 1 - F.least(variation, F.lit(2.0)) / 2)
+def _micros(column: str) -> Column:
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {column})")
+
+
+def median_gaps(lengths: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Exact median of ``gap_days`` (each ``f`` times) per ``keys``, by selection of the middle ranks.
+
+    Lengths are counted in ranges of about one percent; only the ranges that hold a middle
+    rank are ordered. All gaps together are no longer than the time they span, so a range has few different
+    lengths, however many rows there are.
+    """
+    ranged = lengths.withColumn("range", F.floor(F.log2("gap_days") * 64))
+    own = Window.partitionBy(*keys)
+    up_to = own.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    counted = ranged.groupBy(*keys, "range").agg(F.sum("f").alias("n")).select(
+        *keys, "range", (F.sum("n").over(up_to) - F.col("n")).alias("before"), F.sum("n").over(up_to).alias("after"),
+        F.floor((F.sum("n").over(own) - 1) / 2).alias("low"), F.floor(F.sum("n").over(own) / 2).alias("high"))
+    middle = counted.where((F.col("before") <= F.col("high")) & (F.col("after") > F.col("low")))
+    inside = Window.partitionBy(*keys, "range").orderBy("gap_days").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranged.join(F.broadcast(middle), [*keys, "range"]).withColumn("end", F.col("before") + F.sum("f").over(inside))
+    at = lambda rank: F.min(F.when(F.col("end") > F.col(rank), F.col("gap_days")))
+    return placed.groupBy(*keys).agg(((at("low") + at("high")) / 2).alias("median_gap"))
+
+
+def cadence(distinct: DataFrame, keys: tuple[str, ...] = ("table", "column"), expected_gap: float | None = None) -> DataFrame:
+    """Cadence of the times ``ts`` (each ``n`` times) of every ``keys``: how many there are, median gap,
+    regularity, lag of the newest one and the points they earn. ``signal`` is false with under three values or no gap."""
+    counts = distinct.groupBy(*keys).agg(
+        F.sum("n").alias("values"), F.max("ts").alias("newest"), F.max_by("n", "ts").alias("newest_n"))
+    lengths = event_gaps(distinct, keys).groupBy(*keys, "gap_days").agg(F.count(F.lit(1)).alias("f"), F.max("ts").alias("mts"))
+    total = lambda value: F.sum(value * F.col("f")) / F.sum("f")
+    gap = F.col("gap_days")
+    j = counts.join(lengths.groupBy(*keys).agg(
+        F.sum("f").alias("n_gaps"), total(gap).alias("mean_gap"), total(gap * gap).alias("mean_sq"),
+        F.max_by("gap_days", "mts").alias("last_gap")), list(keys), "left").join(median_gaps(lengths, keys), list(keys), "left")
+    sd_gap = F.sqrt(F.greatest(F.lit(0.0), F.col("mean_sq") - F.col("mean_gap") ** 2))
+    regularity = F.greatest(F.lit(0.0), 1 - F.least(sd_gap / F.greatest(F.col("mean_gap"), F.lit(1e-6)), F.lit(2.0)) / 2)
     lag = F.when(F.col("newest_n") >= 2, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.coalesce("last_gap", F.lit(0.0))))
-    j = j.withColumn("signal", signal).withColumn("expected_gap_days", expected.cast("double")) \
-        .withColumn("regularity", regularity).withColumn("lag_days", lag)
-    j = j.withColumn("lag_ratio", F.col("lag_days") / F.greatest(F.col("expected_gap_days"), F.lit(1e-6)))
-    pts = (F.col("regularity") - 0.5) * 10 - F.least(F.lit(8.0), F.greatest(F.lit(0.0), F.col("lag_ratio") - 1.75) * 1.5)
-    j = j.withColumn("points", F.least(F.lit(10.0), F.greatest(F.lit(-10.0), pts)))
-    s = F.col("signal")
-    nul = F.lit(None).cast("double")
-    return j.select(
-        "table", "column", "signal", F.coalesce("values", F.lit(0)).cast("bigint").alias("values"),
-        F.when(s, inferred).otherwise(nul).alias("inferred_gap_days"),
-        F.when(s, F.col("expected_gap_days")).otherwise(nul).alias("expected_gap_days"),
-        F.when(s, F.col("regularity")).otherwise(nul).alias("regularity"),
-        F.when(s, F.col("lag_days")).otherwise(nul).alias("lag_days"),
-        F.when(s, F.col("lag_ratio")).otherwise(nul).alias("lag_ratio"),
-        F.when(s, F.col("points")).otherwise(F.lit(0.0)).alias("adjustment_points"),
-    )
+    expected = F.lit(float(expected_gap)) if expected_gap and expected_gap > 0 else F.col("median_gap")
+    measures = j.select(
+        *keys, ((F.col("values") >= 3) & F.col("n_gaps").isNotNull()).alias("signal"), F.col("values").cast("bigint").alias("values"),
+        F.col("median_gap").alias("inferred_gap_days"), expected.alias("expected_gap_days"), regularity.alias("regularity"),
+        lag.alias("lag_days")).withColumn("lag_ratio", F.col("lag_days") / F.greatest("expected_gap_days", F.lit(1e-6)))
+    points = (F.col("regularity") - 0.5) * 10 - F.least(F.lit(8.0), F.greatest(F.lit(0.0), F.col("lag_ratio") - 1.75) * 1.5)
+    signal = F.col("signal")
+    return measures.select(
+        *keys, signal, "values", *[F.when(signal, F.col(c)).alias(c) for c in
+                                   ("inferred_gap_days", "expected_gap_days", "regularity", "lag_days", "lag_ratio")],
+        F.when(signal, F.least(F.lit(10.0), F.greatest(F.lit(-10.0), points))).otherwise(0.0).alias("adjustment_points"))
+
+
+def temporal_adjustment(bundle: Bundle, columns: list[tuple[str, str]], expected_gap: float | None = None) -> DataFrame:
+    """Cadence of every time column; one without readable times has no signal."""
+    meta = bundle.spark.createDataFrame(columns or [], "table string, column string")
+    found = meta.join(cadence(distinct_times(time_values(bundle, columns)), expected_gap=expected_gap), ["table", "column"], "left")
+    return found.fillna({"signal": False, "values": 0, "adjustment_points": 0.0})
 
 
 def late_arrivals(purchases: DataFrame, id_col: str = "purchase_id", ts_col: str = "created_at",
-                  threshold_hours: float = 24.0, buckets: int = 4096) -> DataFrame:
+                  threshold_hours: float = 24.0) -> DataFrame:
     """Rows created more than ``threshold_hours`` before the newest creation time
     among rows registered earlier (smaller id).
 
-    The running maximum is computed without a global sort: ids are cut into
-    equal-width ranges, each range is ordered on its own, and the maxima of
-    all earlier ranges (one row per range) are carried in by a small window.
+    Each range of ids has its own running maximum; the maxima of all earlier ranges are carried in.
     """
-    p = purchases.groupBy(id_col).agg(F.max(ts_col).alias(ts_col))
-    rng = p.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi"))
-    width = F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(buckets)))
-    p = p.crossJoin(F.broadcast(rng)).withColumn("bkt", F.floor((F.col(id_col) - F.col("lo")) / width))
-    wi = Window.partitionBy("bkt").orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
-    p = p.withColumn("in_max", F.max(ts_col).over(wi))
-    bmax = p.groupBy("bkt").agg(F.max(ts_col).alias("bmax"))
-    wb = Window.orderBy("bkt").rowsBetween(Window.unboundedPreceding, -1)
-    bmax = bmax.withColumn("before_max", F.max("bmax").over(wb)).select("bkt", "before_max")
-    j = p.join(F.broadcast(bmax), "bkt")
-    hw = F.greatest(F.col("in_max"), F.col("before_max"))
-    j = j.withColumn("high_water", hw)
+    p = with_ranges(purchases.groupBy(id_col).agg(F.max(ts_col).alias(ts_col)), (), F.col(id_col))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    newest = p.groupBy("range").agg(F.max(ts_col).alias("newest"))
+    carried = newest.select("range", F.max("newest").over(earlier(Window.orderBy("range"))).alias("before"))
+    high_water = F.greatest(F.max(ts_col).over(earlier(Window.partitionBy("range").orderBy(id_col))), F.col("before"))
     hours = F.expr(f"timestampdiff(MICROSECOND, {ts_col}, high_water)") / F.lit(3_600_000_000.0)
-    return j.select(id_col, ts_col, "high_water", hours.alias("lateness_hours")).where(F.col("lateness_hours") > threshold_hours)
+    return (p.join(carried, "range").withColumn("high_water", high_water)
+            .select(id_col, ts_col, "high_water", hours.alias("lateness_hours")).where(F.col("lateness_hours") > threshold_hours))
 
 
 # Reference SQL (DuckDB): late arrivals with a global running maximum.

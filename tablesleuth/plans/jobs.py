@@ -569,7 +569,7 @@ def mailbox_question_stream(spark, path):
 def purchase_arrival_monitor(spark, path):
     run = _run_dir(spark, "arrival_monitor")
     src = ST.stream_source(spark, f"{path}/purchases.parquet")
-    q = ST.start_arrival_monitor(spark, src, os.path.join(run, "sink"), os.path.join(run, "checkpoint"))
+    q = ST.start_arrival_monitor(spark, src, os.path.join(run, "sink"), os.path.join(run, "checkpoint"), os.path.join(run, "cadence"))
     q.awaitTermination()
     return ST.read_arrival_sink(spark, os.path.join(run, "sink"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -45,3 +45,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
             path = new.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(new).toString()
         context.setCheckpointDir(path)
     return path or context.getCheckpointDir()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that every reader sees the same rows."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tablesleuth-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -95,6 +96,36 @@ def test_arrival_monitor_equals_batch(spark, sf_small, tmp_path):
     assert got == exp
 
 
+def test_mailbox_sink_holds_every_message_once(spark, tmp_path):
+    # made-up mail: repeats within a batch, in a later batch and after a restart
+    at = lambda day: dt.datetime(2025, 3, day)
+    batches = [[("a", "X@y.z ", "one?", at(5)), ("a", "x@y.z", "one?", at(4)), ("b", "x@y.z", "two?", at(5)), ("me", "agent@corp.example", "own", at(1))],
+               [("b", "x@y.z", "two?", at(2)), ("c", "x@y.z", "three?", at(9)), ("a", "x@y.z", "one?", at(8))],
+               [("a", "x@y.z", "one?", at(3)), ("b", "x@y.z", "two?", at(7))]]
+    sink, source = str(tmp_path / "sink"), tmp_path / "in"
+    schema = "message_id string, sender string, body string, received_at timestamp_ntz, subject string"
+    for rows in batches:
+        spark.createDataFrame([(*r, None) for r in rows], schema).coalesce(1).write.mode("append").parquet(str(source))
+        ST.start_mailbox_stream(spark, ST.stream_source(spark, str(source)), sink, str(tmp_path / "c")).awaitTermination()
+    written = [r["message_id"] for r in spark.read.parquet(sink).where("kind = 'question'").collect()]
+    assert sorted(written) == ["a", "b", "c"]
+    found = {r["message_id"]: (r["sender"], r["received_at"], r["question"]) for r in ST.read_mailbox_sink(spark, sink).collect()}
+    assert found == {"a": ("x@y.z", at(3), "one?"), "b": ("x@y.z", at(2), "two?"), "c": ("x@y.z", at(9), "three?")}
+
+
+def test_arrival_cadence_follows_the_sink(spark, tmp_path):
+    at = lambda day: dt.datetime(2025, 3, day, 12)
+    web, shop = [1, 3, 5, 7, 7, 30], [1, 2, 4]
+    rows = [("web", at(d)) for d in web] + [("shop", at(d)) for d in shop] + [("phone", at(1))]
+    spark.createDataFrame(rows, "channel string, created_at timestamp_ntz").repartition(3).write.parquet(str(tmp_path / "in"))
+    source = ST.stream_source(spark, str(tmp_path / "in"), max_files=1)
+    ST.start_arrival_monitor(spark, source, str(tmp_path / "s"), str(tmp_path / "c"), str(tmp_path / "checks")).awaitTermination()
+    found = {r["channel"]: r for r in ST.read_arrival_cadence(spark, str(tmp_path / "checks")).collect()}
+    assert (found["web"]["inferred_gap_days"], found["web"]["lag_days"], found["web"]["stopped"]) == (2.0, 23.0, False)
+    assert (found["shop"]["inferred_gap_days"], found["shop"]["silent_days"], found["shop"]["stopped"]) == (1.5, 26, True)
+    assert not found["phone"]["signal"] and not found["phone"]["stopped"]
+
+
 def test_mailbox_stream_reads_a_folder_of_parts(spark, sf_small, tmp_path):
     table = spark.read.parquet(f"{sf_small}/inbox_messages.parquet")
     table.repartition(3).write.parquet(str(tmp_path / "inbox_messages.parquet"))
