@@ -210,9 +210,5 @@ def finite_or_null(c: Column) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None).cast(T.DoubleType())).otherwise(c)
 
 
-def is_numeric_type(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.NumericType)
-
-
 def is_integral_type(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))

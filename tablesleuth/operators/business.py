@@ -189,16 +189,28 @@ def top_products_net_revenue(lines: DataFrame, products: DataFrame, n: int = 5)
     return j.select(F.row_number().over(w).alias("rank"), "product_id", "product_name", "revenue")
 
 
-def aov_per_customer(purchases: DataFrame) -> DataFrame:
-    """Mean order value per customer, ranked over all customers."""
+def _customer_orders(purchases: DataFrame) -> DataFrame:
+    """Number and total value of the orders of every known customer."""
     p = purchases.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "purchase_id", amount_or_zero(F.col("amount")).alias("amt"))
     orders = p.groupBy("customer_id", "purchase_id").agg(exact_sum(F.col("amt")).alias("order_value"))
-    per = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), exact_sum(F.col("order_value")).alias("total"))
-    ranked = global_rank(per.withColumn("avg_order_value", F.col("total") / F.col("orders")),
+    return orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), exact_sum(F.col("order_value")).alias("total"))
+
+
+def _overall(customers: DataFrame) -> DataFrame:
+    return customers.agg(F.try_divide(exact_sum(F.col("total")), F.sum("orders")).alias("overall_aov"), F.count(F.lit(1)).alias("customers"))
+
+
+def overall_order_value(purchases: DataFrame) -> DataFrame:
+    """Mean value of all orders (``overall_aov``) and the number of customers."""
+    return _overall(_customer_orders(purchases))
+
+
+def aov_per_customer(purchases: DataFrame) -> DataFrame:
+    """Mean order value per customer, ranked over all customers."""
+    ranked = global_rank(_customer_orders(purchases).withColumn("avg_order_value", F.col("total") / F.col("orders")),
                          [F.desc("avg_order_value"), F.asc("customer_id")])
-    totals = ranked.agg(F.try_divide(F.sum("total"), F.sum("orders")).alias("overall_aov"), F.count(F.lit(1)).alias("customers"))
-    return ranked.crossJoin(F.broadcast(totals)).select(
+    return ranked.join(F.broadcast(_overall(ranked))).select(  # one row
         "customer_id", "orders", "avg_order_value", "rank", "overall_aov", "customers")
 
 

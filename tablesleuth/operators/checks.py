@@ -1,16 +1,18 @@
 """Semantic constraints: role presence, role null limits, allowed values,
 regular expressions and numeric ranges.
 
-Value checks on the same table are fused into one aggregation per table, so
-a table is scanned once however many columns and constraints apply.
+All checks of a table are compiled into one aggregate, so it is read once
+however many columns and constraints apply.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,76 +33,97 @@ def matching_columns(bundle: Bundle, table_pattern: str, column_pattern: str) ->
             if trx.match(_norm_text(t)) and crx.match(_norm_text(c))]
 
 
-def _per_column(bundle: Bundle, cols: list[tuple[str, str]], make_aggs) -> DataFrame | None:
-    """Run one fused aggregation per table; ``make_aggs(col, dtype)`` returns
-    (denominator, numerator) aggregate columns."""
-    by_table: dict[str, list[str]] = {}
-    for t, c in cols:
-        by_table.setdefault(t, []).append(c)
+@dataclass
+class Measure:
+    """A share of a column's values that a constraint limits: ``part`` of ``whole`` in percent, at most ``limit``.
+
+    A violation reads "table.column ``before`` share ``after``".
+    """
+
+    constraint: str
+    columns: list[tuple[str, str]]
+    counts: Callable[[Column, T.DataType], tuple[Column, Column]]
+    limit: float
+    before: str
+    after: str
+    order: int = 0
+
+
+def measure_columns(bundle: Bundle, measures: list[Measure]) -> DataFrame:
+    """``order``, ``constraint``, ``table``, ``column``, ``share``, ``violated`` and ``message`` for every column that
+    a measure names and that has values. All measures of a table come from one aggregate, so it is read once."""
+    by_table: dict[str, list[tuple[int, str]]] = {}
+    for k, measure in enumerate(measures):
+        for table, column in measure.columns:
+            by_table.setdefault(table, []).append((k, column))
     parts = []
-    for t, cs in by_table.items():
-        df = bundle[t]
-        aggs, structs = [], []
-        for i, c in enumerate(cs):
-            den, num = make_aggs(col_of(c), df.schema[c].dataType)
-            aggs += [den.alias(f"__d{i}"), num.alias(f"__n{i}")]
-            structs.append(F.struct(F.lit(c).alias("column"), F.col(f"__d{i}").alias("den"), F.col(f"__n{i}").alias("num")))
-        parts.append(df.agg(*aggs).select(F.lit(t).alias("table"), F.inline(F.array(*structs))))
-    return union_all(parts) if parts else None
-
-
-def _finish(per: DataFrame | None, spark, metric: str, limit: float, text: str, period: str) -> DataFrame:
-    if per is None:
-        return spark.createDataFrame([], CHECK_SCHEMA.format(metric=metric))
-    per = per.where(F.col("den") > 0).withColumn(metric, F.col("num") / F.col("den") * 100)
-    violated = F.col(metric) > limit
-    msg = F.concat(F.col("table"), F.lit("."), F.col("column"), F.lit(f" {text} "), fmt_fixed(F.col(metric), 2),
-                   F.lit(f"% exceeds allowed {limit:.2f}%{period}"))
-    return per.select("table", "column", F.col(metric).cast("double"), violated.alias("violated"),
-                      F.lit("high").alias("severity"), F.when(violated, msg).alias("message"))
+    for table, wanted in by_table.items():
+        df = bundle[table]
+        counts = [measures[k].counts(col_of(c), df.schema[c].dataType) for k, c in wanted]
+        found = df.agg(*[x.alias(f"{side}{i}") for i, pair in enumerate(counts) for side, x in zip(("whole", "part"), pair)])
+        parts.append(found.select(F.lit(table).alias("table"), F.inline(F.array(*[
+            F.struct(F.lit(k).alias("measure"), F.lit(c).alias("column"), F.col(f"whole{i}").alias("whole"), F.col(f"part{i}").alias("part"))
+            for i, (k, c) in enumerate(wanted)]))))
+    told = bundle.spark.createDataFrame([(k, m.order, m.constraint, m.limit, m.before, m.after) for k, m in enumerate(measures)],
+                                        "measure int, order int, constraint string, limit double, before string, after string")
+    if not parts:
+        return told.select("order", "constraint", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("table", "string"), ("column", "string"), ("share", "double"), ("violated", "boolean"), ("message", "string"))]).limit(0)
+    shares = union_all(parts).where("whole > 0").withColumn("share", F.col("part") / F.col("whole") * 100)
+    message = F.concat("table", F.lit("."), "column", F.lit(" "), "before", F.lit(" "), fmt_fixed(F.col("share"), 2), "after")
+    violated = F.col("share") > F.col("limit")
+    return shares.join(F.broadcast(told), "measure").select(
+        "order", "constraint", "table", "column", "share", violated.alias("violated"), F.when(violated, message).alias("message"))
 
 
-def check_allowed_values(bundle: Bundle, rule: dict[str, Any]) -> DataFrame:
-    allowed = [str(v) for v in rule.get("values", [])]
-    cols = matching_columns(bundle, rule.get("table_pattern", "*"), rule.get("column_pattern", "*"))
+def _value_measure(bundle: Bundle, rule: dict[str, Any], order: int = 0) -> Measure:
+    """The measure of a constraint on the values of columns."""
+    columns = matching_columns(bundle, rule.get("table_pattern", "*"), rule.get("column_pattern", "*"))
+    kind, name = rule["type"], rule.get("name", "")
+    if kind == "column_range":
+        low, high, limit = float(rule["min"]), float(rule["max"]), float(rule.get("max_out_of_range_percent", 0.0))
 
-    def aggs(c, dt):
-        s = string_form(c, dt)
-        return F.count(c), F.count_if(s.isNotNull() & ~s.isin(*allowed))
+        def outside(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
+            x = c.cast("double") if isinstance(dtype, T.NumericType) else parse_number(string_form(c, dtype))
+            return F.count(x), F.count_if(x.isNotNull() & ~F.isnan(x) & ((x < low) | (x > high)))
 
-    return _finish(_per_column(bundle, cols, aggs), bundle.spark, "invalid_percent",
-                   float(rule.get("max_invalid_percent", 0.0)), "invalid value ratio", ".")
+        return Measure(name, columns, outside, limit, "out-of-range ratio", f"% exceeds allowed {limit:.2f}%", order)
+    if kind == "column_regex":
+        fits, limit, text = (lambda s: s.rlike(f"(?U)^(?:{rule['regex']})")), rule.get("max_mismatch_percent", 0.0), "regex mismatch"
+    else:
+        allowed = [str(v) for v in rule.get("values", [])]
+        fits, limit, text = (lambda s: s.isin(*allowed)), rule.get("max_invalid_percent", 0.0), "invalid value ratio"
+    return Measure(name, columns, lambda c, dtype: (F.count(c), F.count_if(~fits(string_form(c, dtype)))), float(limit), text,
+                   f"% exceeds allowed {float(limit):.2f}%.", order)
 
 
-def check_regex(bundle: Bundle, rule: dict[str, Any]) -> DataFrame:
-    pattern = str(rule.get("regex", ""))
+def _checked(bundle: Bundle, rule: dict[str, Any], kind: str, metric: str) -> DataFrame:
+    found = measure_columns(bundle, [_value_measure(bundle, rule | {"type": kind})])
+    return found.select("table", "column", F.col("share").alias(metric), "violated", F.lit("high").alias("severity"), "message")
+
+
+def check_allowed_values(bundle: Bundle, rule: dict[str, Any]) -> DataFrame:
+    return _checked(bundle, rule, "allowed_values", "invalid_percent")
+
+
+def _broken_regex(rule: dict[str, Any]) -> str | None:
+    """What is wrong with the pattern of ``rule``, if anything."""
     try:
-        re.compile(pattern)
+        re.compile(str(rule.get("regex", "")))
     except re.error:
-        return bundle.spark.createDataFrame(
-            [(None, None, None, True, "warning", f"Invalid regex in semantic constraint: {pattern}")],
-            CHECK_SCHEMA.format(metric="mismatch_percent"))
-    java_rx = "(?U)^(?:" + pattern + ")"
-    cols = matching_columns(bundle, rule.get("table_pattern", "*"), rule.get("column_pattern", "*"))
+        return f"Invalid regex in semantic constraint: {rule['regex']}"
+    return None
 
-    def aggs(c, dt):
-        s = string_form(c, dt)
-        return F.count(c), F.count_if(s.isNotNull() & ~s.rlike(java_rx))
 
-    return _finish(_per_column(bundle, cols, aggs), bundle.spark, "mismatch_percent",
-                   float(rule.get("max_mismatch_percent", 0.0)), "regex mismatch", ".")
+def check_regex(bundle: Bundle, rule: dict[str, Any]) -> DataFrame:
+    broken = _broken_regex(rule)
+    if broken:
+        return bundle.spark.createDataFrame([(None, None, None, True, "warning", broken)], CHECK_SCHEMA.format(metric="mismatch_percent"))
+    return _checked(bundle, rule | {"regex": str(rule.get("regex", ""))}, "column_regex", "mismatch_percent")
 
 
 def check_range(bundle: Bundle, rule: dict[str, Any]) -> DataFrame:
-    lo, hi = float(rule.get("min")), float(rule.get("max"))
-    cols = matching_columns(bundle, rule.get("table_pattern", "*"), rule.get("column_pattern", "*"))
-
-    def aggs(c, dt):
-        x = c.cast("double") if isinstance(dt, T.NumericType) else parse_number(string_form(c, dt))
-        return F.count(x), F.count_if(x.isNotNull() & ~F.isnan(x) & ((x < lo) | (x > hi)))
-
-    return _finish(_per_column(bundle, cols, aggs), bundle.spark, "out_percent",
-                   float(rule.get("max_out_of_range_percent", 0.0)), "out-of-range ratio", "")
+    return _checked(bundle, rule, "column_range", "out_percent")
 
 
 def check_role_nulls(roles: DataFrame, null_profile: DataFrame, role: str = "business_key",
@@ -125,29 +148,35 @@ def check_role_presence(roles: DataFrame, role: str = "event_time", min_columns:
                     F.lit("warning").alias("severity"), F.when(violated, msg).alias("message"))
 
 
-def constraint_violations(bundle: Bundle, roles: DataFrame, null_profile: DataFrame,
-                          config: dict[str, Any] | None = None) -> DataFrame:
-    """Violated rows of every configured constraint, in configuration order."""
+VIOLATIONS = "constraint string, table string, column string, severity string, message string"
+
+
+def constraint_violations(bundle: Bundle, roles: DataFrame, config: dict[str, Any] | None = None) -> DataFrame:
+    """Violated rows of every configured constraint, in configuration order.
+
+    The constraints are compiled into measures first, so each table is read once, however many
+    constraints and columns there are. Null limits of a role apply to the columns in that role.
+    """
     config = config or default_config()
-    parts = []
-    for i, rule in enumerate(config.get("constraints", [])):
-        kind = rule.get("type")
+    in_role: dict[str, list[tuple[str, str]]] = {}
+    for r in roles.collect():  # one row per column
+        in_role.setdefault(r["role"], []).append((r["table"], r["column"]))
+    measures, told = [], []
+    for k, rule in enumerate(config.get("constraints", [])):
+        kind, name, role = rule.get("type"), rule["name"], rule.get("role")
         if kind == "role_null_threshold":
-            df = check_role_nulls(roles, null_profile, rule["role"], float(rule.get("max_null_percent", 0.0)))
+            limit = float(rule.get("max_null_percent", 0.0))
+            nulls = lambda c, dtype: (F.count(F.lit(1)), F.count_if(c.isNull()))
+            measures.append(Measure(name, in_role.get(role, []), nulls, limit, "has", f"% nulls for role '{role}' (max {limit:.2f}%).", k))
         elif kind == "role_presence":
-            df = check_role_presence(roles, rule["role"], int(rule.get("min_columns", 1)), rule["name"]) \
-                .select(F.lit(None).cast("string").alias("table"), F.lit(None).cast("string").alias("column"),
-                        "violated", "severity", "message")
-        elif kind == "column_regex":
-            df = check_regex(bundle, rule)
-        elif kind == "allowed_values":
-            df = check_allowed_values(bundle, rule)
-        elif kind == "column_range":
-            df = check_range(bundle, rule)
-        else:
-            continue
-        parts.append(df.where(F.col("violated")).select(
-            F.lit(rule["name"]).alias("constraint"), "table", "column", "severity", "message", F.lit(i).alias("__o")))
-    if not parts:
-        return bundle.spark.createDataFrame([], "constraint string, table string, column string, severity string, message string")
-    return union_all(parts).orderBy("__o", "table", "column").drop("__o")
+            found, least = len(in_role.get(role, [])), int(rule.get("min_columns", 1))
+            if found < least:
+                told.append((k, name, None, None, "warning", f"Role '{role}' appears in {found} columns, below required minimum {least}."))
+        elif kind == "column_regex" and _broken_regex(rule):
+            told.append((k, name, None, None, "warning", _broken_regex(rule)))
+        elif kind in ("column_regex", "allowed_values", "column_range"):
+            measures.append(_value_measure(bundle, rule, k))
+    violated = measure_columns(bundle, measures).where("violated").select(
+        "order", "constraint", "table", "column", F.lit("high").alias("severity"), "message")
+    known = bundle.spark.createDataFrame(told, f"order int, {VIOLATIONS}")
+    return violated.union(known).orderBy("order", "table", "column").drop("order")

@@ -11,6 +11,7 @@ from ..bundle import Bundle
 from ..functions.names import is_id_like
 from ..functions.text import is_integral_type, key_text
 from .frames import col_of, union_all
+from .profile import distinct_counts
 
 
 def _id_like(name: str) -> bool:
@@ -131,7 +132,8 @@ def primary_keys(stats: DataFrame, composite: DataFrame) -> DataFrame:
 def duplicate_keys(bundle: Bundle, stats: DataFrame, pk: DataFrame) -> DataFrame:
     """Repeated values per key column (NULL counts as one value), plus the
     repeated combinations of a composite key."""
-    s = stats.select("table", "column", "rows", "nulls", "distinct_values")
+    exact = distinct_counts(bundle, [(r["table"], r["column"]) for r in pk.select("table", "column").collect()])
+    s = stats.select("table", "column", "rows", "nulls").join(exact, ["table", "column"], "left").fillna(0, "distinct_values")
     single = pk.join(s, ["table", "column"]).select(
         "table", F.array("column").alias("key_columns"), F.lit("column").alias("kind"), "rows",
         (F.col("rows") - F.col("distinct_values") - F.when(F.col("nulls") > 0, 1).otherwise(0)).alias("duplicates"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,3 +62,17 @@ def metric_null_ratio(null_profile: DataFrame) -> DataFrame:
         F.when(ok, F.round(F.col("null_cells") / F.col("total_cells"), 6)).alias("value"),
         F.when(ok, "ok").otherwise("warning").alias("status"),
         F.when(ok, "").otherwise("Ratio metric references unsupported numerator/denominator or zero denominator.").alias("note"))
+
+
+def configured_metrics(bundle: Bundle, config: dict[str, Any], row_counts: DataFrame, null_profile: DataFrame) -> DataFrame:
+    """``name``, ``kind``, ``value``, ``status`` and ``note`` of every metric of the configuration."""
+    found = []
+    for metric in config["metrics"]:
+        if metric["kind"] == "count_rows":
+            rows = metric_rows(row_counts)
+        elif metric["kind"] == "sum":
+            rows = metric_sum(bundle, tuple(metric.get("column_hints", MONEY_HINTS)))
+        else:
+            rows = metric_null_ratio(null_profile)
+        found.append(rows.select(F.lit(metric["name"]).alias("name"), "kind", "value", "status", "note"))
+    return union_all(found) if found else bundle.spark.createDataFrame([], "name string, kind string, value double, status string, note string")

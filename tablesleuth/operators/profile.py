@@ -11,6 +11,8 @@ column.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -159,25 +161,43 @@ def column_stats(bundle: Bundle, freq: DataFrame | None = None) -> DataFrame:
     )
 
 
-def column_counts(bundle: Bundle, freq: DataFrame | None = None) -> DataFrame:
-    """Rows, non-null, null and distinct counts per column: the part of the
-    profile that key discovery needs, without value classes or samples."""
-    freq = freq if freq is not None else value_frequencies(bundle)
-    agg = freq.groupBy("table", "position").agg(
-        F.sum("cnt").alias("rows"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).alias("non_null"),
-        F.count("value").alias("distinct_values"),
-    )
-    rows = agg.groupBy("table").agg(F.max("rows").alias("table_rows"))
-    out = bundle.catalog().join(F.broadcast(agg), ["table", "position"], "left").join(F.broadcast(rows), "table", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "table", "table_order", "column", "position", "dtype",
-        F.coalesce("table_rows", zero).alias("rows"),
-        F.coalesce("non_null", zero).cast("bigint").alias("non_null"),
-        (F.coalesce("table_rows", zero) - F.coalesce("non_null", zero)).cast("bigint").alias("nulls"),
-        F.coalesce("distinct_values", zero).alias("distinct_values"),
-    )
+#: Relative error of distinct estimates, and the share of distinct values from which a column is counted exactly.
+ESTIMATE_ERROR, NEARLY_UNIQUE = 0.02, 0.9
+
+
+def _cells(bundle: Bundle, columns: list[tuple[str, str]]) -> DataFrame:
+    """Two 64-bit hashes of every cell in ``columns``, null for null: ``table``, ``column``, ``one``, ``two``."""
+    parts = []
+    for table in dict.fromkeys(t for t, _ in columns):
+        cells = [F.struct(F.lit(c).alias("column"), *[F.when(col_of(c).isNotNull(), F.xxhash64(F.lit(salt), col_of(c))).alias(name)
+                                                      for salt, name in enumerate(("one", "two"))]) for t, c in columns if t == table]
+        parts.append(bundle[table].select(F.lit(table).alias("table"), F.inline(F.array(*cells))))
+    return union_all(parts) if parts else bundle.spark.createDataFrame([], "table string, column string, one long, two long")
+
+
+def distinct_counts(bundle: Bundle, columns: list[tuple[str, str]]) -> DataFrame:
+    """Exact number of different non-null values of ``columns``; hashes are shuffled instead of the values."""
+    different = _cells(bundle, columns).where("one is not null").groupBy("table", "column", "one", "two").count()
+    return different.groupBy("table", "column").agg(F.count(F.lit(1)).alias("distinct_values"))
+
+
+def column_counts(bundle: Bundle) -> DataFrame:
+    """Rows, non-null, null and distinct counts per column, for the search for keys.
+
+    A sketch of each column estimates its distinct values without a shuffle of values. Only columns that may be
+    unique are counted exactly. For the others ``distinct_values`` is the estimate, always below ``non_null``.
+    """
+    catalog = bundle.catalog()
+    rough = catalog.join(F.broadcast(_cells(bundle, [(t, c) for t, _, c, _, _ in bundle.schema_rows()]).groupBy("table", "column").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("one").alias("non_null"),
+        F.approx_count_distinct("one", ESTIMATE_ERROR).alias("estimate"))), ["table", "column"], "left").fillna(0)
+    rough = bundle.spark.createDataFrame(rough.collect(), rough.schema)  # one row per column
+    nearly_unique = rough.where(F.col("estimate") >= NEARLY_UNIQUE * F.col("non_null")).select("table", "column").collect()
+    exact = distinct_counts(bundle, [tuple(r) for r in nearly_unique])
+    estimate = F.least("estimate", F.greatest(F.col("non_null") - 1, F.lit(0)))
+    return rough.join(F.broadcast(exact), ["table", "column"], "left").select(
+        "table", "table_order", "column", "position", "dtype", "rows", "non_null", (F.col("rows") - F.col("non_null")).alias("nulls"),
+        F.coalesce("distinct_values", estimate).alias("distinct_values"))
 
 
 def column_unique_profile(stats: DataFrame) -> DataFrame:
@@ -243,50 +263,51 @@ def sample_values(bundle: Bundle, freq: DataFrame | None = None, k: int = 3) ->
     )
 
 
-def numeric_histogram(bundle: Bundle, freq: DataFrame | None = None, bins: int = 12) -> DataFrame:
-    """Equal-width histogram of numeric columns, empty bins included; last bin closed."""
-    numeric = [(t, p) for (t, _, _, p, d) in bundle.schema_rows()
-               if any(k in d for k in ("int", "double", "float", "decimal")) and "interval" not in d]
-    if not numeric:
-        return bundle.spark.createDataFrame([], "table string, column string, bin int, lower double, upper double, count bigint")
-    wanted = bundle.spark.createDataFrame(numeric, "table string, position int")
-    freq = freq if freq is not None else value_frequencies(bundle)
-    vals = (
-        freq.join(F.broadcast(wanted), ["table", "position"], "left_semi")
-        .where(F.col("value").isNotNull())
-        .select("table", "position", F.col("value").try_cast("double").alias("x"), "cnt")
-        .where(~F.isnan("x"))
-    )
-    bounds = vals.groupBy("table", "position").agg(
-        F.min("x").alias("mn"), F.max("x").alias("mx"),
-        F.max(F.when(F.abs("x") == float("inf"), 1).otherwise(0)).alias("has_inf"),
-    ).where(F.col("has_inf") == 0)
-    bounds = bounds.select(
-        "table", "position",
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    binned = (
-        vals.join(F.broadcast(bounds), ["table", "position"])
-        .select("table", "position", F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("int").alias("bin"), "cnt")
-        .groupBy("table", "position", "bin").agg(F.sum("cnt").alias("count"))
-    )
-    grid = bounds.select("table", "position", "lo", "hi", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    cat = bundle.catalog().select("table", "position", "column")
-    out = grid.join(binned, ["table", "position", "bin"], "left").join(F.broadcast(cat), ["table", "position"])
-    return out.select(
-        "table", "column", "bin",
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
-        F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-    )
+HISTOGRAM_SCHEMA = "table string, column string, bin int, lower double, upper double, count bigint"
+
+
+def numeric_histogram(bundle: Bundle, bins: int = 12) -> DataFrame:
+    """Equal-width histogram of numeric columns, empty bins included; last bin closed.
+
+    Least and greatest values come first, from one aggregate per table. With these known every
+    task counts its own bins, so only ``bins`` rows per task and column are shuffled.
+    """
+    grid, parts = [], []
+    for table, df in bundle.tables.items():
+        values = {f.name: F.nanvl(col_of(f.name).cast("double"), F.lit(None).cast("double"))
+                  for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
+        if not values:
+            continue
+        ends = df.agg(*[end(x) for x in values.values() for end in (F.min, F.max)]).first()
+        binned = []
+        for (column, x), low, high in zip(values.items(), ends[::2], ends[1::2]):
+            if low is None or math.isinf(low) or math.isinf(high):
+                continue
+            low, high = (low - 0.5, high + 0.5) if low == high else (low, high)
+            width = (high - low) / bins
+            grid += [(table, column, k, low + k * width, high if k == bins - 1 else low + (k + 1) * width) for k in range(bins)]
+            binned.append(F.struct(F.lit(column).alias("column"),
+                                   F.when(x.isNotNull(), F.least(F.floor((x - low) / width), F.lit(bins - 1))).cast("int").alias("bin")))
+        if binned:
+            parts.append(df.select(F.lit(table).alias("table"), F.inline(F.array(*binned))))
+    if not parts:
+        return bundle.spark.createDataFrame([], HISTOGRAM_SCHEMA)
+    counted = union_all(parts).where("bin is not null").groupBy("table", "column", "bin").agg(F.count(F.lit(1)).alias("count"))
+    edges = bundle.spark.createDataFrame(grid, "table string, column string, bin int, lower double, upper double")
+    return edges.join(counted, ["table", "column", "bin"], "left").fillna(0, "count")
 
 
 def duplicate_rows(bundle: Bundle) -> DataFrame:
-    """Exact repeated rows per table (NULL equals NULL, NaN equals NaN)."""
+    """Exact repeated rows per table (NULL equals NULL, NaN equals NaN).
+
+    Rows are told apart by two 64-bit hashes of all their cells, so only these are shuffled.
+    """
     parts = []
     for name, df in bundle.tables.items():
-        g = df.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+        cells = [col_of(c) for c in df.columns]
+        empty = F.array(*[c.isNull() for c in cells])
+        hashes = [F.xxhash64(F.lit(salt), empty, *cells) for salt in (1, 2)]
+        g = df.groupBy(*hashes).agg(F.count(F.lit(1)).alias("n"))
         parts.append(g.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..bundle import Bundle
 from ..functions.names import entity_core, is_link_like, link_suffix, link_token, singular, table_aliases
 from ..functions.text import key_text
+from ..session import written
 from .frames import col_of, union_all
 from .keys import _link_like, key_text_long
 
@@ -86,31 +87,30 @@ def fk_overlap(bundle: Bundle, keys: KeyTexts) -> DataFrame:
     )
 
 
-def sampled_overlap(bundle: Bundle, keys: KeyTexts, target: int = 15000, seed: int = 42) -> DataFrame:
-    """Containment estimated from a value sample both sides share: a text is kept
-    when its hash falls under a per-child threshold, so parent and child keep
-    the same texts and columns with at most ``target`` texts stay exact."""
-    spark = bundle.spark
-    texts = keys.texts
-    child_meta = spark.createDataFrame(keys.link_cols or [], "child_table string, child_column string")
-    parent_meta = spark.createDataFrame(keys.pk_cols or [], "parent_table string, parent_column string")
-    h = F.pmod(F.xxhash64(F.col("key_text"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    c = texts.select(F.col("table").alias("child_table"), F.col("column").alias("child_column"), "key_text") \
-        .join(F.broadcast(child_meta), ["child_table", "child_column"], "left_semi").withColumn("h", h)
-    n = c.groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("child_distinct"))
-    rate = n.withColumn("rate", F.least(F.lit(1.0), F.lit(float(target)) / F.col("child_distinct")))
-    kept = c.join(F.broadcast(rate), ["child_table", "child_column"]).where(
-        (F.col("rate") >= 1.0) | (F.col("h") < F.col("rate")))
-    p = texts.select(F.col("table").alias("parent_table"), F.col("column").alias("parent_column"), "key_text") \
-        .join(F.broadcast(parent_meta), ["parent_table", "parent_column"], "left_semi")
-    matched = kept.join(p, "key_text").where(F.col("child_table") != F.col("parent_table")) \
-        .groupBy(*REL_SCHEMA).agg(F.count(F.lit(1)).alias("m"))
-    ks = kept.groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("sampled_child"))
-    pairs = child_meta.join(ks, ["child_table", "child_column"]).crossJoin(parent_meta) \
-        .where(F.col("child_table") != F.col("parent_table"))
-    out = pairs.join(matched, list(REL_SCHEMA), "left")
-    return out.select(*REL_SCHEMA, "sampled_child",
-                      (F.coalesce("m", F.lit(0)) / F.greatest("sampled_child", F.lit(1))).alias("overlap_estimate"))
+def sampled_overlap(bundle: Bundle, keys: list[tuple[str, str]], target: int = 15000, error: float = 0.01) -> DataFrame:
+    """Containment of link columns in the columns ``keys``, estimated from a sample of key texts.
+
+    A text is in the sample of its column when its hash is below a limit, whichever row or table it stands in. The limit
+    follows from an estimate of the distinct texts, so tasks drop the others before any shuffle, and columns with at most
+    ``target`` texts keep all. The samples, about ``target`` hashes for each link column, go to every task that reads keys.
+    """
+    hashed = lambda columns: key_text_long(bundle, columns).select("table", "column", F.xxhash64("key_text").alias("h"))
+    links = [(t, c) for t, _, c, _, _ in bundle.schema_rows() if _link_like(c)]
+    texts = hashed(links)
+    sizes = texts.groupBy("table", "column").agg(F.approx_count_distinct("h", error).alias("n"))
+    # columns of up to target texts are estimated at most some standard errors above that
+    share = F.when(F.col("n") <= target * (1 + 5 * error), 1.0).otherwise(target / F.col("n"))
+    kept = (texts.join(F.broadcast(sizes.select("table", "column", share.alias("share"))), ["table", "column"])
+            .where(F.pmod("h", F.lit(1 << 30)) < F.col("share") * (1 << 30)).select("table", "column", "h").distinct())
+    kept = written(kept.select(F.col("table").alias("child_table"), F.col("column").alias("child_column"), "h"))
+    sampled = kept.groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("sampled_child"))
+    found = (hashed(keys).select(F.col("table").alias("parent_table"), F.col("column").alias("parent_column"), "h")
+             .join(F.broadcast(kept), "h").where("child_table != parent_table").distinct()
+             .groupBy(*REL_SCHEMA).agg(F.count(F.lit(1)).alias("found")))
+    parents = bundle.spark.createDataFrame(keys, "parent_table string, parent_column string")
+    pairs = sampled.join(F.broadcast(parents), F.col("child_table") != F.col("parent_table"))
+    return pairs.join(found, list(REL_SCHEMA), "left").select(
+        *REL_SCHEMA, "sampled_child", (F.coalesce("found", F.lit(0)) / F.col("sampled_child")).alias("overlap_estimate"))
 
 
 def fk_candidates(catalog: DataFrame, pk: DataFrame, stats: DataFrame, overlap: DataFrame) -> DataFrame:

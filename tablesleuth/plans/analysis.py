@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..bundle import Bundle
 from ..config import default_config
+from ..operators import checks as C
 from ..operators import keys as K
 from ..operators import profile as P
 from ..operators import quality as Q
@@ -61,6 +62,19 @@ class BundleAnalysis:
             df.unpersist()
         self._persisted.clear()
 
+    def under(self, config: dict[str, Any]) -> "BundleAnalysis":
+        """This analysis under another configuration. What the tables alone decide (profiles and keys) is kept,
+        and the cadence of all time columns of both is measured once."""
+        other = BundleAnalysis(self.bundle, config, self.expected_gap_days, self.persist_large, self.full_profile)
+        for name in ("stats", "composite", "pk"):
+            other.__dict__[name] = getattr(self, name)
+        columns = list(dict.fromkeys(self.time_columns + other.time_columns))
+        measured = self._small(TM.temporal_adjustment(self.bundle, columns, self.expected_gap_days))
+        for one in (self, other):
+            own = self.spark.createDataFrame(one.time_columns, "table string, column string")
+            one.__dict__["temporal"] = measured.join(own, ["table", "column"], "left_semi")
+        return other
+
     # -- catalog-level -------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
@@ -106,12 +120,12 @@ class BundleAnalysis:
 
     @cached_property
     def counts(self) -> DataFrame:
-        """Row, null and distinct counts per column; read off the full profile
-        when this run already built it, else computed without value classes."""
+        """Row, null and distinct counts per column; read off the full profile when this
+        run already built it, else exact only for columns that may be keys."""
         if self.full_profile or "stats" in self.__dict__:
             return self.stats.select("table", "table_order", "column", "position", "dtype", "rows", "non_null",
                                      "nulls", "distinct_values")
-        return self._small(P.column_counts(self.bundle, self.freq))
+        return self._small(P.column_counts(self.bundle))
 
     @cached_property
     def row_counts(self) -> DataFrame:
@@ -194,6 +208,10 @@ class BundleAnalysis:
     def quality(self) -> DataFrame:
         return self._small(Q.table_quality(self.types, self.consistency, self.temporal, self.tables))
 
+    @cached_property
+    def violations(self) -> DataFrame:
+        return self._small(C.constraint_violations(self.bundle, self.roles, self.config))
+
     @cached_property
     def issues(self) -> DataFrame:
         stats = self.stats

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..bundle import RETAIL_TABLES, Bundle
-from ..config import QUANTITY_RANGE_CONSTRAINT, default_config, save_config, validate_config
+from ..config import QUANTITY_RANGE_CONSTRAINT, default_config, load_config, merged_config, save_config, validate_config
 from ..operators import audit as AU
 from ..operators import business as B
 from ..operators import checks as C
@@ -36,6 +36,7 @@ from ..operators.frames import union_all
 from ..session import checkpoint_dir
 from ..sources import jdbc as JD
 from ..streaming import monitors as ST
+from . import mailbox as MB
 from . import questions as QS
 from .analysis import BundleAnalysis
 
@@ -227,7 +228,7 @@ def fk_overlap(spark, path):
 
 def sampled_overlap(spark, path):
     a = _analysis(spark, path)
-    return R.sampled_overlap(a.bundle, a.key_texts)
+    return R.sampled_overlap(a.bundle, a.pk_rows)
 
 
 def foreign_keys(spark, path):
@@ -358,7 +359,7 @@ def check_range(spark, path):
 
 def constraint_violations(spark, path):
     b = _bundle(spark, path)
-    return C.constraint_violations(b, S.column_roles(b.catalog()), P.column_null_profile(b))
+    return C.constraint_violations(b, S.column_roles(b.catalog()))
 
 
 def metric_rows(spark, path):
@@ -397,7 +398,7 @@ def current_run_summary(spark, path) -> DataFrame:
     b = _bundle(spark, path)
     cat = b.catalog()
     roles = S.column_roles(cat)
-    viol = C.constraint_violations(b, roles, P.column_null_profile(b))
+    viol = C.constraint_violations(b, roles)
     amb = S.role_ambiguities(S.role_suggestions(cat))
     return H.run_summary(roles, viol, amb)
 
@@ -543,6 +544,10 @@ def question_parameters(spark, path):
     return QS.question_parameters(_messages(spark, path))
 
 
+def answer_mailbox_questions(spark, path):
+    return MB.answer_mailbox(_bundle(spark, path), _messages(spark, path))
+
+
 def answer_record_lookups(spark, path):
     return QS.record_lookups(_bundle(spark, path), _messages(spark, path))
 
@@ -574,6 +579,45 @@ def purchase_arrival_monitor(spark, path):
     return ST.read_arrival_sink(spark, os.path.join(run, "sink"))
 
 
+# -- another configuration ---------------------------------------------------------------
+
+#: What an analyst may save: two more time columns, and limits for quantities besides the usual constraints.
+EXAMPLE_CONFIG = {
+    "column_overrides": {"inbox_messages.received_at": {"role": "event_time"}, "payments.paid_at": {"role": "event_time"}},
+    "constraints": [*default_config()["constraints"], QUANTITY_RANGE_CONSTRAINT],
+}
+
+
+def reanalyze_with_configuration(spark, path, configuration: str | None = None):
+    """What the overrides and constraints of a saved configuration change for every table.
+
+    ``configuration`` is a JSON file whose parts go on top of the default configuration; without one,
+    EXAMPLE_CONFIG is saved and used. The metrics it names are written to the output folder. If it has
+    faults, these are written instead, and there are no rows.
+    """
+    out = _run_dir(spark, "reanalysis")
+    if configuration is None:
+        configuration = os.path.join(out, "configuration.json")
+        save_config(spark, EXAMPLE_CONFIG, configuration)
+    saved = load_config(spark, configuration)
+    errors = validate_config(merged_config(saved) if isinstance(saved, dict) else saved)
+    figures = ("event_time_columns", "quality_score", "issues", "violations")
+    if errors:
+        spark.createDataFrame([(e,) for e in errors], "error string").coalesce(1).write.json(os.path.join(out, "errors"))
+        kinds = ", ".join(f"{f}_{when} {'double' if f == 'quality_score' else 'bigint'}" for f in figures for when in ("before", "after"))
+        return spark.createDataFrame([], f"table string, {kinds}")
+    before = _analysis(spark, path, full=True)
+    after = before.under(merged_config(saved))
+    nulls = before.stats.select("nulls", "rows")
+    M.configured_metrics(after.bundle, after.config, after.row_counts, nulls).coalesce(1).write.json(os.path.join(out, "metrics"))
+    rows = before.tables.select("table")
+    for when, a in (("before", before), ("after", after)):
+        for name, found in (("event_time_columns", a.roles.where("role = 'event_time'")), ("issues", a.issues), ("violations", a.violations)):
+            rows = rows.join(found.groupBy("table").agg(F.count(F.lit(1)).alias(f"{name}_{when}")), "table", "left")
+        rows = rows.join(a.quality.select("table", F.col("quality_score").alias(f"quality_score_{when}")), "table")
+    return rows.fillna(0).select("table", *[f"{f}_{when}" for f in figures for when in ("before", "after")])
+
+
 # -- whole runs ---------------------------------------------------------------------
 
 def _export(a: BundleAnalysis, out: str) -> DataFrame:
@@ -606,7 +650,7 @@ def analyze_bundle(spark, path, actor: str = "Team"):
         report = _export(a, out)
         share = F.round(F.col("nulls") / F.greatest("rows", F.lit(1)) * 100, 2)
         nulls = a.stats.select("table", "column", "position", "rows", "non_null", "nulls", share.alias("null_percent"))
-        violations = _fixed(C.constraint_violations(a.bundle, a.roles, nulls))
+        violations = _fixed(C.constraint_violations(a.bundle, a.roles))
         metrics = [M.metric_rows(a.row_counts), M.metric_sum(a.bundle), M.metric_null_ratio(nulls)]
         summary = _fixed(H.run_summary(a.roles, violations, a.ambiguities))
         drift = H.append_run(summary, os.path.join(root, "semantic_history"), a.bundle["run_log"])

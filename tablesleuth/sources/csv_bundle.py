@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..bundle import Bundle
 from ..functions.text import NULL_WORDS_CSV, timestamp_text, utrim
 from ..operators.frames import col_of, union_all
+from .files import names_in
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 
@@ -55,7 +56,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> Bundle:
     """Every ``*.csv`` entry of a folder as a table named by its lower-cased stem,
     all columns as text with null words cleaned."""
     tables = {}
-    for entry in sorted(os.listdir(folder)):
+    for entry in names_in(spark, folder):
         if not entry.lower().endswith(".csv"):
             continue
         name = entry[:-4].lower()
@@ -86,25 +87,3 @@ def infer_types(bundle: Bundle) -> DataFrame:
         parts.append(df.agg(*aggs).select(F.lit(name).alias("table"), F.col("__rows").alias("rows"), F.inline(F.array(*structs))))
     return union_all(parts).select("table", "column", F.col("column_position").cast("int"), "rows", "null_cells",
                                    "inferred_type")
-
-
-def typed_bundle(bundle: Bundle, types: DataFrame) -> Bundle:
-    """Cast each text column to its inferred type (types collected per column:
-    catalog-sized metadata)."""
-    kinds = {(r["table"], r["column"]): r["inferred_type"] for r in types.select("table", "column", "inferred_type").collect()}
-    out = {}
-    for name, df in bundle.tables.items():
-        cols = []
-        for c in df.columns:
-            k = kinds.get((name, c), "string")
-            v = utrim(col_of(c))
-            if k == "bigint":
-                cols.append(v.try_cast("bigint").alias(c))
-            elif k == "double":
-                cols.append(v.try_cast("double").alias(c))
-            elif k == "timestamp":
-                cols.append(v.try_cast("timestamp_ntz").alias(c))
-            else:
-                cols.append(col_of(c))
-        out[name] = df.select(*cols)
-    return Bundle(bundle.spark, out)

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, in ascending order."""
+    located, system = _located(spark, folder)
+    return sorted(status.getPath().getName() for status in system.listStatus(located))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Writes ``text`` to the file ``path``, in place of what it held."""
     located, system = _located(spark, path)

@@ -38,7 +38,7 @@ def test_sampled_overlap_is_exact_for_small_columns(spark, sf_small):
     exact = {(r["child_table"], r["child_column"], r["parent_table"], r["parent_column"]): r["overlap"]
              for r in a.overlap.collect()}
     est = {(r["child_table"], r["child_column"], r["parent_table"], r["parent_column"]): r["overlap_estimate"]
-           for r in R.sampled_overlap(a.bundle, a.key_texts).collect()}
+           for r in R.sampled_overlap(a.bundle, a.pk_rows).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - exact[k]) < 1e-12 for k in est)
 

@@ -63,6 +63,17 @@ def test_configuration_faults():
     assert len(validate_config(wrong)) == 4
 
 
+def test_guard_sees_through_aliases_and_names(spark, sf_small):
+    b = Bundle.from_parquet(spark, sf_small)
+    spark.range(3).createOrReplaceTempView("kept_secret")
+    file = f"{sf_small}/orders.parquet"
+    for bad in (f"select * from parquet.`{file}` as `parquet.{file}`", "select * from kept_secret as kept_secret",
+                "select * from kept_secret where exists (with kept_secret as (select 1) select * from kept_secret)"):
+        assert Q.guarded_select(b, bad).rows is None, bad
+    good = Q.guarded_select(b, "select p.store_id from (select * from purchases) p join stores s on p.store_id = s.store_id")
+    assert good.rows.count() == 50
+
+
 def test_mailbox_stream_equals_batch_and_survives_restart(spark, sf_small, tmp_path):
     src_dir = tmp_path / "src"
     msgs = spark.read.parquet(os.path.join(sf_small, "inbox_messages.parquet"))
