@@ -19,6 +19,7 @@ the length of a suffix, so only one in about thirty is sorted:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -146,7 +147,8 @@ def _first_places(windows: np.ndarray, place: np.ndarray) -> np.ndarray:
 
 
 def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of one bucket, as spans, and the first places of windows whose anchor may stand in others too."""
+    """Repeated windows of one bucket, as spans, and with their text those
+    that repeat nothing here, but whose anchor may stand in other buckets too."""
     table = pa.Table.from_batches(batches, pa.schema([("suffix", pa.binary()), ("before", pa.binary()),
                                                       ("key", pa.int64()), ("start", pa.int64())]))
     if not len(table):
@@ -184,16 +186,26 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rank = np.empty(len(at), np.int64)
         rank[np.lexsort([places, keys])] = np.arange(len(at))
         repeated = _first_places(windows, rank)
-        opens = np.flatnonzero(repeated & ~np.append(False, repeated[:-1] & (inner[1:] > 0)))
-        closes = np.flatnonzero(repeated & ~np.append(repeated[1:] & (inner[1:] > 0), False))
-        yield pa.record_batch([keys[opens], places[opens], places[closes], pa.nulls(len(opens), pa.binary())],
-                              ["key", "first", "last", "window"])
-        if is_open:
-            left = np.flatnonzero(~repeated)
-            for some in np.array_split(left, len(left) // 20_000 + 1):
-                content = pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(LENGTH), len(some), [None, pa.py_buffer(windows[some].tobytes())]).cast(pa.binary())
-                yield pa.record_batch([keys[some], places[some], places[some], content], ["key", "first", "last", "window"])
+        for wanted in (True, False) if is_open else (True,):
+            inside = repeated == wanted
+            opens = np.flatnonzero(inside & ~np.append(False, inside[:-1] & (inner[1:] > 0)))
+            closes = np.flatnonzero(inside & ~np.append(inside[1:] & (inner[1:] > 0), False))
+            content = [None] * len(opens) if wanted else [
+                text[a:b + LENGTH].tobytes() for a, b in zip(at[opens], at[closes], strict=True)]
+            yield pa.record_batch([keys[opens], places[opens], places[closes], pa.array(content, pa.binary())],
+                                  ["key", "first", "last", "text"])
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of every window in the spans that buckets left open."""
+    for batch in batches:
+        found = [(key, first + k, blake2b(text[k:k + LENGTH], digest_size=16).digest())
+                 for key, first, text in zip(*(batch[c].to_pylist() for c in ("key", "first", "text")), strict=True)
+                 for k in range(len(text) - LENGTH + 1)]
+        for k in range(0, len(found), SORTED_WINDOWS):
+            columns = zip(*found[k:k + SORTED_WINDOWS], strict=True)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)],
+                                  ["key", "first", "window"])
 
 
 def _differing_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -220,12 +232,12 @@ def _differing_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
                       .mapInArrow(cut, "suffix binary, before binary, key long, start long"))
     buckets = suffixes.count() // BUCKET_ROWS + 1
     compared = stored(suffixes.repartitionByRange(buckets, "suffix", "key", "start")
-                      .mapInArrow(_compare_bucket, f"{SPANS}, window binary")
-                      .withColumn("window", F.unhex(F.md5("window"))))
-    is_open = compared.where("window is not null")
-    least = is_open.groupBy("window").agg(F.min(F.struct("key", "first")).alias("least"), F.count("*").alias("n")).where("n > 1")
-    late = is_open.join(least, "window").where(F.struct("key", "first") > F.col("least"))
-    return compared.where("window is null").drop("window").union(late.select("key", "first", "last"))
+                      .mapInArrow(_compare_bucket, f"{SPANS}, text binary"))
+    windows = (compared.where("text is not null").select("key", "first", "text").repartition("key", "first")
+               .mapInArrow(_digests, "key long, first long, window binary"))
+    least = windows.groupBy("window").agg(F.min(F.struct("key", "first")).alias("least"), F.count("*").alias("n")).where("n > 1")
+    late = windows.join(least, "window").where(F.struct("key", "first") > F.col("least"))
+    return compared.where("text is null").drop("text").union(late.select("key", "first", F.col("first").alias("last")))
 
 
 def _repeated_windows(docs: DataFrame) -> DataFrame:
