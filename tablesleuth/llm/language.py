@@ -116,7 +116,7 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 5000) -> LanguageF
     At most about ``docs_per_language`` texts of each language are read, chosen
     by a hash of ``doc_id``. Rows without text or language teach nothing.
     """
-    docs = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    docs = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     spark = docs.sparkSession
     shares = spark.createDataFrame([(lang, docs_per_language / n) for lang, n in counts.items()],
@@ -158,12 +158,12 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
         predict, "doc_id long, lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageFilter, least_score: float = 0.3,
-                         short: int = 40) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model: LanguageFilter, least_score: float = 0.3) -> DataFrame:
     """Rows of ``docs`` whose text has letters and at least ``least_score`` of its n-grams in one language.
 
-    Texts under ``short`` bytes have too few n-grams for that and only need a letter,
-    and so do all texts when ``model`` knows no language, as when no document names its own.
+    Chance moves the share of a text of n bytes by about 1 / sqrt(n), so the bound is lower by as much: a few
+    words pass with a single known n-gram. When ``model`` knows no language, as when no
+    document names its own, all texts with letters stay.
     """
 
     if not model.languages:
@@ -173,7 +173,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageFilter, least_score: fl
         for batch in batches:
             kept = []
             for piece in pieces(batch["text"]):
-                kept += [name != UNKNOWN and (score >= least_score or size < short) for name, score, size
+                kept += [name != UNKNOWN and score >= least_score - (size or 1) ** -0.5 for name, score, size
                          in zip(*model.identify(piece), pc.binary_length(piece).to_pylist(), strict=True)]
             yield batch.filter(pa.array(kept, pa.bool_()))
 

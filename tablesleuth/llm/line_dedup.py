@@ -17,8 +17,9 @@ from tablesleuth.llm.storage import scratch_tables, stored
 SHINGLE = 8  # bytes
 LEAST_BYTES = 20  # shorter lines only repeat equal ones
 PERCENT = 75  # least similarity
-BANDS, ROWS = 12, 4  # finds 99 % of pairs at the least similarity, more above it
+BANDS, ROWS = 14, 6  # finds 93 % of pairs at the least similarity, more above it, and few of those far below
 BITS = 256  # of a line's parity sketch
+COMPARED = 5000  # pairs of lines compared at once
 REMEMBERED = 200_000  # lines of a task whose repeats need no bands of their own
 
 
@@ -143,16 +144,23 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         cut, "sig long, n long, odd array<long>, text binary")
 
 
+def _numbered_shingles(lines: list[bytes]) -> np.ndarray:
+    """The different shingles of all ``lines``, as hashes of 48 bits below the number of their line, ascending."""
+    hashes, owner = _shingles(lines)
+    return np.unique(hashes >> np.uint64(16) | owner.astype(np.uint64) << np.uint64(48))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of lines whose shingles reach the similarity."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for x, y in zip(batch["text"].to_pylist(), batch["other"].to_pylist(), strict=True):
-                one, other = ({s[k:k + SHINGLE] for k in range(len(s) - SHINGLE + 1)} for s in (x, y))
-                kept.append(100 * len(one & other) >= PERCENT * len(one | other))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            for start in range(0, len(batch), COMPARED):
+                part = batch.slice(start, COMPARED)
+                one, other = (_numbered_shingles(part[name].to_pylist()) for name in ("text", "other"))
+                n, m, common = (np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(part))
+                                for keys in (one, other, np.intersect1d(one, other, True)))
+                yield part.select(["a", "b"]).filter(pa.array(100 * common >= PERCENT * (n + m - common)))
 
     return (pairs.join(sets.select(F.col("sig").alias("a"), "text"), "a")
             .join(sets.select(F.col("sig").alias("b"), F.col("text").alias("other")), "b")

@@ -36,10 +36,12 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float], order:
     ``order`` names further columns that tell records with one key apart; equal
     rows share a run of slots. Columns named ``shard`` or ``slot`` are replaced.
     An empty table stays empty. With ``position``, a column from 0 to 1, the slots
-    of every shard follow it.
+    of every shard follow it; records without a position come last.
     """
     placed = records.withColumn("shard", rendezvous_shard(F.col(key), weights))
     if position is None:
         return with_running_total(placed.drop("slot"), ["shard"], [key, *order], F.lit(1), "slot")
-    return with_running_total(placed.drop("slot"), ["shard"], [position, key, *order], F.lit(1), "slot",
-                              ranges=F.floor(F.col(position) * 256))
+    placed = placed.withColumn("__unplaced", F.col(position).isNull())
+    placed = with_running_total(placed.drop("slot"), ["shard"], ["__unplaced", position, key, *order], F.lit(1), "slot",
+                              ranges=F.coalesce(F.floor(F.col(position) * 256), F.lit(257)))
+    return placed.drop("__unplaced")

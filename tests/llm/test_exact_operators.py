@@ -34,6 +34,16 @@ def test_shards_of_null_repeated_and_no_keys(spark):
     assert sharding.assign_shards(rows.limit(0), "key", [1.0]).count() == 0
 
 
+def test_records_without_a_position_come_last(spark):
+    rows = spark.createDataFrame([(k, k / 40 if k % 4 else None) for k in range(40)], "key long, due double")
+    found = sharding.assign_shards(rows, "key", [1.0] * 3, position="due").collect()
+    assert len(found) == 40
+    for shard in range(3):
+        own = sorted((r for r in found if r["shard"] == shard), key=lambda r: r["slot"])
+        assert [r["slot"] for r in own] == list(range(len(own)))
+        assert [r["due"] for r in own] == sorted((r["due"] for r in own), key=lambda d: (d is None, d))
+
+
 def test_mix_meets_targets(spark):
     sizes = {"a": [10, 20, 5], "b": [400, 7, 0], "c": [3], None: [50, 50]}
     rows = [(k, s, n) for s, ns in sizes.items() for k, n in enumerate(ns)]
