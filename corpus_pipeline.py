@@ -32,15 +32,20 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return decontamination.remove_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
+#: Where in training a document is due, from 0 to 1.
+DUE = "due_in_training"
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources uses them, in training order, with the ``position`` at which each is due."""
-    sizes = docs.withColumn("size", mixing.word_count(F.col("text")))
-    return mixing.training_copies(mixing.plan_mix(sizes)).select(*docs.columns, "position")
+    """Documents as often as the mix of sources uses them, in training order, with the time DUE."""
+    # the mix adds columns of its own, so those of the documents stay together meanwhile
+    sizes = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.training_copies(mixing.plan_mix(sizes)).select("document.*", F.col("position").alias(DUE))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their ``shard`` and their ``slot`` in it; slots follow the ``position`` in training."""
-    return sharding.assign_shards(docs, "doc_id", [1.0] * SHARDS, position="position").drop("position")
+    """Documents with their ``shard`` and their ``slot`` in it; slots follow the time DUE."""
+    return sharding.assign_shards(docs, "doc_id", [1.0] * SHARDS, position=DUE).drop(DUE)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
