@@ -155,12 +155,19 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return
     suffixes, before = table["suffix"].to_pylist(), table["before"].to_pylist()
     key, start = table["key"].to_numpy(), table["start"].to_numpy()
-    anchors = np.frombuffer(b"".join(s[:GRAM] for s in suffixes), np.uint8).reshape(-1, GRAM)
-    order = multikey_order(anchors)
-    heads = np.flatnonzero(np.append(True, (anchors[order[1:]] != anchors[order[:-1]]).any(axis=1)))
+    heads_of = np.frombuffer(b"".join(s[:LENGTH].ljust(LENGTH, b"\0") for s in suffixes), np.uint8).reshape(-1, LENGTH)
+    order = multikey_order(heads_of)
+    differ = heads_of[order[1:]] != heads_of[order[:-1]]
+    heads = np.flatnonzero(np.append(True, differ[:, :GRAM].any(axis=1)))
     ends = np.append(heads[1:], len(order))
-    sizes = np.array([len(a) + len(b) - LENGTH + 1 for a, b in zip(before, suffixes, strict=True)])
-    total = np.concatenate([[0], np.cumsum(sizes[order])])
+    # no suffix has more in common with another one than with its neighbours; those of the first and last stand in other buckets
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), LENGTH)
+    common = np.maximum(np.append(LENGTH, common), np.append(common, LENGTH))
+    lead = np.array([len(x) for x in before])
+    length = lead + np.array([len(s) for s in suffixes])
+    # so later windows, which need more of the suffix, can't be repeated
+    sizes = np.clip(lead[order] + common - LENGTH + 1, 0, length[order] - LENGTH + 1)
+    total = np.concatenate([[0], np.cumsum(sizes)])
     # groups are taken together up to SORTED_WINDOWS; a larger one is cut, and then open like those at the borders
     parts: list[tuple[int, int, bool]] = []
     for low, high in zip(heads, ends, strict=True):
@@ -175,14 +182,14 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         else:
             parts[-1] = (parts[-1][0], high, False)
     for low, high, is_open in parts:
-        own = order[low:high]
-        if len(own) == 1 and not is_open:
+        own, n = order[low:high], sizes[low:high]
+        if not n.any() or len(own) == 1 and not is_open:
             continue
         text = np.frombuffer(b"".join(before[k] + suffixes[k] for k in own), np.uint8)
-        inner = np.arange(sizes[own].sum()) - np.repeat(np.cumsum(sizes[own]) - sizes[own], sizes[own])
-        at = np.repeat(np.cumsum(sizes[own] + LENGTH - 1) - sizes[own] - LENGTH + 1, sizes[own]) + inner
+        inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        at = np.repeat(np.cumsum(length[own]) - length[own], n) + inner
         windows = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[at]
-        keys, places = np.repeat(key[own], sizes[own]), np.repeat(start[own], sizes[own]) + inner
+        keys, places = np.repeat(key[own], n), np.repeat(start[own], n) + inner
         rank = np.empty(len(at), np.int64)
         rank[np.lexsort([places, keys])] = np.arange(len(at))
         repeated = _first_places(windows, rank)

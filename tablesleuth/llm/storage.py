@@ -15,6 +15,23 @@ from tablesleuth.session import checkpoint_dir
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
+#: Rows that Python workers get at once. Texts are long, and several copies of a batch are in memory at a time.
+BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Steps run inside send BATCH to Python; the session's own setting comes back afterwards."""
+    before = {name: spark.conf.get(name) for name in BATCH}
+    try:
+        for name, value in BATCH.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
 
@@ -24,7 +41,8 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tablesleuth-{uuid.uuid4().hex}"
     schema = df.schema
-    df.write.parquet(path)
+    with _small_batches(spark):
+        df.write.parquet(path)
     made = _made.get()
     if made is not None:
         made.append(path)
