@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesleuth.llm import decontamination, jaccard_join, language, mixing, sharding
-from tablesleuth.llm.storage import stored
+from tablesleuth.llm.storage import BATCH, stored
 
 SHARDS = 8
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; the languages are learned from the documents themselves."""
+    """Documents whose language can be told; the languages are learned from the documents themselves.
+
+    As the first stage, it also sets how many texts the session sends to Python at once.
+    """
+    for name, value in BATCH.items():
+        spark.conf.set(name, value)
     return language.keep_known_languages(docs, language.learn_languages(docs))
 
 
