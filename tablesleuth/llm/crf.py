@@ -28,11 +28,12 @@ class ChainField:
         for k, (own, labels) in enumerate(sequences):
             x[k, :len(labels)], y[k, :len(labels)], real[k, :len(labels)] = own, labels, True
         labels = np.eye(self.emit.shape[1])
+        flat = x.reshape(-1, x.shape[2])
+        seen = self._pairs(y, real)
         speed_emit, speed_move = np.zeros_like(self.emit), np.zeros_like(self.move)
         for _ in range(steps):
             single, pair = self._expected(x @ self.emit, real)
-            up_emit = np.einsum("stf,stl->fl", x, (labels[y] - single) * real[..., None]) / len(y) - decay * self.emit
-            seen = self._pairs(y, real)
+            up_emit = flat.T @ ((labels[y] - single) * real[..., None]).reshape(len(flat), -1) / len(y) - decay * self.emit
             up_move = (seen - pair) / len(y) - decay * self.move
             speed_emit, speed_move = 0.9 * speed_emit + up_emit, 0.9 * speed_move + up_move
             self.emit += 0.5 * speed_emit

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesleuth.llm.credentials import examples
 from tablesleuth.llm.crf import ChainField
 
 #: Kinds of known secrets in the order in which equal starts are listed: pattern, group and its least length.
@@ -30,8 +31,11 @@ ANY = re.compile(r"[A-Za-z0-9+/_=-]+")
 NEAR = 24
 PART = re.compile(r"[A-Za-z0-9](?:.*[A-Za-z0-9+/_=-])?", re.DOTALL)
 CUE = re.compile(r"passw|pwd|secret|token|key|auth|credential|bearer|private", re.IGNORECASE | re.ASCII)
+#: A cue word and the signs that lead to its value.
+DIRECT = re.compile(r"(?:passw|pwd|secret|token|key|auth|credential|bearer|private)[a-z_]*[\"']?(?:\s|is\b|=>|[:=])*[\"']?$",
+                    re.IGNORECASE | re.ASCII)
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
-FEATURES = 18
+FEATURES = 30
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -75,20 +79,52 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
         yield run
 
 
-def _features(text: str, run: list[tuple[int, int]], cued: bool) -> np.ndarray:
+class Letters:
+    """How usual the successions of characters in a token are among the words of some texts, case aside."""
+
+    def __init__(self, texts: list[str]):
+        seen = np.full(128 * 128, 0.1)
+        for text in texts:
+            data = np.frombuffer(" ".join(ANY.findall(text)).lower().encode(), np.uint8).astype(int)
+            seen += np.bincount(data[:-1] * 128 + data[1:], minlength=128 * 128)
+        seen = seen.reshape(128, 128)
+        seen[32], seen[:, 32] = 0.1, 0.1  # only successions inside words count
+        cost = -np.log(seen / seen.sum(axis=1, keepdims=True))
+        share = seen / seen.sum()
+        mean = (share * cost).sum()
+        #: For each succession, how far it is above the usual surprise, in standard deviations.
+        self.strange = (cost - mean) / max(np.sqrt((share * (cost - mean) ** 2).sum()), 0.1)
+
+    def strangeness(self, token: str) -> tuple[float, float]:
+        """Mean over a token, and how unlikely so high a mean is in a word of its length."""
+        data = np.frombuffer(token.lower().encode(), np.uint8)
+        if len(data) < 2:
+            return 0.0, 0.0
+        mean = float(self.strange[data[:-1], data[1:]].mean())
+        return mean, mean * math.sqrt(len(data) - 1)
+
+
+def _features(text: str, run: list[tuple[int, int]], cued: bool, letters: Letters) -> np.ndarray:
     """Shape of each token, words before it and what the whole file looks like."""
     rows = []
     for start, end in run:
         token = text[start:end]
         n = len(token)
-        before = text[max(0, start - 24):start]
+        before = text[max(0, start - NEAR):start]
         digits = sum(c.isdigit() for c in token)
-        changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False))
+        kinds = [2 if c.isdigit() else c.isupper() for c in token]
+        changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
         entropy = -sum(k / n * math.log2(k / n) for k in map(token.count, set(token)))
-        rows.append((1, n >= 16, n >= 20, n >= 32, digits == n, digits < n and digits > n / 5, changes >= 4,
-                     token.isupper(), token.islower(), not (token.isupper() or token.islower()) and digits < n,
-                     entropy > 3.0, entropy > 3.6, bool(CUE.search(before)), before.rstrip(" \"'")[-1:] in ("=", ":"),
-                     text[end:end + 1] in ("@", "."), "-" in token or "/" in token, "_" in token, cued))
+        mean, unlikely = letters.strangeness(token)
+        mixed = not (token.isupper() or token.islower())
+        close = bool(CUE.search(before))
+        direct = bool(DIRECT.search(before))
+        rows.append((1, n >= 7, n >= 16, n >= 20, n >= 32, digits == n, digits < n and digits > n / 5, changes >= 4, changes > n / 3,
+                     token.isupper(), token.islower(), mixed and digits < n, entropy > 3.0, entropy > 3.6,
+                     min(mean, 4.0), unlikely > 2, unlikely > 4, unlikely > 8, direct and unlikely > 2, direct and unlikely > 4,
+                     not any(c.isalpha() for c in token), close, direct, before.rstrip(" \"'")[-1:] in ("=", ":"),
+                     text[end:end + 1] in ("@", "."), "-" in token or "/" in token, "_" in token, bool(CUE.search(token)),
+                     "//" in before or "www." in before, cued))
     return np.array(rows, float)
 
 
@@ -97,32 +133,41 @@ class SecretTagger:
 
     def __init__(self) -> None:
         self.field = ChainField(FEATURES, 3)
-        self.trained = False
-
-    def fit(self, texts: list[str], longest: int = 12) -> None:
-        """Learns from the known secrets in ``texts``; digits alone are no example of one."""
+        self.letters: Letters | None = None
+
+    def fit(self, texts: list[str], longest: int = 6, planted: int = 3000) -> None:
+        """Learns from the known secrets in ``texts`` and from ``planted`` excerpts of them that hold
+        made-up credentials or harmless look-alikes. Digits alone are no example of a secret."""
+        texts = [text for text in texts if text]
+        if not texts:
+            return
+        self.letters = Letters(texts)
         sequences = []
-        for text in texts:
-            known = [m.span(group) for pattern, group, least in KNOWN.values() for m in pattern.finditer(text)
-                     if m.end(group) - m.start(group) >= least]
+
+        def learn(text: str, secret: list[tuple[int, int]]) -> None:
             cued = bool(CUE.search(text))
             for run in _runs(text):
-                labels = np.array([BEGIN if not text[a:b].isdigit() and any(s < b and a < e for s, e in known)
+                run = run[:longest]
+                labels = np.array([BEGIN if not text[a:b].isdigit() and any(s < b and a < e for s, e in secret)
                                    else OUTSIDE for a, b in run])
                 labels[1:][(labels[1:] == BEGIN) & (labels[:-1] == BEGIN)] = INSIDE
-                sequences.append((_features(text, run, cued)[:longest], labels[:longest]))
-        self.trained = any(y.any() for _, y in sequences)
-        if self.trained:
-            self.field.fit(sequences)
+                sequences.append((_features(text, run, cued, self.letters), labels))
+
+        for text in texts:
+            learn(text, [m.span(group) for pattern, group, least in KNOWN.values() for m in pattern.finditer(text)
+                         if m.end(group) - m.start(group) >= least])
+        for text, secret in examples(texts, planted):
+            learn(text, [secret])
+        self.field.fit(sequences)
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Spans tagged as secrets. Tokens that can't be in one split a text into
         runs that are decoded on their own, with the same result as the whole."""
         found: list[tuple[int, int]] = []
         cued = None
-        for run in _runs(text) if self.trained else ():
+        for run in _runs(text) if self.letters else ():
             cued = bool(CUE.search(text)) if cued is None else cued
-            for (start, end), label in zip(run, self.field.decode(_features(text, run, cued)), strict=True):
+            for (start, end), label in zip(run, self.field.decode(_features(text, run, cued, self.letters)), strict=True):
                 if label == BEGIN:
                     found.append((start, end))
                 elif label == INSIDE:

@@ -1,6 +1,7 @@
 """Operators whose results can be stated exactly, against plain Python on small made-up rows."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -104,6 +105,34 @@ def test_license_phrases_and_notices(documents):
     assert found[1]["n_words"] == 0 and found[4]["labels"] == [] and found[4]["score"] < 0.8
 
 
+def test_parts_of_licenses_are_spans(documents):
+    texts = dict(licenses.license_texts())
+    middle = words_of(texts["bsl-1.0"].encode())[60:100]
+    changed = middle[:15] + [b"indeed"] + middle[16:]
+    join = lambda *parts: b" ".join(w for part in parts for w in part).decode()
+    plain = [b"sun", b"rain"] * 20
+    docs = documents([join(plain, middle, plain), join(plain, changed, plain), join(middle[:15]), join(plain * 5000, middle),
+                      texts["mit"] + "\n\n" + texts["zlib"], join(*zip(plain, middle, strict=True))])
+    found = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in licenses.license_notices(docs).collect()}
+    assert found[0] == [("bsl-1.0", 40, 80, 40)]
+    assert found[1] == [("bsl-1.0", 40, 80, 39)]
+    assert found[2] == [] and found[5] == []
+    assert found[3] == [("bsl-1.0", 200_000, 200_040, 40)]
+    assert [s[0] for s in found[4]] == ["mit", "zlib"] and found[4][0][2] == found[4][1][1]
+    assert licenses.license_notices(docs.limit(0)).count() == 0
+
+
+def test_license_phrases_equal_a_plain_search(spark, sf_small):
+    """Places of the phrases, found by comparing every run of words."""
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    found = {r["doc_id"]: r for r in licenses.license_notices(docs).collect()}
+    for doc in docs.collect():
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), doc["text"] or ""))
+        starts = sorted(k for phrase in licenses.PHRASES for k in range(len(own))
+                        if own[k:k + len(phrase.split())] == phrase.split())
+        assert (found[doc["doc_id"]]["n_words"], found[doc["doc_id"]]["starts"]) == (len(own), starts)
+
+
 def test_quality_measures(documents):
     repeated = "one two three four five six seven eight"
     docs = documents([f"{repeated} x {repeated} y", "a b\na b\n \n \nc", None, "", " \t ", "# $ a"])
