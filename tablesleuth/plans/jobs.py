@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..bundle import RETAIL_TABLES, Bundle
 from ..config import QUANTITY_RANGE_CONSTRAINT, default_config, load_config, merged_config, save_config, validate_config
+from ..functions.text import parse_datetime
 from ..operators import audit as AU
 from ..operators import business as B
 from ..operators import checks as C
@@ -28,12 +29,14 @@ from ..operators import keys as K
 from ..operators import metrics as M
 from ..operators import preview as PV
 from ..operators import profile as P
+from ..operators import publishing as PB
 from ..operators import quality as Q
 from ..operators import relations as R
 from ..operators import semantic as S
 from ..operators import temporal as TM
+from ..operators import trend as TR
 from ..operators.frames import union_all
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, written
 from ..sources import jdbc as JD
 from ..streaming import monitors as ST
 from . import mailbox as MB
@@ -529,6 +532,48 @@ def inject_schema_faults(spark, path, seed: int = 42):
         "purchase_id", F.col("customer_id").alias("customer_before"), "customer_after").dropDuplicates(["purchase_id"])
 
 
+def redacted_export(spark, path, also_hide=PB.PEOPLE):
+    """Write a copy of every table without personal data, and return what was hidden in each column."""
+    bundle, out = _bundle(spark, path), _run_dir(spark, "redacted")
+    personal = column_roles(spark, path).where("role = 'pii'").select("table", "column").collect()
+    hidden = {(r["table"], r["column"]) for r in personal} | set(also_hide)
+    reports = []
+    for name, table in bundle.tables.items():
+        own = {column for of, column in hidden if of == name}
+        PB.redacted(table, own).write.parquet(os.path.join(out, f"{name}.parquet"))
+        reports.append(PB.redaction_report(table, name, own))
+    return union_all(reports)
+
+
+def publish_clean_bundle(spark, path):
+    """Write every table typed and without repeats and null words, and the values that couldn't be read as
+    ``quarantine.parquet``. Returns what changed in each column."""
+    bundle, out = _bundle(spark, path), _run_dir(spark, "clean_bundle")
+    unread, reports = [], []
+    for name, table in bundle.tables.items():
+        clean = written(PB.cleaned(table, name))
+        PB.clean_values(clean).write.parquet(os.path.join(out, f"{name}.parquet"))
+        unread.append(PB.quarantine(clean, name))
+        reports.append(PB.cleaning_report(clean, name))
+    union_all(unread).write.parquet(os.path.join(out, "quarantine.parquet"))
+    return union_all(reports)
+
+
+def monthly_quality_trend(spark, path):
+    """How complete and how well typed each column of the growing tables is, month by month. Purchase lines
+    take the month of their purchase; rows without a readable time have none."""
+    customers, purchases, lines, payments, inbox = (
+        _table(spark, path, t) for t in ("customers", "purchases", "purchase_lines", "payments", "inbox_messages"))
+    ordered = purchases.groupBy("purchase_id").agg(F.min("created_at").alias("time"))
+    of_lines = lines.select(F.struct(*lines.columns).alias("line"), "purchase_id").join(ordered, "purchase_id", "left")
+    return TR.monthly_quality(union_all([
+        TR.monthly_classes(customers, "customers", parse_datetime(F.col("created_at"))),
+        TR.monthly_classes(purchases, "purchases", F.col("created_at")),
+        TR.monthly_classes(of_lines.select("line.*", "time"), "purchase_lines", F.col("time")).where("column != 'time'"),
+        TR.monthly_classes(payments, "payments", parse_datetime(F.col("paid_at"))),
+        TR.monthly_classes(inbox, "inbox_messages", F.col("received_at"))]))
+
+
 # -- questions and streams -------------------------------------------------------------
 
 def _messages(spark, path):
