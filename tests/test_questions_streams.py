@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablesleuth.plans import jobs
@@ -137,6 +138,18 @@ def test_arrival_cadence_follows_the_sink(spark, tmp_path):
     assert not found["phone"]["signal"] and not found["phone"]["stopped"]
 
 
+def test_arrival_cadence_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    measured = ST.arrival_cadence
+    task = F.udf(lambda channel: TaskContext.get().taskAttemptId(), "long")
+    monkeypatch.setattr(ST, "arrival_cadence", lambda arrivals: measured(arrivals).withColumn("task", task("channel")))
+    rows = [(f"channel {i}", dt.datetime(2025, 3, day)) for i in range(12) for day in (1, 2, 4)]
+    spark.createDataFrame(rows, "channel string, created_at timestamp_ntz").write.parquet(str(tmp_path / "in"))
+    checks = str(tmp_path / "checks")
+    ST.start_arrival_monitor(spark, ST.stream_source(spark, str(tmp_path / "in")), str(tmp_path / "s"), str(tmp_path / "c"), checks).awaitTermination()
+    found = ST.read_arrival_cadence(spark, checks).collect()
+    assert len(found) == 12 and len({r["task"] for r in found}) > 1
+
+
 def test_mailbox_stream_reads_a_folder_of_parts(spark, sf_small, tmp_path):
     table = spark.read.parquet(f"{sf_small}/inbox_messages.parquet")
     table.repartition(3).write.parquet(str(tmp_path / "inbox_messages.parquet"))
