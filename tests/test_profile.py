@@ -60,6 +60,20 @@ def test_type_mix_consistency_and_histogram_on_odd_rows(spark):
     assert samples["empty"] == "" and samples["note"] == " a, 2023-01-01, NULL"
 
 
+def test_sample_values_sort_nothing(spark, capsys):
+    rows = [(v, n, [n]) for v, n in (("b", 10), ("a", 9), ("é", None), ("b", 10), ("", 2), ("c", 10))]
+    b = Bundle(spark, {"t": spark.createDataFrame(rows, "s string, n int, l array<int>"), "none": spark.createDataFrame([], "s string")})
+    found = P.sample_values(b)
+    assert {tuple(r) for r in found.collect()} == {("t", "s", ", a, b"), ("t", "n", "10, 2, 9"), ("t", "l", "[10], [2], [9]"), ("none", "s", "")}
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
+def test_column_counts_leave_out_example_values(spark, capsys):
+    P.column_stats(_odd_bundle(spark)).explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_duplicate_rows(spark):
     b = _odd_bundle(spark)
     df = spark.createDataFrame([(1, None), (1, None), (2, float("nan")), (2, float("nan")), (3, 1.0)], "a int, b double")
