@@ -77,3 +77,11 @@ def test_global_rank_spreads_equal_keys(spark):
     rows = spark.range(5000).select(F.col("id"), F.lit(1.5).alias("score")).union(spark.createDataFrame([(-1, 2.0), (-2, None)], "id long, score double"))
     found = {r["id"]: r["rank"] for r in frames.global_rank(rows.repartition(7), [F.desc("score"), F.asc("id")]).collect()}
     assert found == {-1: 1, -2: 5002} | {k: k + 2 for k in range(5000)}
+
+
+def test_cadence_reads_the_tables_once(spark, capsys):
+    table = spark.range(5).selectExpr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(cast(id as int)) as created_at")
+    found = temporal.temporal_adjustment(Bundle(spark, {"t": table}), [("t", "created_at")])
+    assert found.first()["inferred_gap_days"] == 1.0
+    found.explain()
+    assert "Range (" not in capsys.readouterr().out
