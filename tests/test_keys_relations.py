@@ -65,3 +65,16 @@ def test_key_pairs_are_dealt_over_more_tasks(spark, monkeypatch, capsys):
     assert [tuple(r) for r in found.collect()] == [("t", "a_id", "b_id", 60, 60)]
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_overlap_of_more_columns_than_one_number_holds(spark, monkeypatch, capsys):
+    monkeypatch.setattr(R, "COLUMNS_PER_NUMBER", 2)
+    parent = spark.createDataFrame([("1",), (" 2",), (None,)], "b_id string")
+    child = spark.range(5).selectExpr("id as a_id", "cast(id % 2 as double) as b_id", "cast(null as int) as c_id")
+    bundle = Bundle(spark, {"b": parent, "a": child})
+    found = R.fk_overlap(bundle, R.KeyTexts(bundle, [("b", "b_id"), ("a", "a_id"), ("a", "c_id")]))
+    assert {tuple(r) for r in found.collect()} == {
+        ("b", "b_id", "a", "a_id", 2, 5, 2, 1.0), ("b", "b_id", "a", "c_id", 2, 0, 0, 0.0),
+        ("a", "a_id", "b", "b_id", 5, 2, 2, 0.4), ("a", "b_id", "b", "b_id", 2, 2, 1, 0.5)}
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
