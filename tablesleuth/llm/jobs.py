@@ -100,7 +100,8 @@ def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     repeated = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(
         F.sort_array(F.collect_list("line")).alias("repeated_lines"))
-    lines = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long").alias("n_lines"))
+    ends = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+    lines = docs.select("doc_id", F.coalesce(ends + 1, F.lit(0)).cast("long").alias("n_lines"))
     return lines.join(repeated, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("repeated_lines"), F.lit(0)).cast("long").alias("n_repeated"),
         F.coalesce("repeated_lines", F.array().cast("array<int>")).alias("repeated_lines"))

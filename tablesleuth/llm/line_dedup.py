@@ -14,25 +14,25 @@ from tablesleuth.llm.jaccard_join import merged_groups
 from tablesleuth.llm.shingles import mixed
 from tablesleuth.llm.storage import scratch_tables, stored
 
+FOLD_LINES = FOLD[:10] + b"\n" + FOLD[11:]  # line ends stay
 SHINGLE = 8  # bytes
 LEAST_BYTES = 20  # shorter lines only repeat equal ones
 PERCENT = 75  # least similarity
 BANDS, ROWS = 14, 6  # finds 93 % of pairs at the least similarity, more above it, and few of those far below
-BITS = 256  # of a line's parity sketch
-COMPARED = 5000  # pairs of lines compared at once
+BITS = 1024  # of a line's parity sketch: enough to tell lines of 1,500 bytes apart
+COMPARED = 500  # lines or pairs of lines looked at together, few enough for a processor's cache
 REMEMBERED = 200_000  # lines of a task whose repeats need no bands of their own
+SHARE = 2_000_000  # bands that a task looks through for equal ones
 
 
 def _shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed shingles of all ``lines`` (each of at least SHINGLE bytes), and the line of each."""
-    data = np.frombuffer(b"".join(lines) + b" " * SHINGLE, np.uint8)
-    size = np.array([len(line) for line in lines])
-    grams = np.zeros(len(data) - SHINGLE, np.uint64)
-    for k in range(SHINGLE):
-        grams |= data[k:k + len(grams)].astype(np.uint64) << np.uint64(8 * k)
-    owner = np.repeat(np.arange(len(lines)), size)
-    inside = np.arange(len(grams)) < np.repeat(np.cumsum(size) - SHINGLE + 1, size)
-    return mixed(grams[inside]), owner[inside]
+    data = b"".join(lines)
+    size = np.fromiter(map(len, lines), np.int64, len(lines))
+    grams = np.ndarray(len(data) - SHINGLE + 1, "<u8", data, strides=(1,))  # the SHINGLE bytes from each one on
+    inside = np.ones(len(data), bool)
+    inside[np.cumsum(size)[:, None] - np.arange(1, SHINGLE)] = False
+    return mixed(grams[inside[:len(grams)]]), np.repeat(np.arange(len(lines)), size - SHINGLE + 1)
 
 
 def _bands(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,11 +47,10 @@ def _bands(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     slot = owner * rows + (hashes % np.uint64(rows)).astype(np.int64)
     np.minimum.at(least, slot, hashes)
     least = least.reshape(-1, rows)
-    for _ in range(rows):
-        empty = least == np.iinfo(np.uint64).max
-        if not empty.any():
-            break
-        least = np.where(empty, np.roll(least, -1, axis=1), least)
+    place = np.arange(2 * rows)
+    filled = np.where(np.tile(least != np.iinfo(np.uint64).max, 2), place, 2 * rows)
+    following = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1][:, :rows] % rows
+    least = np.take_along_axis(least, following, axis=1)
     banded = least.reshape(-1, BANDS, ROWS)
     keys = np.zeros(banded.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
@@ -64,8 +63,8 @@ def _bands(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _folded_lines(text: bytes | None) -> Iterator[tuple[int, bytes]]:
     """Number and folded form (words with single blanks) of the lines with a word."""
-    for k, line in enumerate((text or b"").split(b"\n")):
-        line = b" ".join(line.translate(FOLD).split())
+    for k, line in enumerate((text or b"").translate(FOLD_LINES).split(b"\n")):
+        line = b" ".join(line.split())
         if line:
             yield k, line
 
@@ -105,17 +104,64 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         hashed, "doc_id long, line int, key long, bands array<long>")
 
 
+def _shared_bands(hashed: DataFrame) -> DataFrame:
+    """``band`` and ``key`` of all bands that lines with different keys have, each pair once.
+
+    Almost every band belongs to a single line. So they travel in packs, dealt by their hash over as many
+    groups as keep each at about SHARE bands, and only equal ones become rows.
+    """
+    groups = hashed.count() * BANDS // SHARE + 1
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def packs() -> pa.RecordBatch:
+            bands, keys = (np.concatenate(part) for part in zip(*waiting, strict=True))
+            group = (bands.view(np.uint64) % np.uint64(groups)).astype(np.int32)
+            order = np.argsort(group, kind="stable")
+            numbers, starts = np.unique(group[order], return_index=True)
+            ends = np.append(starts, len(order)).astype(np.int32)
+            return pa.record_batch([pa.array(numbers), *[pa.ListArray.from_arrays(ends, pa.array(part[order])) for part in (bands, keys)]],
+                                   ["group", "bands", "keys"])
+
+        for batch in batches:
+            bands = batch["bands"]
+            waiting.append((bands.flatten().to_numpy(), np.repeat(batch["key"].to_numpy(), bands.value_lengths().to_numpy())))
+            size += len(waiting[-1][0])
+            if size > SHARE // 4:
+                yield packs()
+                waiting, size = [], 0
+        if size:
+            yield packs()
+
+    def equal(packs: pa.Table) -> pa.Table:
+        bands, keys = (packs[name].combine_chunks().flatten().to_numpy() for name in ("bands", "keys"))
+        for order in (lambda: np.argsort(bands), lambda: np.lexsort((keys, bands))):
+            at = order()
+            bands, keys = bands[at], keys[at]
+            # the first order leaves few bands, of which the second finds repeated keys
+            new = np.append(True, (bands[1:] != bands[:-1]) | (keys[1:] != keys[:-1]))
+            bands, keys = bands[new], keys[new]
+            same = bands[1:] == bands[:-1]
+            shared = np.append(same, False) | np.append(False, same)
+            bands, keys = bands[shared], keys[shared]
+        return pa.table({"band": bands, "key": keys})
+
+    return (hashed.where(F.size("bands") > 0).select("key", "bands").mapInArrow(packed, "group int, bands array<long>, keys array<long>")
+            .groupBy("group").applyInArrow(equal, "band long, key long"))
+
+
 def _sketches(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """How many different shingles each line has, and which of BITS slots hold an odd number of them."""
-    hashes, owner = _shingles(lines)
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    hashes, owner = hashes[new], owner[new]
-    slot = owner * BITS + (hashes % np.uint64(BITS)).astype(np.int64)
-    odd = np.packbits(np.bincount(slot, minlength=len(lines) * BITS) & 1).view(np.int64)
-    return np.bincount(owner, minlength=len(lines)), odd
+    sizes, odd = [], []
+    for start in range(0, len(lines), COMPARED):
+        part = lines[start:start + COMPARED]
+        shingles = _numbered_shingles(part)
+        owner = (shingles >> np.uint64(48)).astype(np.int64)
+        slot = owner * BITS + (shingles % np.uint64(BITS)).astype(np.int64)
+        sizes.append(np.bincount(owner, minlength=len(part)))
+        odd.append(np.packbits((np.bincount(slot, minlength=len(part) * BITS) & 1).astype(bool)).view(np.int64))
+    return np.concatenate(sizes), np.concatenate(odd)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -147,7 +193,9 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _numbered_shingles(lines: list[bytes]) -> np.ndarray:
     """The different shingles of all ``lines``, as hashes of 48 bits below the number of their line, ascending."""
     hashes, owner = _shingles(lines)
-    return np.unique(hashes >> np.uint64(16) | owner.astype(np.uint64) << np.uint64(48))
+    numbered = hashes >> np.uint64(16) | owner.astype(np.uint64) << np.uint64(48)
+    numbered.sort()
+    return numbered[np.append(True, numbered[1:] != numbered[:-1])]
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -179,10 +227,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     with scratch_tables(docs.sparkSession) as result:
         with scratch_tables(docs.sparkSession) as needed:
             hashed = stored(_hashed_lines(docs))
-            banded = hashed.select("key", F.explode("bands").alias("band"))
-            shared = stored(banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                            .where("low != high").select("band"))
-            bands = needed(banded.join(shared, "band").distinct())
+            bands = needed(_shared_bands(hashed))
             lines = needed(hashed.select("doc_id", "line", "key"))
         wanted = lines.join(bands.select("key").distinct(), "key").groupBy("key").agg(
             F.min(F.struct("doc_id", "line")).alias("first")).select("key", "first.*")

@@ -230,5 +230,25 @@ def test_similar_lines_meet_among_dissimilar_ones(documents):
     assert [(r["doc_id"], r["line"]) for r in repeated.collect()] == [(1, 0)]
 
 
+def test_long_dissimilar_lines_are_told_apart_without_their_texts():
+    rng = random.Random(6)
+    shared = " ".join(words(rng, 60))
+    lines = [f"{shared} {' '.join(words(rng, 60))}".encode() for _ in range(2)]
+    n, odd = line_dedup._sketches(lines)
+    apart = sum(int(a ^ b).bit_count() for a, b in zip(*odd.view("uint64").reshape(2, -1), strict=True))
+    assert min(map(len, lines)) > 500 and 175 * apart > 25 * n.sum()
+
+
+def test_shared_bands_equal_a_plain_search(spark):
+    rows = [(k % 40, [band * 7919 - 10**6 for band in {k * k % 97, k % 13, k + 1000}]) for k in range(60)]
+    rows += [(500, [5, 6]), (500, [5, 6]), (501, []), (502, [6])]
+    keys = {}
+    for key, bands in rows:
+        for band in bands:
+            keys.setdefault(band, set()).add(key)
+    found = line_dedup._shared_bands(spark.createDataFrame(rows, "key long, bands array<long>").repartition(3))
+    assert sorted(map(tuple, found.collect())) == sorted((b, k) for b, own in keys.items() if len(own) > 1 for k in own)
+
+
 def test_words_keep_other_alphabets():
     assert words_of("Ünï-Code 42, ЖA".encode()) == ["Ünï".encode(), b"code", b"42", "Жa".encode()]
